@@ -67,3 +67,13 @@ def filter_popular_weekday(posts: DataFrame, days: Iterable[str] = DEFAULT_DAYS,
 def project_processed(posts: DataFrame) -> DataFrame:
     """The five output columns in the consumer's order."""
     return posts.select(*PROCESSED_COLUMNS)
+
+
+# Reference SQL (DuckDB) for the transforms above over the ``posts`` table,
+# used to test them; ISO day numbers run 1 = Monday .. 7 = Sunday.
+FILTER_WEEKDAY_SQL = "SELECT * FROM posts WHERE isodow(created_at) <= 4"
+FILTER_ENGAGEMENT_SQL = "SELECT * FROM posts WHERE likes > 10000 AND retweets > 1000"
+FILTER_POPULAR_WEEKDAY_SQL = (
+    "SELECT * FROM posts WHERE isodow(created_at) <= 4 AND likes > 10000 AND retweets > 1000"
+)
+PROJECT_PROCESSED_SQL = "SELECT author_id, created_at, likes, retweets, text FROM posts"

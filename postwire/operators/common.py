@@ -39,3 +39,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+# Reference SQL (DuckDB) for distinct_messages over the landed topic: copies at
+# one position are identical, so a distinct over all columns keeps one each.
+DEDUPE_REDELIVERIES_SQL = "SELECT DISTINCT * FROM raw_topic"

@@ -77,3 +77,53 @@ def delivery_latency_percentiles(reports: DataFrame) -> DataFrame:
         "run_id", F.col("count").alias("reports"),
         F.col("p50").alias("p50_ms"), F.col("p95").alias("p95_ms"), F.col("p99").alias("p99_ms"), "max_ms",
     )
+
+
+# Reference SQL (DuckDB) for the reports above, used to test them.
+PRODUCER_RUN_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM delivery_reports),
+s AS (
+  SELECT run_id,
+         count(*) AS attempts,
+         count(*) FILTER (WHERE error IS NULL AND partition IS NOT NULL) AS delivered,
+         count(*) FILTER (WHERE error IS NOT NULL) AS failed,
+         count(*) FILTER (WHERE reported_at IS NULL) AS unreported,
+         coalesce(sum(value_bytes) FILTER (WHERE error IS NULL AND partition IS NOT NULL), 0) AS bytes_delivered,
+         min(queued_at) AS first_queued,
+         max(reported_at) AS last_reported
+  FROM r GROUP BY run_id)
+SELECT *,
+       CASE WHEN epoch_us(last_reported) - epoch_us(first_queued) > 0
+            THEN delivered / ((epoch_us(last_reported) - epoch_us(first_queued)) / 1e6) END AS msgs_per_sec
+FROM s
+"""
+
+DELIVERY_FAILURES_BY_ERROR_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM delivery_reports)
+SELECT run_id, error, count(*) AS failures, sum(value_bytes) AS bytes,
+       count(*) FILTER (WHERE reported_at IS NULL) AS never_reported
+FROM r WHERE error IS NOT NULL GROUP BY run_id, error
+"""
+
+DELIVERY_LATENCY_PERCENTILES_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM delivery_reports WHERE reported_at IS NOT NULL),
+l AS (SELECT run_id, (epoch_us(reported_at) - epoch_us(queued_at)) / 1000.0 AS v FROM r),
+o AS (SELECT run_id, v, row_number() OVER (PARTITION BY run_id ORDER BY v) AS rn,
+             count(*) OVER (PARTITION BY run_id) AS n FROM l)
+SELECT run_id, max(n) AS reports,
+       min(v) FILTER (WHERE rn * 100 >= 50 * n) AS p50_ms,
+       min(v) FILTER (WHERE rn * 100 >= 95 * n) AS p95_ms,
+       min(v) FILTER (WHERE rn * 100 >= 99 * n) AS p99_ms,
+       max(v) AS max_ms
+FROM o GROUP BY run_id
+"""
+
+DELIVERY_RECONCILIATION_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM delivery_reports
+           WHERE error IS NULL AND partition IS NOT NULL AND "offset" IS NOT NULL),
+t AS (SELECT DISTINCT topic, partition, "offset", coalesce(octet_length(value), 0) AS landed FROM raw_topic),
+m AS (SELECT r.*, t.landed FROM r LEFT JOIN t USING (topic, partition, "offset"))
+SELECT report_id, run_id, topic, partition, "offset", value_bytes,
+       CASE WHEN landed IS NULL THEN 'missing' ELSE 'size_mismatch' END AS status
+FROM m WHERE landed IS NULL OR landed <> value_bytes
+"""

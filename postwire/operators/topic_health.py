@@ -165,3 +165,67 @@ def commit_log_audit(commit_log: DataFrame) -> DataFrame:
         .unionByName(uncommitted.select(*columns))
         .unionByName(order_findings.select(*columns))
     )
+
+
+# Reference SQL (DuckDB) for the checks above, used to test them.
+OFFSET_GAP_REPORT_SQL = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM raw_topic),
+n AS (SELECT topic, partition, "offset",
+             lead("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS nxt FROM o)
+SELECT topic, partition, "offset" + 1 AS gap_start, nxt - 1 AS gap_end, nxt - "offset" - 1 AS missing
+FROM n WHERE nxt - "offset" > 1
+"""
+
+OUT_OF_ORDER_ARRIVALS_SQL = """
+WITH d AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM raw_topic),
+p AS (SELECT *, max(timestamp) OVER (PARTITION BY topic, partition ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max FROM d)
+SELECT topic, partition, "offset", timestamp, prior_max,
+       (epoch_us(prior_max) - epoch_us(timestamp)) / 1e6 AS lag_seconds
+FROM p WHERE (epoch_us(prior_max) - epoch_us(timestamp)) / 1e6 > 60
+"""
+
+PARTITION_SKEW_REPORT_SQL = """
+WITH v AS (SELECT topic, partition, count(*) AS rows, min("offset") AS min_offset, max("offset") AS max_offset,
+                  min(timestamp) AS first_ts, max(timestamp) AS last_ts FROM raw_topic GROUP BY ALL),
+d AS (SELECT topic, partition, count(*) AS messages, sum(size) AS payload_bytes
+      FROM (SELECT DISTINCT topic, partition, "offset", coalesce(octet_length(value), 0) AS size FROM raw_topic)
+      GROUP BY ALL)
+SELECT v.topic, v.partition, rows, messages, min_offset, max_offset, first_ts, last_ts, payload_bytes,
+       messages / sum(messages) OVER (PARTITION BY v.topic) AS share
+FROM v JOIN d USING (topic, partition)
+"""
+
+CONSUMER_LAG_SQL = """
+WITH q AS (SELECT DISTINCT query_name FROM commit_log),
+p AS (SELECT topic, partition, min("offset") AS first_offset, max("offset") + 1 AS log_end
+      FROM raw_topic GROUP BY ALL),
+c AS (SELECT query_name, topic, partition, max(end_offset) AS committed_end
+      FROM commit_log WHERE committed_at IS NOT NULL GROUP BY ALL),
+r AS (SELECT q.query_name, p.topic, p.partition, coalesce(c.committed_end, p.first_offset) AS resume_offset, p.log_end
+      FROM q CROSS JOIN p LEFT JOIN c ON c.query_name = q.query_name AND c.topic = p.topic
+                                     AND c.partition = p.partition),
+o AS (SELECT DISTINCT topic, partition, "offset" FROM raw_topic)
+SELECT r.query_name, r.topic, r.partition, r.resume_offset, r.log_end, r.log_end - r.resume_offset AS offset_lag,
+       (SELECT count(*) FROM o WHERE o.topic = r.topic AND o.partition = r.partition
+                                 AND o."offset" >= r.resume_offset) AS messages_behind
+FROM r
+"""
+
+COMMIT_LOG_AUDIT_SQL = """
+WITH f AS (SELECT query_name, batch_id, topic, partition, start_offset, end_offset, committed_at, count(*) AS copies
+           FROM commit_log GROUP BY ALL),
+rep AS (SELECT query_name, batch_id, topic, partition, 'repeated' AS finding, max(copies) AS occurrences
+        FROM f WHERE copies > 1 GROUP BY ALL),
+e AS (SELECT query_name, batch_id, topic, partition, count(*) AS n, bool_or(committed_at IS NULL) AS unc
+      FROM f GROUP BY ALL),
+con AS (SELECT query_name, batch_id, topic, partition, 'conflict' AS finding, n AS occurrences FROM e WHERE n > 1),
+unc AS (SELECT query_name, batch_id, topic, partition, 'uncommitted' AS finding, 1 AS occurrences FROM e WHERE unc),
+o AS (SELECT query_name, batch_id, topic, partition, start_offset,
+             lag(end_offset) OVER (PARTITION BY query_name, topic, partition
+                                   ORDER BY batch_id, start_offset, end_offset) AS prev_end FROM f),
+gap AS (SELECT DISTINCT query_name, batch_id, topic, partition,
+               CASE WHEN start_offset > prev_end THEN 'gap' ELSE 'overlap' END AS finding, 1 AS occurrences
+        FROM o WHERE start_offset <> prev_end)
+SELECT * FROM rep UNION ALL SELECT * FROM con UNION ALL SELECT * FROM unc UNION ALL SELECT * FROM gap
+"""

@@ -224,3 +224,12 @@ def resume_filter_consumer(spark: SparkSession, folder: str, query_name: str = F
 
 def normalize_landed_topic(spark: SparkSession, folder: str) -> DataFrame:
     return normalize_raw_messages(read_table(spark, folder, "raw_topic"))
+
+
+# Reference SQL (DuckDB) for purge_stale_messages with the default cutoff.
+PURGE_STALE_MESSAGES_SQL = "SELECT * FROM raw_topic WHERE timestamp >= TIMESTAMPTZ '2025-06-27 00:00:00+00'"
+
+
+def processed_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The consumer's output for the landed raw topic, with each message's position (no writes)."""
+    return consume(read_table(spark, folder, "raw_topic"))
