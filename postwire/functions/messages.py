@@ -1,13 +1,14 @@
 """Decoding raw JSON payloads into typed posts, and encoding posts back to JSON.
 
-Every payload is parsed once. ``likes``, ``retweets`` and ``created_at`` are kept
-as VARIANT by the parser so their JSON type stays known: a quoted number, a
-fraction or an integer beyond INT becomes null in the typed record, and the
-quarantine rules can still tell an absent key from a wrongly typed value. The
-other fields use Spark's typed JSON conversion, which already has the wanted
-semantics (a number given for ``text`` becomes its text, ``"true"`` is not a
-boolean). Keys are case-sensitive, unknown keys are ignored, the last of a
-repeated key wins and single-quoted keys are accepted.
+Every payload is parsed once, with each of the seven fields kept as VARIANT
+so its JSON type stays known. Types are applied afterwards: a quoted number, a
+fraction or an integer beyond INT becomes null, ``"true"`` is not a boolean, a
+number given for ``text`` becomes its text, and the quarantine rules can still
+tell an absent key from a wrongly typed value. Because no field conversion can
+fail during the parse, the parser's corrupt-record column marks exactly the
+payloads that are not one JSON object. Keys are case-sensitive, unknown keys
+are ignored, the last of a repeated key wins and single-quoted keys are
+accepted.
 """
 
 from __future__ import annotations
@@ -20,12 +21,8 @@ from postwire.schema import POST_FIELDS, PROCESSED_COLUMNS
 
 CORRUPT = "_corrupt_record"
 
-# Parser schema: typed where Spark's conversion is already right, VARIANT where
-# the JSON type matters afterwards.
-PARSE_SCHEMA = (
-    "id INT, text STRING, author_id INT, retweets VARIANT, likes VARIANT, "
-    f"created_at VARIANT, edited BOOLEAN, {CORRUPT} STRING"
-)
+# Parser schema: every field as VARIANT, plus the corrupt-record column.
+PARSE_SCHEMA = ", ".join(f"{f} VARIANT" for f in POST_FIELDS) + f", {CORRUPT} STRING"
 PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
 SCHEMA_KEYS = frozenset(POST_FIELDS)
@@ -55,27 +52,57 @@ def int_from_variant(value: Column) -> Column:
     return F.when(timestamps.variant_kind(value) == "BIGINT", F.try_variant_get(value, "$", "int"))
 
 
+def text_from_variant(value: Column) -> Column:
+    """A JSON string as is; any other non-null JSON value as its text."""
+    kind = timestamps.variant_kind(value)
+    return (
+        F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+        .when(kind != "VOID", value.cast("string"))
+    )
+
+
+def bool_from_variant(value: Column) -> Column:
+    """A JSON boolean; anything else (including ``"true"``) gives null."""
+    return F.when(timestamps.variant_kind(value) == "BOOLEAN", F.try_variant_get(value, "$", "boolean"))
+
+
 def record_from_parsed(parsed: Column) -> Column:
     """The seven typed post fields, in schema order, from a parsed payload."""
-    return F.struct(
-        parsed["id"].alias("id"),
-        parsed["text"].alias("text"),
-        parsed["author_id"].alias("author_id"),
-        int_from_variant(parsed["retweets"]).alias("retweets"),
-        int_from_variant(parsed["likes"]).alias("likes"),
-        timestamps.created_at_from_variant(parsed["created_at"]).alias("created_at"),
-        parsed["edited"].alias("edited"),
-    )
+    return F.struct(*[typed_field(parsed, f).alias(f) for f in POST_FIELDS])
+
 
+def typed_field(parsed: Column, name: str) -> Column:
+    """One typed post field from a parsed payload."""
+    if name in ("id", "author_id", "likes", "retweets"):
+        return int_from_variant(parsed[name])
+    if name == "created_at":
+        return timestamps.created_at_from_variant(parsed[name])
+    if name == "edited":
+        return bool_from_variant(parsed[name])
+    return text_from_variant(parsed[name])
 
-def decode_record(value: Column) -> Column:
-    """Decode a payload column straight to the typed seven-field record."""
-    return record_from_parsed(parse_payload(value))
+
+def with_parsed(messages: DataFrame, keep: tuple[str, ...], column: str = "_p") -> DataFrame:
+    """``keep`` columns plus the parsed payload in its own column.
+
+    The parse is produced by a one-element ``inline`` generator. A filter on
+    decoded fields cannot be pushed below a generator's output, so Catalyst
+    cannot copy ``from_json`` into each predicate: every payload is parsed
+    exactly once however many fields and predicates use it.
+    """
+    wrapped = F.array(F.struct(parse_payload(F.col("value")).alias(column)))
+    return messages.select(*keep, F.inline(wrapped))
+
+
+def decode_fields(messages: DataFrame, keep: tuple[str, ...], fields: tuple[str, ...] = POST_FIELDS) -> DataFrame:
+    """``keep`` columns plus the requested typed post fields as columns."""
+    parsed = with_parsed(messages, keep)
+    return parsed.select(*keep, *[typed_field(F.col("_p"), f).alias(f) for f in fields])
 
 
 def decode_json(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
     """One row per message: the ``keep`` columns and ``record``, the decoded post struct."""
-    return messages.select(*keep, decode_record(F.col("value")).alias("record"))
+    return with_parsed(messages, keep).select(*keep, record_from_parsed(F.col("_p")).alias("record"))
 
 
 def flatten_record(decoded: DataFrame, column: str = "record") -> DataFrame:
@@ -85,11 +112,6 @@ def flatten_record(decoded: DataFrame, column: str = "record") -> DataFrame:
     return decoded.select(*others, *fields)
 
 
-def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("topic", "partition", "offset")) -> DataFrame:
-    """Messages with their ``keep`` columns and the seven decoded post fields as columns."""
-    return flatten_record(decode_json(messages, keep))
-
-
 def encode_processed(posts: DataFrame) -> DataFrame:
     """Pack the five processed fields into one compact JSON ``value`` column (null keys left out)."""
     return posts.select(processed_value(*[F.col(c) for c in PROCESSED_COLUMNS]).alias("value"))

@@ -49,22 +49,24 @@ def text_to_utc_ntz(text: Column) -> Column:
 
 
 def created_at_from_variant(value: Column) -> Column:
-    """Decode a VARIANT ``created_at`` as described in the module docstring."""
+    """Decode a VARIANT ``created_at`` as described in the module docstring.
+
+    Each cast runs only in the branch of its JSON type, so text is never tried
+    as a number.
+    """
     kind = variant_kind(value)
-    text = F.try_variant_get(value, "$", "string")
     seconds = F.try_variant_get(value, "$", "double")
-    in_range = seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
     from_number = micros_to_ntz(F.floor(seconds * F.lit(1_000_000)).cast("bigint"))
     return (
-        F.when(kind == "STRING", text_to_utc_ntz(text))
-        .when(_is_numeric(kind) & in_range, from_number)
+        F.when(kind == "STRING", text_to_utc_ntz(F.try_variant_get(value, "$", "string")))
+        .when(_is_numeric(kind), F.when(seconds.between(_MIN_EPOCH_SECONDS, _MAX_EPOCH_SECONDS), from_number))
     )
 
 
 def created_at_form(value: Column, is_object: Column) -> Column:
     """How ``created_at`` is written: missing, number, z, offset, zoneless or invalid."""
     kind = variant_kind(value)
-    text = F.try_variant_get(value, "$", "string")
+    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
     valid_text = text_to_utc_ntz(text).isNotNull()
     return (
         F.when(~is_object | value.isNull() | (kind == "VOID"), F.lit("missing"))
@@ -79,6 +81,6 @@ def created_at_form(value: Column, is_object: Column) -> Column:
 def created_at_has_fraction(value: Column) -> Column:
     """True when ``created_at`` is valid date-time text with fractional seconds."""
     kind = variant_kind(value)
-    text = F.try_variant_get(value, "$", "string")
-    valid_text = (kind == "STRING") & text_to_utc_ntz(text).isNotNull()
+    text = F.when(kind == "STRING", F.try_variant_get(value, "$", "string"))
+    valid_text = text_to_utc_ntz(text).isNotNull()
     return F.coalesce(valid_text & text.rlike(FRACTION_PATTERN), F.lit(False))

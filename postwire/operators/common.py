@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwire.functions.messages import decode_record
+from postwire.functions.messages import decode_fields
 from postwire.schema import POSITION, POST_FIELDS
 
 # A side is broadcast only when its row count is known to be at most this.
@@ -24,10 +24,7 @@ def decoded_messages(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS,
     The payload is decoded before de-duplication and only the requested fields
     cross the shuffle, so the exchange carries narrow rows instead of payloads.
     """
-    record = decode_record(F.col("value")).alias("r")
-    narrow = raw.select(*POSITION, *extra, record).select(
-        *POSITION, *extra, *[F.col("r")[f].alias(f) for f in fields]
-    )
+    narrow = decode_fields(raw, (*POSITION, *extra), fields)
     return narrow.dropDuplicates(list(POSITION))
 
 

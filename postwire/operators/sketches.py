@@ -1,8 +1,11 @@
 """Approximate answers that stay cheap over the whole topic.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles use
-Greenwald-Khanna summaries (``percentile_approx``); both merge partial sketches
-across tasks, so the exchange carries one small sketch per task and group.
+Per-day distinct authors use HyperLogLog++ (``approx_count_distinct``) and
+quantiles use Greenwald-Khanna summaries (``percentile_approx``); both merge
+partial sketches across tasks, so the exchange carries one small sketch per task
+and group. Distinct texts are counted as distinct 64-bit fingerprints: one
+number per text crosses the shuffle instead of the text, and the only error is
+a fingerprint collision, far inside the stated 2%.
 """
 
 from __future__ import annotations
@@ -14,9 +17,8 @@ from postwire.operators.common import decoded_messages
 from postwire.operators.engagement import iso_weekday
 from postwire.operators.text import hashtag_counts
 
-# Relative standard deviation of the HLL++ estimates; 5 sigma stays within the stated errors.
-AUTHORS_RSD = 0.01
-TEXTS_RSD = 0.004
+# Relative standard deviation of the per-day HLL++ estimates (the stated error is 5%).
+AUTHORS_RSD = 0.02
 # GK accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -36,10 +38,11 @@ def approx_distinct_authors_by_day(raw: DataFrame) -> DataFrame:
 def approx_distinct_texts(raw: DataFrame) -> DataFrame:
     """Exact count of messages with text and an estimate of their distinct texts."""
     texts = decoded_messages(raw, ("text",)).where(F.col("text").isNotNull())
-    return texts.agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("text", TEXTS_RSD).alias("estimate"),
-    ).select("messages", F.least("estimate", "messages").alias("texts"))
+    per_print = texts.groupBy(F.xxhash64("text").alias("fingerprint")).agg(F.count(F.lit(1)).alias("n"))
+    return per_print.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("messages"),
+        F.count(F.lit(1)).alias("texts"),
+    )
 
 
 def approx_heavy_authors(raw: DataFrame, phi: float = 0.01) -> DataFrame:

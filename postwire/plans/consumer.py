@@ -21,7 +21,7 @@ from postwire.operators.topic_health import resume_offsets
 from postwire.schema import (DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER, FILTER_QUERY,
                              POSITION, PROCESSED_COLUMNS, PROCESSED_SCHEMA)
 from postwire.session import new_work_dir
-from postwire.sources.tables import read_table
+from postwire.sources.tables import read_messages, read_table
 
 # Offsets per folder of the merged warehouse table; a merge rewrites only the folders it touches.
 WAREHOUSE_RANGE = 1 << 20
@@ -29,8 +29,7 @@ WAREHOUSE_RANGE = 1 << 20
 
 def decoded_fields(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFrame:
     """``keep`` columns plus the five processed fields decoded from ``value``."""
-    record = M.decode_record(F.col("value")).alias("_r")
-    return messages.select(*keep, record).select(*keep, *[F.col("_r")[c].alias(c) for c in PROCESSED_COLUMNS])
+    return M.decode_fields(messages, keep, PROCESSED_COLUMNS)
 
 
 def consume(messages: DataFrame, keep: tuple[str, ...] = POSITION, days: Iterable[str] = DEFAULT_DAYS,
@@ -49,7 +48,7 @@ def process_raw_backfill(spark: SparkSession, folder: str, output: str | None =
     The output folder is replaced, so running the job twice leaves the same rows.
     """
     output = output or new_work_dir(spark, "processed-backfill")
-    raw = read_table(spark, folder, "raw_topic")
+    raw = read_messages(spark, folder)
     processed = consume(distinct_messages(raw))
     processed.write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
@@ -76,7 +75,7 @@ def replay_offset_range(raw: DataFrame, topic: str, ranges: Mapping[int, tuple[i
 
 def replay_whole_topic(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replay every partition of every topic in the landed table over its full offset range."""
-    raw = read_table(spark, folder, "raw_topic")
+    raw = read_messages(spark, folder)
     output = output or new_work_dir(spark, "replay")
     # One row per topic partition.
     bounds = raw.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
@@ -159,7 +158,7 @@ def read_warehouse(spark: SparkSession, table: str) -> DataFrame:
 def upsert_whole_topic(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Merge the landed topic into a new warehouse table, then replay it once more (a no-op)."""
     table = table or new_work_dir(spark, "warehouse")
-    raw = read_table(spark, folder, "raw_topic")
+    raw = read_messages(spark, folder)
     upsert_processed_posts(raw, table)
     return upsert_processed_posts(raw, table)
 
@@ -193,8 +192,7 @@ def purge_landed_topic(spark: SparkSession, folder: str, target: str | None = No
 
 def normalize_raw_messages(raw: DataFrame) -> DataFrame:
     """Good distinct messages rewritten as canonical JSON (sorted keys, UTC ``Z`` timestamps)."""
-    parsed = M.parse_payload(F.col("value")).alias("_p")
-    rows = raw.select(*POSITION, "value", parsed).where(
+    rows = M.with_parsed(raw, (*POSITION, "value")).where(
         quality.bad_reason(F.col("value"), F.col("_p")).isNull()
     )
     canonical = rows.select(*POSITION, M.canonical_value(M.record_from_parsed(F.col("_p"))).alias("value"))
@@ -210,20 +208,20 @@ def decode_processed(values: DataFrame) -> DataFrame:
 
 def decode_processed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what the consumer writes for the landed raw topic, as typed columns."""
-    raw = read_table(spark, folder, "raw_topic")
+    raw = read_messages(spark, folder)
     return decode_processed(consume(raw, keep=()))
 
 
 def resume_filter_consumer(spark: SparkSession, folder: str, query_name: str = FILTER_QUERY) -> DataFrame:
     """Restart the named consumer from its logged progress over the landed topic."""
-    raw = read_table(spark, folder, "raw_topic")
+    raw = read_messages(spark, folder)
     log = read_table(spark, folder, "commit_log")
     work = new_work_dir(spark, "resume")
     return resume_from_commit_log(raw, log, query_name, f"{work}/processed", f"{work}/commits")
 
 
 def normalize_landed_topic(spark: SparkSession, folder: str) -> DataFrame:
-    return normalize_raw_messages(read_table(spark, folder, "raw_topic"))
+    return normalize_raw_messages(read_messages(spark, folder))
 
 
 # Reference SQL (DuckDB) for purge_stale_messages with the default cutoff.
@@ -232,4 +230,4 @@ PURGE_STALE_MESSAGES_SQL = "SELECT * FROM raw_topic WHERE timestamp >= TIMESTAMP
 
 def processed_messages(spark: SparkSession, folder: str) -> DataFrame:
     """The consumer's output for the landed raw topic, with each message's position (no writes)."""
-    return consume(read_table(spark, folder, "raw_topic"))
+    return consume(read_messages(spark, folder))

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from postwire.functions import filters, messages
 from postwire.operators import delivery, engagement, quality, sketches, text, topic_health
 from postwire.operators.common import distinct_messages
-from postwire.sources.tables import read_table
+from postwire.sources.tables import read_messages, read_table
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "raw_topic")
+    return read_messages(spark, folder)
 
 
 def _posts(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,3 +12,21 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A file written as one Parquet row group is read by one task; payload
+    decoding is CPU-bound, so such a scan is dealt round-robin over the cores.
+    Large inputs already scan as many partitions and are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_messages(spark: SparkSession, folder: str, name: str = "raw_topic") -> DataFrame:
+    """The landed topic ``name`` (Kafka message columns), spread for decoding."""
+    return spread(read_table(spark, folder, name))
