@@ -72,9 +72,9 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, max_iter: int = 300, to
                 break
     nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     full = nodes.join(ranks, "id", "left").select("id", F.coalesce("rank", F.lit(base)).alias("rank"))
-    # One row: the total, to scale the ranks to sum 1.
-    total = full.agg(F.sum("rank").alias("total"))
-    return full.crossJoin(F.broadcast(total)).select("id", (F.col("rank") / F.col("total")).alias("rank"))
+    # The total, a scalar subquery, scales the ranks to sum 1.
+    total = full.agg(F.sum("rank")).scalar()
+    return full.select("id", (F.col("rank") / total).alias("rank"))
 
 
 def mention_influence_rank(raw: DataFrame) -> DataFrame:

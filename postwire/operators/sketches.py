@@ -54,10 +54,9 @@ def approx_heavy_authors(raw: DataFrame, phi: float = 0.01) -> DataFrame:
     """
     posts = decoded_messages(raw, ("author_id",)).where(F.col("author_id").isNotNull())
     counts = posts.groupBy("author_id").agg(F.count(F.lit(1)).alias("n"))
-    total = posts.agg(F.count(F.lit(1)).alias("total"))
-    shares = counts.crossJoin(F.broadcast(total)).select(
-        "author_id", (F.col("n") / F.col("total")).alias("share")
-    )
+    # The total is a scalar subquery over the per-author counts, so Spark can reuse their exchange.
+    total = counts.agg(F.sum("n")).scalar()
+    shares = counts.select("author_id", (F.col("n") / total).alias("share"))
     return shares.where(F.col("share") >= phi)
 
 

@@ -87,8 +87,8 @@ def resume_offsets(raw: DataFrame, commit_log: DataFrame, query_names: DataFrame
 
     The resume offset is the largest committed ``end_offset``, or the partition's
     smallest offset when the query never committed there. ``query_names`` has
-    one ``query_name`` column; it and the partition list are both short, so
-    their product is broadcast.
+    one ``query_name`` column and holds a handful of consumer names; they reach
+    every partition row as one array from a scalar subquery.
     """
     committed = (
         commit_log.where(F.col("committed_at").isNotNull())
@@ -98,7 +98,8 @@ def resume_offsets(raw: DataFrame, commit_log: DataFrame, query_names: DataFrame
     parts = raw.groupBy(*PARTITION_KEY).agg(
         F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("log_end")
     )
-    grid = parts.crossJoin(F.broadcast(query_names))
+    names = query_names.agg(F.collect_set("query_name")).scalar()
+    grid = parts.select("*", F.explode(names).alias("query_name"))
     return grid.join(committed, ["query_name", *PARTITION_KEY], "left").select(
         "query_name", *PARTITION_KEY,
         F.coalesce("committed_end", "first_offset").alias("resume_offset"),

@@ -102,10 +102,10 @@ def resume_from_commit_log(raw: DataFrame, commit_log: DataFrame, query_name: st
         F.col("offset") >= F.col("resume_offset")
     )
     consume(pending).write.mode("append").parquet(output)
-    last_batch = commit_log.where(F.col("query_name") == query_name).agg(F.max("batch_id").alias("last"))
-    commits = resume.crossJoin(F.broadcast(last_batch)).select(
+    last_batch = commit_log.where(F.col("query_name") == query_name).agg(F.max("batch_id")).scalar()
+    commits = resume.select(
         "query_name",
-        (F.coalesce("last", F.lit(-1)) + 1).alias("batch_id"),
+        (F.coalesce(last_batch, F.lit(-1)) + 1).alias("batch_id"),
         "topic", "partition",
         F.col("resume_offset").alias("start_offset"),
         F.col("log_end").alias("end_offset"),
