@@ -19,7 +19,8 @@ distributed passes:
 
 If a bracket misses its rank, which the sketch's error bound rules out, the
 group falls back to a full exact pass over its distinct values, so the
-result is always exact.
+result is always exact. The operator runs its passes when called and returns
+the per-group result read back from a checkpoint.
 """
 
 from __future__ import annotations
@@ -29,11 +30,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postwire.session import work_root
+
 # Sketch accuracy for the brackets: rank error about count / ACCURACY.
 ACCURACY = 10_000
 
 
-def _target(count: Column, p: int) -> Column:
+def _target(count: Column, p: int | Column) -> Column:
     """Rank ``max(1, ceil(count * p / 100))`` in exact integer arithmetic."""
     return F.greatest(F.lit(1), F.floor((count * p + 99) / 100)).cast("bigint")
 
@@ -83,7 +86,7 @@ def nearest_rank(values: DataFrame, groups: Sequence[str], value: str, percents:
     running = slices.select(*groups, "count", "p", "v", F.sum("_n").over(ordered).alias("_cum"),
                             F.sum(F.when(F.col("v").isNull(), F.col("_n"))).over(
                                 Window.partitionBy(*groups, "p")).alias("_below"))
-    target = F.greatest(F.lit(1), F.floor((F.col("count") * F.col("p") + 99) / 100))
+    target = _target(F.col("count"), F.col("p"))
     found = running.groupBy(*groups, "count", "p").agg(
         F.min(F.when(F.col("v").isNotNull() & (F.col("_cum") >= target), F.col("v"))).alias("value"),
         F.max(F.coalesce("_below", F.lit(0)) < target).alias("_starts_below"),
@@ -93,8 +96,14 @@ def nearest_rank(values: DataFrame, groups: Sequence[str], value: str, percents:
         *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(f"p{p}") for p in percents],
         F.min(F.col("_hit").cast("int")).alias("_all_hit"),
     )
+    # One row per group: materialise it once in the shared folder, so the check for
+    # missed brackets and the answer do not each recompute both passes.
+    work_root(values.sparkSession)
+    per_group = per_group.checkpoint()
     exact = per_group.where(F.col("_all_hit") == 1).select(*groups, "count", *[f"p{p}" for p in percents])
     missed = per_group.where(F.col("_all_hit") != 1).select(*groups, "count")
+    if missed.isEmpty():
+        return exact
     rescued = missed.join(_full_pass(present.join(missed.select(*groups), groups, "left_semi"), groups, percents),
                           groups)
     return exact.unionByName(rescued)
