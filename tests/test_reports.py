@@ -12,19 +12,6 @@ import pytest
 from postwire.plans import reports
 from tests import reference as R
 
-FOLDERS = ["sf001", "odd"]
-
-
-@pytest.fixture(scope="module", params=FOLDERS)
-def landed(request):
-    folder = request.getfixturevalue(request.param)
-    rows = pq.read_table(f"{folder}/raw_topic.parquet").to_pylist()
-    distinct = {}
-    for row in rows:
-        distinct.setdefault((row["topic"], row["partition"], row["offset"]), row)
-    decoded = {pos: R.record(row["value"]) for pos, row in distinct.items()}
-    return folder, rows, distinct, decoded
-
 
 def _collect(df, key):
     return {tuple(r[k] for k in key) if len(key) > 1 else r[key[0]]: r.asDict() for r in df.collect()}
