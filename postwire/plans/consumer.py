@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from postwire.functions import filters
 from postwire.functions import messages as M
 from postwire.operators import quality
-from postwire.operators.common import distinct_messages
 from postwire.operators.topic_health import resume_offsets
 from postwire.schema import (DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER, FILTER_QUERY,
                              POSITION, PROCESSED_COLUMNS, PROCESSED_SCHEMA)
@@ -42,6 +41,16 @@ def consume(messages: DataFrame, keep: tuple[str, ...] = POSITION, days: Iterabl
     return passing.select(*keep, value.alias("value"))
 
 
+def consume_distinct(messages: DataFrame) -> DataFrame:
+    """The consumer's output with one row per passing topic position.
+
+    Copies at one position are identical, so they pass or fail together: the
+    filter runs first and only passing rows, already encoded, cross the
+    de-duplication shuffle instead of every raw payload.
+    """
+    return consume(messages).dropDuplicates(list(POSITION))
+
+
 def process_raw_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rerun the consumer over the whole landed topic; each passing position is written once.
 
@@ -49,8 +58,7 @@ def process_raw_backfill(spark: SparkSession, folder: str, output: str | None =
     """
     output = output or new_work_dir(spark, "processed-backfill")
     raw = read_messages(spark, folder)
-    processed = consume(distinct_messages(raw))
-    processed.write.mode("overwrite").parquet(output)
+    consume_distinct(raw).write.mode("overwrite").parquet(output)
     return spark.read.parquet(output)
 
 
@@ -69,7 +77,7 @@ def replay_offset_range(raw: DataFrame, topic: str, ranges: Mapping[int, tuple[i
     Absent offsets are simply not there; partitions not named are skipped.
     """
     chosen = raw.where(offset_ranges_predicate(topic, ranges))
-    consume(distinct_messages(chosen)).write.mode("overwrite").parquet(output)
+    consume_distinct(chosen).write.mode("overwrite").parquet(output)
     return raw.sparkSession.read.parquet(output)
 
 
@@ -117,9 +125,11 @@ def resume_from_commit_log(raw: DataFrame, commit_log: DataFrame, query_name: st
 
 def warehouse_rows(messages: DataFrame) -> DataFrame:
     """Distinct passing positions with the decoded processed fields (microseconds kept)."""
-    posts = decoded_fields(distinct_messages(messages))
+    posts = decoded_fields(messages)
     passing = posts.where(filters.popular(F.col("created_at"), F.col("likes"), F.col("retweets")))
-    return passing.withColumn("offset_range", F.floor(F.col("offset") / F.lit(WAREHOUSE_RANGE)))
+    # Copies at one position pass or fail together, so only passing rows are de-duplicated.
+    distinct = passing.dropDuplicates(list(POSITION))
+    return distinct.withColumn("offset_range", F.floor(F.col("offset") / F.lit(WAREHOUSE_RANGE)))
 
 
 def upsert_processed_posts(messages: DataFrame, table: str) -> DataFrame:
