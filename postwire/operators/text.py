@@ -8,9 +8,11 @@ characters; ASCII tags are folded by Spark's ``lower``.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,10 @@ HASHTAG_PATTERN = r"(?<![\p{L}\p{Nd}_])#([\p{L}\p{M}\p{Nd}_]+)"
 # '@u' not after a letter, digit or underscore, then ASCII digits.
 MENTION_PATTERN = r"(?<![\p{L}\p{Nd}_])@u([0-9]+)"
 
+# The UDF below runs on executors; sending this module's functions by value means
+# executors need only pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @F.pandas_udf(T.StringType())
 def fold_tag(tags: pd.Series) -> pd.Series:
