@@ -44,6 +44,17 @@ def author_engagement_summary(raw: DataFrame) -> DataFrame:
     )
 
 
+def popular_share_by_author(raw: DataFrame, days=DEFAULT_DAYS, likes_over=DEFAULT_LIKES_OVER,
+                            retweets_over=DEFAULT_RETWEETS_OVER) -> DataFrame:
+    """Per author: distinct messages, how many pass the consumer's full predicate, and that share."""
+    posts = decoded_messages(raw, ("author_id", "likes", "retweets", "created_at")).where(
+        F.col("author_id").isNotNull()
+    )
+    is_popular = popular(F.col("created_at"), F.col("likes"), F.col("retweets"), days, likes_over, retweets_over)
+    counts = posts.groupBy("author_id").agg(F.count(F.lit(1)).alias("messages"), _count_if(is_popular).alias("popular"))
+    return counts.select("author_id", "messages", "popular", (F.col("popular") / F.col("messages")).alias("popular_share"))
+
+
 def daily_popular_counts(raw: DataFrame, days=DEFAULT_DAYS, likes_over=DEFAULT_LIKES_OVER,
                          retweets_over=DEFAULT_RETWEETS_OVER) -> DataFrame:
     """Per UTC creation date: count, likes and retweets of distinct messages the consumer keeps."""

@@ -36,14 +36,15 @@ def fold_tag(tags: pd.Series) -> pd.Series:
     return tags.map(lambda t: None if t is None else unicodedata.normalize("NFC", t.lower()))
 
 
-def hashtag_occurrences(messages: DataFrame) -> DataFrame:
-    """One row per hashtag occurrence: the message position and its folded tag."""
+def hashtag_occurrences(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per hashtag occurrence: the message position, ``keep`` columns and its folded tag."""
+    carried = (*POSITION, *keep)
     found = messages.select(
-        *POSITION, F.explode(F.regexp_extract_all("text", F.lit(HASHTAG_PATTERN), 1)).alias("raw_tag")
+        *carried, F.explode(F.regexp_extract_all("text", F.lit(HASHTAG_PATTERN), 1)).alias("raw_tag")
     )
     is_ascii = F.col("raw_tag").rlike(r"^[\x00-\x7F]*$")
-    ascii_tags = found.where(is_ascii).select(*POSITION, F.lower("raw_tag").alias("tag"))
-    other_tags = found.where(~is_ascii).select(*POSITION, fold_tag("raw_tag").alias("tag"))
+    ascii_tags = found.where(is_ascii).select(*carried, F.lower("raw_tag").alias("tag"))
+    other_tags = found.where(~is_ascii).select(*carried, fold_tag("raw_tag").alias("tag"))
     return ascii_tags.unionByName(other_tags)
 
 
@@ -56,6 +57,27 @@ def hashtag_counts(raw: DataFrame) -> DataFrame:
     )
 
 
+def hashtag_trends_by_day(raw: DataFrame) -> DataFrame:
+    """Per UTC creation date and folded hashtag: distinct messages with the tag that day, the
+    count on the calendar day before (0 when none) and the change between them.
+
+    Both sides of the day-over-day join are already aggregated to one row per
+    (date, tag), so the join shuffles counts, never messages.
+    """
+    messages = decoded_messages(raw, ("text", "created_at")).where(
+        F.col("text").isNotNull() & F.col("created_at").isNotNull()
+    )
+    dated = messages.withColumn("created_date", F.to_date("created_at"))
+    tagged = hashtag_occurrences(dated, ("created_date",)).dropDuplicates([*POSITION, "tag"])
+    daily = tagged.groupBy("created_date", "tag").agg(F.count(F.lit(1)).alias("messages"))
+    before = daily.select(F.date_add("created_date", 1).alias("created_date"), "tag",
+                          F.col("messages").alias("previous_day"))
+    joined = daily.join(before, ["created_date", "tag"], "left")
+    previous = F.coalesce("previous_day", F.lit(0)).cast("bigint")
+    return joined.select("created_date", "tag", "messages", previous.alias("previous_day"),
+                         (F.col("messages") - previous).alias("change"))
+
+
 def mention_occurrences(messages: DataFrame) -> DataFrame:
     """One row per mention: message position, its author, and the mentioned id."""
     found = messages.select(

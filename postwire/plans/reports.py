@@ -83,6 +83,11 @@ def daily_popular_counts(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.daily_popular_counts(_raw(spark, folder))
 
 
+def popular_share_by_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Per author, the share of their distinct messages the consumer keeps."""
+    return engagement.popular_share_by_author(_raw(spark, folder))
+
+
 def weekday_engagement_profile(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.weekday_engagement_profile(_raw(spark, folder))
 
@@ -145,6 +150,11 @@ def hashtag_counts(spark: SparkSession, folder: str) -> DataFrame:
     return text.hashtag_counts(_raw(spark, folder))
 
 
+def hashtag_trends_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily messages per folded hashtag and the change from the day before."""
+    return text.hashtag_trends_by_day(_raw(spark, folder))
+
+
 def mention_counts(spark: SparkSession, folder: str) -> DataFrame:
     return text.mention_counts(_raw(spark, folder))
 

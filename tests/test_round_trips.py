@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import datetime
 import json
 
 import numpy as np
@@ -181,3 +182,31 @@ def test_score_post_negativity_laws(spark, sf001):
     shares = models.negativity_share_by_author(spark, sf001).toPandas()
     assert (shares["negative_messages"] <= shares["messages"]).all()
     assert np.allclose(shares["negative_share"], shares["negative_messages"] / shares["messages"])
+
+
+def test_popular_share_by_author(spark, landed):
+    folder, _, _, decoded = landed
+    got = {r["author_id"]: (r["messages"], r["popular"], r["popular_share"])
+           for r in reports.popular_share_by_author(spark, folder).collect()}
+    counts = collections.defaultdict(lambda: [0, 0])
+    for rec in decoded.values():
+        if rec["author_id"] is not None:
+            counts[rec["author_id"]][0] += 1
+            counts[rec["author_id"]][1] += R.popular(rec)
+    assert got == {a: (m, p, p / m) for a, (m, p) in counts.items()}
+
+
+def test_hashtag_trends_by_day(spark, landed):
+    folder, _, _, decoded = landed
+    got = {(r["created_date"], r["tag"]): (r["messages"], r["previous_day"], r["change"])
+           for r in reports.hashtag_trends_by_day(spark, folder).collect()}
+    daily = collections.Counter()
+    for rec in decoded.values():
+        if rec["text"] is not None and rec["created_at"] is not None:
+            for tag in set(_hashtags(rec["text"])):
+                daily[(rec["created_at"].date(), tag)] += 1
+    want = {}
+    for (day, tag), n in daily.items():
+        before = daily.get((day - datetime.timedelta(days=1), tag), 0)
+        want[(day, tag)] = (n, before, n - before)
+    assert got == want
