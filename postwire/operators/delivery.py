@@ -47,6 +47,21 @@ def delivery_failures_by_error(reports: DataFrame) -> DataFrame:
     )
 
 
+def delivery_throughput_timeline(reports: DataFrame) -> DataFrame:
+    """Per run and UTC second of reporting: deliveries, failures and delivered bytes.
+
+    Shows where a producer run slowed down or its client queue filled; reports
+    that were never reported have no second and are left out.
+    """
+    delivered = F.col("error").isNull() & F.col("partition").isNotNull()
+    reported = distinct_reports(reports).where(F.col("reported_at").isNotNull())
+    return reported.groupBy("run_id", F.date_trunc("second", "reported_at").alias("report_second")).agg(
+        F.count(F.when(delivered, 1)).alias("delivered"),
+        F.count(F.when(F.col("error").isNotNull(), 1)).alias("failed"),
+        F.coalesce(F.sum(F.when(delivered, F.col("value_bytes"))), F.lit(0)).cast("bigint").alias("bytes_delivered"),
+    )
+
+
 def delivery_reconciliation(reports: DataFrame, raw: DataFrame) -> DataFrame:
     """Successful reports whose message is missing from the landed topic or differs in size."""
     ok = distinct_reports(reports).where(
@@ -118,6 +133,15 @@ SELECT run_id, max(n) AS reports,
 FROM o GROUP BY run_id
 """
 
+DELIVERY_THROUGHPUT_TIMELINE_SQL = """
+WITH r AS (SELECT DISTINCT ON (report_id) * FROM delivery_reports WHERE reported_at IS NOT NULL)
+SELECT run_id, date_trunc('second', reported_at) AS report_second,
+       count(*) FILTER (WHERE error IS NULL AND partition IS NOT NULL) AS delivered,
+       count(*) FILTER (WHERE error IS NOT NULL) AS failed,
+       coalesce(sum(value_bytes) FILTER (WHERE error IS NULL AND partition IS NOT NULL), 0) AS bytes_delivered
+FROM r GROUP BY run_id, date_trunc('second', reported_at)
+"""
+
 DELIVERY_RECONCILIATION_SQL = """
 WITH r AS (SELECT DISTINCT ON (report_id) * FROM delivery_reports
            WHERE error IS NULL AND partition IS NOT NULL AND "offset" IS NOT NULL),

@@ -239,5 +239,10 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_reconciliation(read_table(spark, folder, "delivery_reports"), _raw(spark, folder))
 
 
+def delivery_throughput_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Deliveries, failures and bytes per producer run and second of reporting."""
+    return delivery.delivery_throughput_timeline(read_table(spark, folder, "delivery_reports"))
+
+
 def delivery_latency_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return delivery.delivery_latency_percentiles(read_table(spark, folder, "delivery_reports"))
