@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postwire.functions.filters import above_engagement, on_days, popular
 from postwire.operators.common import broadcast_if_small, decoded_messages
+from postwire.operators.percentiles import nearest_rank
 from postwire.schema import DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER
 
 
@@ -75,6 +76,26 @@ def popular_day_totals(kept: DataFrame) -> DataFrame:
     )
 
 
+def likes_percentiles(raw: DataFrame, percents=(50, 90, 99)) -> DataFrame:
+    """Exact nearest-rank percentiles of likes and retweets over distinct messages.
+
+    One row per metric, also when it has no values (count 0, percentiles null).
+    """
+    posts = decoded_messages(raw, ("likes", "retweets"))
+    values = posts.select(
+        F.explode(F.array(
+            F.struct(F.lit("likes").alias("metric"), F.col("likes").cast("bigint").alias("v")),
+            F.struct(F.lit("retweets").alias("metric"), F.col("retweets").cast("bigint").alias("v")),
+        )).alias("m")
+    ).select("m.metric", "m.v")
+    ranks = nearest_rank(values, ["metric"], "v", list(percents))
+    metrics = raw.sparkSession.createDataFrame([("likes",), ("retweets",)], "metric string")
+    # Both sides hold at most two rows.
+    return metrics.join(F.broadcast(ranks), "metric", "left").select(
+        "metric", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), *[f"p{p}" for p in percents]
+    )
+
+
 def weekday_engagement_profile(raw: DataFrame) -> DataFrame:
     """Per weekday of creation: messages, average likes and retweets, popular count."""
     posts = decoded_messages(raw, ("likes", "retweets", "created_at")).where(F.col("created_at").isNotNull())

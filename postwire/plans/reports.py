@@ -8,6 +8,7 @@ Each function takes a session and the folder holding the tables
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postwire.functions import filters, messages
 from postwire.operators import delivery, engagement, quality, sketches, text, topic_health
@@ -26,7 +27,6 @@ def _posts(spark: SparkSession, folder: str) -> DataFrame:
 # Message-level transforms of the landed topic.
 
 def payload_to_text(spark: SparkSession, folder: str) -> DataFrame:
-    from pyspark.sql import functions as F
     raw = _raw(spark, folder)
     return raw.select("topic", "partition", "offset", messages.payload_to_text(F.col("value")).alias("text"))
 
@@ -101,21 +101,7 @@ def likes_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def likes_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    from postwire.operators.percentiles import nearest_rank
-    from pyspark.sql import functions as F
-    from postwire.operators.common import decoded_messages
-    posts = decoded_messages(_raw(spark, folder), ("likes", "retweets"))
-    values = posts.select(
-        F.explode(F.array(
-            F.struct(F.lit("likes").alias("metric"), F.col("likes").cast("bigint").alias("v")),
-            F.struct(F.lit("retweets").alias("metric"), F.col("retweets").cast("bigint").alias("v")),
-        )).alias("m")
-    ).select("m.metric", "m.v")
-    ranks = nearest_rank(values, ["metric"], "v", [50, 90, 99])
-    metrics = spark.createDataFrame([("likes",), ("retweets",)], "metric string")
-    return metrics.join(F.broadcast(ranks), "metric", "left").select(
-        "metric", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), "p50", "p90", "p99"
-    )
+    return engagement.likes_percentiles(_raw(spark, folder))
 
 
 def monthly_active_authors(spark: SparkSession, folder: str) -> DataFrame:

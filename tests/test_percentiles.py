@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import random
 
-from postwire.operators import percentiles
+from postwire.operators import engagement, percentiles
+from postwire.schema import MESSAGE_SCHEMA
 
 PERCENTS = [50, 90, 95, 99]
 
@@ -50,3 +52,12 @@ def test_full_pass_fallback_matches_sorting(spark):
     for g, values in groups.items():
         for p in PERCENTS:
             assert got[g][f"p{p}"] == _brute(values, p)
+
+
+def test_likes_percentiles_without_values(spark):
+    # A made-up topic with one message whose payload has neither likes nor retweets.
+    raw = spark.createDataFrame(
+        [(None, b'{"id": 1}', "posts-raw", 0, 0, datetime.datetime(2025, 6, 30), 0)], MESSAGE_SCHEMA
+    )
+    got = sorted(tuple(r) for r in engagement.likes_percentiles(raw).collect())
+    assert got == [("likes", 0, None, None, None), ("retweets", 0, None, None, None)]
