@@ -15,17 +15,28 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app: str = "postwire", master: str | None = None, **conf: str) -> SparkSession:
-    """A session with the settings these jobs assume: AQE on, UTC-free logic, no UI."""
+    """A session with the settings these jobs assume; keyword settings override them.
+
+    Shuffles start wide and adaptive execution coalesces them to about 256 MB
+    per task, so one setting serves a test folder and a topic of many
+    terabytes; skewed join partitions are split at run time. Streaming state
+    lives in RocksDB with changelog checkpoints, so a micro-batch uploads only
+    the state it changed.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
     defaults = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8192",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.ui.enabled": "false",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():
