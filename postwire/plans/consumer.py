@@ -41,6 +41,31 @@ def consume(messages: DataFrame, keep: tuple[str, ...] = POSITION, days: Iterabl
     return passing.select(*keep, value.alias("value"))
 
 
+def audit_processed(messages: DataFrame, processed: DataFrame, days: Iterable[str] = DEFAULT_DAYS,
+                    likes_over: int = DEFAULT_LIKES_OVER, retweets_over: int = DEFAULT_RETWEETS_OVER) -> DataFrame:
+    """Processed values whose count differs from a batch rerun of the consumer over ``messages``.
+
+    The processed topic carries no message position, so both sides are
+    compared as multisets of ``value``: one row per differing value with the
+    count expected, the count found and a status, ``missing`` (none found),
+    ``extra`` (none expected), ``repeated`` (found more often, as a Kafka sink
+    may after a restart) or ``short``. Both sides are counted per value with
+    map-side partial aggregation before the join, so a value repeated many
+    times is one row on each side of it. An empty result means the topic holds
+    exactly what the consumer should have written.
+    """
+    expected = consume(messages, keep=(), days=days, likes_over=likes_over, retweets_over=retweets_over)
+    want = expected.groupBy("value").agg(F.count(F.lit(1)).alias("expected"))
+    have = processed.select(F.col("value").cast("string").alias("value")).groupBy("value").agg(
+        F.count(F.lit(1)).alias("found"))
+    joined = want.join(have, "value", "full")
+    e = F.coalesce("expected", F.lit(0)).cast("bigint")
+    f = F.coalesce("found", F.lit(0)).cast("bigint")
+    status = (F.when(f == 0, F.lit("missing")).when(e == 0, F.lit("extra"))
+              .when(f > e, F.lit("repeated")).otherwise(F.lit("short")))
+    return joined.where(e != f).select("value", e.alias("expected"), f.alias("found"), status.alias("status"))
+
+
 def consume_distinct(messages: DataFrame) -> DataFrame:
     """The consumer's output with one row per passing topic position.
 

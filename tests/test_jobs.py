@@ -144,3 +144,22 @@ def test_kafka_options_use_one_broker_spelling():
     assert sink == {"kafka.bootstrap.servers": "broker:9092", "kafka.linger.ms": "3", "kafka.acks": "1",
                     "topic": "posts-raw"}
     assert json.dumps(topic.source_options("earliest")).count("earliest") == 1
+
+
+def test_audit_processed_reports_each_difference(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_topic.parquet")
+    values = [r["value"] for r in consumer.consume(raw, keep=()).collect()]
+    counts = collections.Counter(values)
+    gone = values[0]
+    twice = next(v for v in values if v != gone)
+    # The processed topic below is made up for the test: one value lost, one written twice more, one unknown.
+    found = [v for v in values if v != gone]
+    found += [twice, twice]
+    found.append('{"author_id":1}')
+    processed = spark.createDataFrame([(v,) for v in found], "value string")
+    got = {r["value"]: (r["expected"], r["found"], r["status"])
+           for r in consumer.audit_processed(raw, processed).collect()}
+    want = {gone: (counts[gone], 0, "missing"), twice: (counts[twice], counts[twice] + 2, "repeated"),
+            '{"author_id":1}': (0, 1, "extra")}
+    assert got == want
+    assert consumer.audit_processed(raw, spark.createDataFrame([(v,) for v in values], "value string")).count() == 0
