@@ -52,6 +52,19 @@ def _full_pass(present: DataFrame, groups: Sequence[str], percents: Sequence[int
     return running.groupBy(*groups).agg(*picks)
 
 
+def _join_groups(left: DataFrame, right: DataFrame, groups: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on the group columns with null-safe equality, keeping one copy of each group column.
+
+    ``groupBy`` treats a null key as a group of its own, so the joins that bring
+    per-group results back to the rows must match null keys too.
+    """
+    renamed = right.select(*[F.col(g).alias(f"_g_{g}") for g in groups],
+                           *[c for c in right.columns if c not in groups])
+    cond = [left[g].eqNullSafe(renamed[f"_g_{g}"]) for g in groups]
+    joined = left.join(renamed, cond, how)
+    return joined.drop(*[f"_g_{g}" for g in groups])
+
+
 def nearest_rank(values: DataFrame, groups: Sequence[str], value: str, percents: Sequence[int],
                  accuracy: int = ACCURACY) -> DataFrame:
     """Per group with values: ``count`` and one column ``p<N>`` per percent, each a value of the group."""
@@ -65,7 +78,7 @@ def nearest_rank(values: DataFrame, groups: Sequence[str], value: str, percents:
         F.count(F.lit(1)).alias("count"), F.percentile_approx("_v", fractions, accuracy).alias("_q")
     )
     # One row per group, so the brackets travel with each value by a join on the group key.
-    tagged = present.join(sketch, groups).select(
+    tagged = _join_groups(present, sketch, groups).select(
         *groups, "count",
         F.explode(F.array(*[
             F.struct(
@@ -104,6 +117,6 @@ def nearest_rank(values: DataFrame, groups: Sequence[str], value: str, percents:
     missed = per_group.where(F.col("_all_hit") != 1).select(*groups, "count")
     if missed.isEmpty():
         return exact
-    rescued = missed.join(_full_pass(present.join(missed.select(*groups), groups, "left_semi"), groups, percents),
-                          groups)
+    rows = _join_groups(present, missed.select(*groups), groups, "left_semi")
+    rescued = _join_groups(missed, _full_pass(rows, groups, percents), groups)
     return exact.unionByName(rescued)

@@ -61,3 +61,12 @@ def test_likes_percentiles_without_values(spark):
     )
     got = sorted(tuple(r) for r in engagement.likes_percentiles(raw).collect())
     assert got == [("likes", 0, None, None, None), ("retweets", 0, None, None, None)]
+
+
+def test_null_group_is_a_group(spark):
+    rows = [(None, float(v)) for v in range(1, 101)] + [("a", 1.0)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    got = {r["g"]: (r["count"], r["p50"], r["p99"]) for r in percentiles.nearest_rank(df, ["g"], "x", [50, 99]).collect()}
+    assert got == {None: (100, 50.0, 99.0), "a": (1, 1.0, 1.0)}
+    fallback = {r["g"]: r["p50"] for r in percentiles._full_pass(df.withColumnRenamed("x", "_v"), ["g"], [50]).collect()}
+    assert fallback == {None: 50.0, "a": 1.0}
