@@ -131,6 +131,7 @@ def resume_from_commit_log(raw: DataFrame, commit_log: DataFrame, query_name: st
     """
     names = raw.sparkSession.createDataFrame([(query_name,)], "query_name string")
     resume = resume_offsets(raw, commit_log, names)
+    # One row per topic partition (a topic has at most a few thousand), so the offsets are broadcast.
     pending = raw.join(F.broadcast(resume.select("topic", "partition", "resume_offset")), ["topic", "partition"]).where(
         F.col("offset") >= F.col("resume_offset")
     )

@@ -145,6 +145,7 @@ class DirectoryTopic:
         except Exception:
             ends = spark.createDataFrame([], "partition int, _end long")
         placed = indexed.withColumn("partition", (F.col("_index") % self.partitions).cast("int"))
+        # ``ends`` has one row per topic partition.
         placed = placed.join(F.broadcast(ends), "partition", "left").select(
             "key", "value", F.lit(self.topic).alias("topic"), "partition",
             (F.coalesce("_end", F.lit(0)) + (F.col("_index") / self.partitions).cast("long")).alias("offset"),
