@@ -201,11 +201,13 @@ def filter_selectivity_report(raw: DataFrame) -> DataFrame:
 
 def repeated_post_ids(raw: DataFrame) -> DataFrame:
     """Post ids found in two or more distinct messages, with author count and payload sameness."""
-    posts = decoded_messages(raw, ("id", "author_id"), extra=("value",))
-    digest = F.sha2(F.col("value"), 256)
+    # Payloads are compared by SHA-256 digest, taken before the de-duplication shuffle so that
+    # 32 bytes per message cross it instead of the payload.
+    hashed = raw.withColumn("digest", F.unhex(F.sha2(F.col("value"), 256)))
+    posts = decoded_messages(hashed, ("id", "author_id"), extra=("digest",))
     return (
         posts.where(F.col("id").isNotNull())
-        .select("id", "author_id", digest.alias("digest"))
+        .select("id", "author_id", "digest")
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
