@@ -19,7 +19,7 @@ from postwire.operators import quality
 from postwire.operators.topic_health import resume_offsets
 from postwire.schema import (DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER, FILTER_QUERY,
                              POSITION, PROCESSED_COLUMNS, PROCESSED_SCHEMA)
-from postwire.session import new_work_dir
+from postwire.session import new_work_dir, work_root
 from postwire.sources.tables import read_messages, read_table
 
 # Offsets per folder of the merged warehouse table; a merge rewrites only the folders it touches.
@@ -76,14 +76,23 @@ def consume_distinct(messages: DataFrame) -> DataFrame:
     return consume(messages).dropDuplicates(list(POSITION))
 
 
-def process_raw_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def _write_mode(replace: bool) -> str:
+    """Replace an existing output folder only when the caller asks for it; otherwise fail on one."""
+    return "overwrite" if replace else "errorifexists"
+
+
+def process_raw_backfill(spark: SparkSession, folder: str, output: str | None = None,
+                         replace: bool = False) -> DataFrame:
     """Rerun the consumer over the whole landed topic; each passing position is written once.
 
-    The output folder is replaced, so running the job twice leaves the same rows.
+    Without ``output`` the rows go to a new folder under the work folder. An
+    existing ``output`` is replaced only with ``replace=True``; rerunning that
+    way leaves the same rows.
     """
-    output = output or new_work_dir(spark, "processed-backfill")
+    if output is None:
+        output, replace = new_work_dir(spark, "processed-backfill"), True
     raw = read_messages(spark, folder)
-    consume_distinct(raw).write.mode("overwrite").parquet(output)
+    consume_distinct(raw).write.mode(_write_mode(replace)).parquet(output)
     return spark.read.parquet(output)
 
 
@@ -96,13 +105,14 @@ def offset_ranges_predicate(topic: str, ranges: Mapping[int, tuple[int, int]]):
 
 
 def replay_offset_range(raw: DataFrame, topic: str, ranges: Mapping[int, tuple[int, int]],
-                        output: str) -> DataFrame:
+                        output: str, replace: bool = False) -> DataFrame:
     """Reprocess the given offset ranges of one topic into ``output``, without a streaming checkpoint.
 
-    Absent offsets are simply not there; partitions not named are skipped.
+    Absent offsets are simply not there; partitions not named are skipped. An
+    existing ``output`` is replaced only with ``replace=True``.
     """
     chosen = raw.where(offset_ranges_predicate(topic, ranges))
-    consume_distinct(chosen).write.mode("overwrite").parquet(output)
+    consume_distinct(chosen).write.mode(_write_mode(replace)).parquet(output)
     return raw.sparkSession.read.parquet(output)
 
 
@@ -203,26 +213,33 @@ def upsert_whole_topic(spark: SparkSession, folder: str, table: str | None = Non
 DEFAULT_CUTOFF = "2025-06-27T00:00:00Z"
 
 
-def purge_stale_messages(spark: SparkSession, source: str, target: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+def purge_stale_messages(spark: SparkSession, source: str, target: str, cutoff: str = DEFAULT_CUTOFF,
+                         replace: bool = False) -> DataFrame:
     """Rewrite the stored topic at ``source`` into ``target`` without messages older than ``cutoff``.
 
-    Age is judged by broker time only. ``target`` may equal ``source``: the
-    kept rows are checkpointed first, so the overwrite never reads what it
-    deletes. The filter reaches the Parquet scan, which skips row groups that
-    are wholly older than the cutoff.
+    Age is judged by broker time only. ``target`` may equal ``source``, which
+    is the retention clean-up in place: the kept rows are checkpointed to the
+    shared folder first, so the overwrite never reads what it deletes. A
+    different, existing ``target`` is replaced only with ``replace=True``. The
+    filter reaches the Parquet scan, which skips row groups that are wholly
+    older than the cutoff.
     """
     instant = F.to_timestamp(F.lit(cutoff))
     kept = spark.read.parquet(source).where(F.col("timestamp") >= instant)
-    if target == source:
+    in_place = target == source
+    if in_place:
+        work_root(spark)
         kept = kept.checkpoint()
-    kept.write.mode("overwrite").parquet(target)
+    kept.write.mode(_write_mode(in_place or replace)).parquet(target)
     return spark.read.parquet(target)
 
 
 def purge_landed_topic(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Purge the landed raw topic into a new stored copy under the work folder."""
     from postwire.sources.tables import table_path
-    target = target or new_work_dir(spark, "raw-retained")
+    if target is None:
+        return purge_stale_messages(spark, table_path(folder, "raw_topic"), new_work_dir(spark, "raw-retained"),
+                                    replace=True)
     return purge_stale_messages(spark, table_path(folder, "raw_topic"), target)
 
 

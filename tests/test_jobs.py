@@ -5,6 +5,8 @@ from __future__ import annotations
 import collections
 import json
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from postwire.functions import messages as M
@@ -16,7 +18,9 @@ from postwire.sources.topics import DirectoryTopic, KafkaTopic
 def test_backfill_is_idempotent(spark, sf001, tmp_path):
     out = str(tmp_path / "processed")
     first = consumer.process_raw_backfill(spark, sf001, out).count()
-    again = consumer.process_raw_backfill(spark, sf001, out)
+    with pytest.raises(AnalysisException):
+        consumer.process_raw_backfill(spark, sf001, out)
+    again = consumer.process_raw_backfill(spark, sf001, out, replace=True)
     assert again.count() == first
     assert again.select("topic", "partition", "offset").distinct().count() == first
 
