@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwire.functions.filters import above_engagement, on_days, popular
+from postwire.functions.messages import decode_fields
 from postwire.operators.common import broadcast_if_small, decoded_messages
 from postwire.operators.percentiles import nearest_rank
-from postwire.schema import DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER
+from postwire.schema import DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER, POSITION
 
 
 def iso_weekday(ts) -> F.Column:
@@ -173,9 +174,12 @@ def latest_post_per_author(raw: DataFrame) -> DataFrame:
     """Each author's most recently created message; ties go to the smaller partition, then offset.
 
     Uses ``max_by`` in a grouped aggregation rather than a window, so a hot
-    author is reduced map-side instead of sorted in one task.
+    author is reduced map-side instead of sorted in one task. Copies at one
+    position are identical and the order key includes the position, so copies
+    cannot change the pick: the rows are not de-duplicated first, which saves a
+    shuffle of the whole topic.
     """
-    posts = decoded_messages(raw, ("author_id", "created_at", "likes", "retweets", "text")).where(
+    posts = decode_fields(raw, POSITION, ("author_id", "created_at", "likes", "retweets", "text")).where(
         F.col("author_id").isNotNull() & F.col("created_at").isNotNull()
     )
     order_key = F.struct(F.col("created_at"), -F.col("partition"), -F.col("offset"))
