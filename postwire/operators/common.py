@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postwire.functions.messages import decode_fields
 from postwire.schema import POSITION, POST_FIELDS
+from postwire.sources.tables import is_distinct_decoded
 
 # A side is broadcast only when its row count is known to be at most this.
 BROADCAST_MAX_ROWS = 100_000
@@ -23,11 +24,21 @@ def decoded_messages(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS,
 
     The payload is decoded before de-duplication and only the requested fields
     cross the shuffle, so the exchange carries narrow rows instead of payloads.
+    Input marked with :func:`mark_distinct_decoded` is used as it is.
     """
+    if is_distinct_decoded(raw):
+        return raw.select(*POSITION, *extra, *fields)
     narrow = decode_fields(raw, (*POSITION, *extra), fields)
     return narrow.dropDuplicates(list(POSITION))
 
 
+def decoded_rows(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Every message row with the requested decoded fields, copies kept, for results copies cannot change."""
+    if is_distinct_decoded(raw):
+        return raw.select(*POSITION, *extra, *fields)
+    return decode_fields(raw, (*POSITION, *extra), fields)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only after checking that it has at most ``max_rows`` rows.
 

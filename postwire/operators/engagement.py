@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwire.functions.filters import above_engagement, on_days, popular
-from postwire.functions.messages import decode_fields
-from postwire.operators.common import broadcast_if_small, decoded_messages
+from postwire.operators.common import broadcast_if_small, decoded_messages, decoded_rows
 from postwire.operators.percentiles import nearest_rank
-from postwire.schema import DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER, POSITION
+from postwire.schema import DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER
 
 
 def iso_weekday(ts) -> F.Column:
@@ -179,7 +178,7 @@ def latest_post_per_author(raw: DataFrame) -> DataFrame:
     cannot change the pick: the rows are not de-duplicated first, which saves a
     shuffle of the whole topic.
     """
-    posts = decode_fields(raw, POSITION, ("author_id", "created_at", "likes", "retweets", "text")).where(
+    posts = decoded_rows(raw, ("author_id", "created_at", "likes", "retweets", "text")).where(
         F.col("author_id").isNotNull() & F.col("created_at").isNotNull()
     )
     order_key = F.struct(F.col("created_at"), -F.col("partition"), -F.col("offset"))

@@ -13,9 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwire.functions.messages import decode_fields
+from postwire.operators.common import decoded_rows
 from postwire.operators.text import mention_occurrences
-from postwire.schema import POSITION
 from postwire.session import work_root
 
 DAMPING = 0.85
@@ -27,7 +26,7 @@ def mention_edges(raw: DataFrame) -> DataFrame:
     Copies at one position give the same pairs, which the final ``distinct``
     removes anyway, so messages are not de-duplicated first.
     """
-    messages = decode_fields(raw, POSITION, ("text", "author_id")).where(
+    messages = decoded_rows(raw, ("text", "author_id")).where(
         F.col("text").isNotNull() & F.col("author_id").isNotNull()
     )
     mentions = mention_occurrences(messages)

@@ -27,6 +27,36 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+# Column metadata on ``offset`` saying each topic position occurs once and the
+# post fields are already decoded into columns of their own names.
+DISTINCT_DECODED = "postwire.distinct_decoded"
+
+
+def mark_distinct_decoded(messages: DataFrame) -> DataFrame:
+    """Declare that ``messages`` has one row per position and decoded post-field columns.
+
+    The archive written by the archiving stream is such a table. Operators
+    given a marked DataFrame read the stored fields instead of decoding the
+    payload, and skip the de-duplication shuffle. The mark is column metadata,
+    so it survives selections and filters.
+    """
+    return messages.withMetadata("offset", {DISTINCT_DECODED: True})
+
+
+def is_distinct_decoded(messages: DataFrame) -> bool:
+    return "offset" in messages.columns and bool(messages.schema["offset"].metadata.get(DISTINCT_DECODED))
+
+
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archive of distinct, decoded messages written by the archiving stream.
+
+    Partitioned by broker date, so a filter on ``broker_date`` prunes folders.
+    The result is marked as distinct and decoded, so reports over it neither
+    decode payloads again nor shuffle to de-duplicate positions.
+    """
+    return mark_distinct_decoded(spark.read.parquet(path))
+
+
 def read_messages(spark: SparkSession, folder: str, name: str = "raw_topic") -> DataFrame:
     """The landed topic ``name`` (Kafka message columns), spread for decoding."""
     return spread(read_table(spark, folder, name))
