@@ -13,9 +13,17 @@ from postwire.sources.tables import is_distinct_decoded
 BROADCAST_MAX_ROWS = 100_000
 
 
+def once_per_position(rows: DataFrame) -> DataFrame:
+    """``rows`` with one row per topic position; input marked as distinct is returned as it is.
+
+    Copies at one position are identical, so any copy will do.
+    """
+    return rows if is_distinct_decoded(rows) else rows.dropDuplicates(list(POSITION))
+
+
 def distinct_messages(raw: DataFrame) -> DataFrame:
-    """One row per topic position. Copies at one position are identical, so any copy will do."""
-    return raw.dropDuplicates(list(POSITION))
+    """One row per topic position of the raw messages."""
+    return once_per_position(raw)
 
 
 def decoded_messages(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS,
@@ -28,8 +36,7 @@ def decoded_messages(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS,
     """
     if is_distinct_decoded(raw):
         return raw.select(*POSITION, *extra, *fields)
-    narrow = decode_fields(raw, (*POSITION, *extra), fields)
-    return narrow.dropDuplicates(list(POSITION))
+    return once_per_position(decode_fields(raw, (*POSITION, *extra), fields))
 
 
 def decoded_rows(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwire.operators.common import broadcast_if_small
+from postwire.operators.common import broadcast_if_small, once_per_position
 from postwire.schema import POSITION
 
 # Offsets per range for ordered scans; a range is what one task sorts.
@@ -47,7 +47,7 @@ def offset_gap_report(raw: DataFrame, range_width: int = OFFSET_RANGE) -> DataFr
 def out_of_order_arrivals(raw: DataFrame, threshold_seconds: float = 60.0,
                           range_width: int = OFFSET_RANGE) -> DataFrame:
     """Messages whose broker time is more than ``threshold_seconds`` behind any earlier offset."""
-    rows = _with_range(raw.select(*POSITION, "timestamp").dropDuplicates(list(POSITION)), range_width)
+    rows = _with_range(once_per_position(raw.select(*POSITION, "timestamp")), range_width)
     before = Window.partitionBy(*PARTITION_KEY, "_range").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
     local = rows.select("*", F.max("timestamp").over(before).alias("local_prior"))
     range_max = rows.groupBy(*PARTITION_KEY, "_range").agg(F.max("timestamp").alias("range_max"))
@@ -71,7 +71,7 @@ def partition_skew_report(raw: DataFrame) -> DataFrame:
         F.max("timestamp").alias("last_ts"),
     )
     sized = raw.select(*POSITION, F.coalesce(F.octet_length("value"), F.lit(0)).alias("size"))
-    distinct = sized.dropDuplicates(list(POSITION)).groupBy(*PARTITION_KEY).agg(
+    distinct = once_per_position(sized).groupBy(*PARTITION_KEY).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("size").cast("bigint").alias("payload_bytes")
     )
     # One row per topic partition: the share window runs over a handful of rows per topic.
@@ -111,7 +111,7 @@ def consumer_lag(raw: DataFrame, commit_log: DataFrame) -> DataFrame:
     """How far each logged consumer query is behind the raw topic, per partition."""
     names = commit_log.select("query_name").distinct()
     resume = resume_offsets(raw, commit_log, names)
-    offsets = raw.select(*POSITION).dropDuplicates(list(POSITION))
+    offsets = once_per_position(raw.select(*POSITION))
     behind = (
         offsets.join(broadcast_if_small(resume.select("query_name", *PARTITION_KEY, "resume_offset")), list(PARTITION_KEY))
         .where(F.col("offset") >= F.col("resume_offset"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from postwire.functions import filters
 from postwire.functions import messages as M
 from postwire.operators import quality
+from postwire.operators.common import once_per_position
 from postwire.operators.topic_health import resume_offsets
 from postwire.schema import (DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER, FILTER_QUERY,
                              POSITION, PROCESSED_COLUMNS, PROCESSED_SCHEMA)
@@ -73,7 +74,7 @@ def consume_distinct(messages: DataFrame) -> DataFrame:
     filter runs first and only passing rows, already encoded, cross the
     de-duplication shuffle instead of every raw payload.
     """
-    return consume(messages).dropDuplicates(list(POSITION))
+    return once_per_position(consume(messages))
 
 
 def _write_mode(replace: bool) -> str:
@@ -164,7 +165,7 @@ def warehouse_rows(messages: DataFrame) -> DataFrame:
     posts = decoded_fields(messages)
     passing = posts.where(filters.popular(F.col("created_at"), F.col("likes"), F.col("retweets")))
     # Copies at one position pass or fail together, so only passing rows are de-duplicated.
-    distinct = passing.dropDuplicates(list(POSITION))
+    distinct = once_per_position(passing)
     return distinct.withColumn("offset_range", F.floor(F.col("offset") / F.lit(WAREHOUSE_RANGE)))
 
 
@@ -249,7 +250,7 @@ def normalize_raw_messages(raw: DataFrame) -> DataFrame:
         quality.bad_reason(F.col("value"), F.col("_p")).isNull()
     )
     canonical = rows.select(*POSITION, M.canonical_value(M.record_from_parsed(F.col("_p"))).alias("value"))
-    return canonical.dropDuplicates(list(POSITION))
+    return once_per_position(canonical)
 
 
 def decode_processed(values: DataFrame) -> DataFrame:
