@@ -15,14 +15,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
+    """Spread a scan that would leave at least half of the cluster's cores idle.
 
     A file written as one Parquet row group is read by one task; payload
     decoding is CPU-bound, so such a scan is dealt round-robin over the cores.
+    The shuffle only pays when it at least doubles the parallelism, and such a
+    scan holds at most half the cores' worth of splits, so it stays cheap.
     Large inputs already scan as many partitions and are left untouched.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() * 2 <= cores:
         return df.repartition(cores)
     return df
 
