@@ -2,8 +2,10 @@
 
 Extraction uses Java regular expressions inside the JVM (``regexp_extract_all``).
 Case folding and Unicode NFC normalisation of hashtags follow Python's rules and
-run in an Arrow-batched pandas UDF, but only for tags that contain non-ASCII
-characters; ASCII tags are folded by Spark's ``lower``.
+run in an Arrow-batched pandas UDF, but only for messages with a non-ASCII tag;
+messages whose tags are all ASCII are folded by Spark's ``lower``. Tags are
+folded and counted per message as arrays, so each message lands in exactly one
+of the two paths and no shuffle is needed before the per-tag aggregation.
 """
 
 from __future__ import annotations
@@ -30,29 +32,29 @@ MENTION_PATTERN = r"(?<![\p{L}\p{Nd}_])@u([0-9]+)"
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-@F.pandas_udf(T.StringType())
-def fold_tag(tags: pd.Series) -> pd.Series:
-    """Lower-case by Unicode rules, then NFC."""
-    return tags.map(lambda t: None if t is None else unicodedata.normalize("NFC", t.lower()))
+@F.pandas_udf(T.ArrayType(T.StringType()))
+def fold_tags(tags: pd.Series) -> pd.Series:
+    """Each tag of each array lower-cased by Unicode rules, then NFC."""
+    return tags.map(lambda arr: [unicodedata.normalize("NFC", t.lower()) for t in arr])
 
 
-def hashtag_occurrences(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per hashtag occurrence: the message position, ``keep`` columns and its folded tag."""
+def message_hashtags(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per message and distinct folded tag: position, ``keep`` columns, ``tag`` and its count ``n``."""
     carried = (*POSITION, *keep)
-    found = messages.select(
-        *carried, F.explode(F.regexp_extract_all("text", F.lit(HASHTAG_PATTERN), 1)).alias("raw_tag")
-    )
-    is_ascii = F.col("raw_tag").rlike(r"^[\x00-\x7F]*$")
-    ascii_tags = found.where(is_ascii).select(*carried, F.lower("raw_tag").alias("tag"))
-    other_tags = found.where(~is_ascii).select(*carried, fold_tag("raw_tag").alias("tag"))
-    return ascii_tags.unionByName(other_tags)
+    found = messages.select(*carried, F.regexp_extract_all("text", F.lit(HASHTAG_PATTERN), 1).alias("raw"))
+    found = found.where(F.size("raw") > 0)
+    all_ascii = F.forall("raw", lambda t: t.rlike(r"^[\x00-\x7F]*$"))
+    ascii_msgs = found.where(all_ascii).select(*carried, F.transform("raw", lambda t: F.lower(t)).alias("tags"))
+    other_msgs = found.where(~all_ascii).select(*carried, fold_tags("raw").alias("tags"))
+    folded = ascii_msgs.unionByName(other_msgs)
+    per_tag = folded.select(*carried, "tags", F.explode(F.array_distinct("tags")).alias("tag"))
+    return per_tag.select(*carried, "tag", F.size(F.filter("tags", lambda t: t == F.col("tag"))).cast("bigint").alias("n"))
 
 
 def hashtag_counts(raw: DataFrame) -> DataFrame:
     """Per folded hashtag: every occurrence, and the distinct messages containing it."""
     messages = decoded_messages(raw, ("text",)).where(F.col("text").isNotNull())
-    per_message = hashtag_occurrences(messages).groupBy(*POSITION, "tag").agg(F.count(F.lit(1)).alias("n"))
-    return per_message.groupBy("tag").agg(
+    return message_hashtags(messages).groupBy("tag").agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("messages")
     )
 
@@ -68,7 +70,7 @@ def hashtag_trends_by_day(raw: DataFrame) -> DataFrame:
         F.col("text").isNotNull() & F.col("created_at").isNotNull()
     )
     dated = messages.withColumn("created_date", F.to_date("created_at"))
-    tagged = hashtag_occurrences(dated, ("created_date",)).dropDuplicates([*POSITION, "tag"])
+    tagged = message_hashtags(dated, ("created_date",))
     daily = tagged.groupBy("created_date", "tag").agg(F.count(F.lit(1)).alias("messages"))
     before = daily.select(F.date_add("created_date", 1).alias("created_date"), "tag",
                           F.col("messages").alias("previous_day"))

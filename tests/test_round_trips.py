@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from postwire.functions import messages as M
-from postwire.operators import graph
+from postwire.operators import graph, text
 from postwire.plans import consumer, generate, models, reports, streams
+from postwire.schema import MESSAGE_SCHEMA
 from tests import reference as R
 from tests.test_reports import _hashtags
 
@@ -210,3 +211,13 @@ def test_hashtag_trends_by_day(spark, landed):
         before = daily.get((day - datetime.timedelta(days=1), tag), 0)
         want[(day, tag)] = (n, before, n - before)
     assert got == want
+
+
+def test_hashtags_folding_to_one_tag_count_one_message(spark):
+    # Made-up messages: "#K" and "#K" (Kelvin sign) both fold to "k"; "#Äb" has a decomposed form.
+    texts = ["#K and #K", "#Äb #äB", "plain #x"]
+    rows = [(None, json.dumps({"text": t}).encode(), "posts-raw", 0, i, datetime.datetime(2025, 6, 30), 0)
+            for i, t in enumerate(texts)]
+    raw = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    got = {r["tag"]: (r["occurrences"], r["messages"]) for r in text.hashtag_counts(raw).collect()}
+    assert got == {"k": (2, 1), "äb": (2, 1), "x": (1, 1)}
