@@ -214,10 +214,11 @@ def test_hashtag_trends_by_day(spark, landed):
 
 
 def test_hashtags_folding_to_one_tag_count_one_message(spark):
-    # Made-up messages: "#K" and "#K" (Kelvin sign) both fold to "k"; "#Äb" has a decomposed form.
-    texts = ["#K and #K", "#Äb #äB", "plain #x"]
+    # Made-up messages: "#K" and the Kelvin sign both fold to "k"; "A" with a combining diaeresis
+    # folds and normalises to the same tag as the precomposed letter.
+    texts = ["#K and #\u212a", "#A\u0308b #\u00e4B", "plain #x"]
     rows = [(None, json.dumps({"text": t}).encode(), "posts-raw", 0, i, datetime.datetime(2025, 6, 30), 0)
             for i, t in enumerate(texts)]
     raw = spark.createDataFrame(rows, MESSAGE_SCHEMA)
     got = {r["tag"]: (r["occurrences"], r["messages"]) for r in text.hashtag_counts(raw).collect()}
-    assert got == {"k": (2, 1), "äb": (2, 1), "x": (1, 1)}
+    assert got == {"k": (2, 1), "\u00e4b": (2, 1), "x": (1, 1)}
