@@ -28,13 +28,20 @@ from postwire.session import work_root
 
 @dataclass
 class KafkaTopic:
-    """A Kafka topic on ``bootstrap_servers``; extra client settings pass through as ``kafka.*``."""
+    """A Kafka topic on ``bootstrap_servers``; extra client settings pass through as ``kafka.*``.
+
+    Spark reads each Kafka partition in one task. ``min_partitions`` asks the
+    source to split the offset ranges of a trigger into at least that many
+    tasks, so a partition holding a large share of the topic is read in
+    parallel; set it to about the cluster's core count for skewed topics.
+    """
 
     bootstrap_servers: str
     topic: str
     starting_offsets: str = "latest"
     fail_on_data_loss: bool = False
     client_options: dict[str, str] = field(default_factory=dict)
+    min_partitions: int | None = None
 
     def _client(self) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.bootstrap_servers}
@@ -43,12 +50,15 @@ class KafkaTopic:
         return options
 
     def source_options(self, starting: str | None = None) -> dict[str, str]:
-        return {
+        options = {
             **self._client(),
             "subscribe": self.topic,
             "startingOffsets": starting or self.starting_offsets,
             "failOnDataLoss": str(self.fail_on_data_loss).lower(),
         }
+        if self.min_partitions:
+            options["minPartitions"] = str(self.min_partitions)
+        return options
 
     def sink_options(self) -> dict[str, str]:
         return {**self._client(), "topic": self.topic}

@@ -148,6 +148,8 @@ def test_kafka_options_use_one_broker_spelling():
     assert sink == {"kafka.bootstrap.servers": "broker:9092", "kafka.linger.ms": "3", "kafka.acks": "1",
                     "topic": "posts-raw"}
     assert json.dumps(topic.source_options("earliest")).count("earliest") == 1
+    split = KafkaTopic("broker:9092", "posts-raw", min_partitions=64)
+    assert split.source_options()["minPartitions"] == "64" and "minPartitions" not in split.sink_options()
 
 
 def test_audit_processed_reports_each_difference(spark, sf001):
