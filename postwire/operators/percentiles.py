@@ -19,8 +19,10 @@ distributed passes:
 
 If a bracket misses its rank, which the sketch's error bound rules out, the
 group falls back to a full exact pass over its distinct values, so the
-result is always exact. The operator runs its passes when called and returns
-the per-group result read back from a checkpoint.
+result is always exact. The per-group sketch is checkpointed and broadcast
+(its row count checked first), so no join gathers one group's values into one
+task. The operator runs its passes when called and returns the per-group
+result read back from a checkpoint.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postwire.operators.common import broadcast_if_small
 from postwire.session import work_root
 
 # Sketch accuracy for the brackets: rank error about count / ACCURACY.
@@ -77,7 +80,10 @@ def nearest_rank(values: DataFrame, groups: Sequence[str], value: str, percents:
     sketch = present.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("count"), F.percentile_approx("_v", fractions, accuracy).alias("_q")
     )
-    # One row per group, so the brackets travel with each value by a join on the group key.
+    # One row per group: materialised once, then broadcast when its row count allows, so a
+    # group holding much of the data is never gathered into one join task.
+    work_root(values.sparkSession)
+    sketch = broadcast_if_small(sketch.checkpoint())
     tagged = _join_groups(present, sketch, groups).select(
         *groups, "count",
         F.explode(F.array(*[
@@ -111,12 +117,11 @@ def nearest_rank(values: DataFrame, groups: Sequence[str], value: str, percents:
     )
     # One row per group: materialise it once in the shared folder, so the check for
     # missed brackets and the answer do not each recompute both passes.
-    work_root(values.sparkSession)
     per_group = per_group.checkpoint()
     exact = per_group.where(F.col("_all_hit") == 1).select(*groups, "count", *[f"p{p}" for p in percents])
     missed = per_group.where(F.col("_all_hit") != 1).select(*groups, "count")
     if missed.isEmpty():
         return exact
-    rows = _join_groups(present, missed.select(*groups), groups, "left_semi")
+    rows = _join_groups(present, broadcast_if_small(missed.select(*groups)), groups, "left_semi")
     rescued = _join_groups(missed, _full_pass(rows, groups, percents), groups)
     return exact.unionByName(rescued)
