@@ -21,8 +21,19 @@ from postwire.schema import POST_FIELDS, PROCESSED_COLUMNS
 
 CORRUPT = "_corrupt_record"
 
-# Parser schema: every field as VARIANT, plus the corrupt-record column.
-PARSE_SCHEMA = ", ".join(f"{f} VARIANT" for f in POST_FIELDS) + f", {CORRUPT} STRING"
+
+
+def parse_schema(fields: tuple[str, ...] = POST_FIELDS) -> str:
+    """Parser schema: the given fields as VARIANT, plus the corrupt-record column.
+
+    The parser skips keys outside the schema, and a malformed payload still
+    fills the corrupt-record column, so parsing only the fields a job reads
+    decodes them exactly as a full parse would, with less work per message.
+    """
+    return ", ".join(f"{f} VARIANT" for f in fields) + f", {CORRUPT} STRING"
+
+
+PARSE_SCHEMA = parse_schema()
 PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "mode": "PERMISSIVE"}
 
 SCHEMA_KEYS = frozenset(POST_FIELDS)
@@ -37,9 +48,9 @@ def payload_to_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def parse_payload(value: Column) -> Column:
+def parse_payload(value: Column, fields: tuple[str, ...] = POST_FIELDS) -> Column:
     """Parse a payload (binary or string) once; the result feeds every other helper here."""
-    return F.from_json(payload_to_text(value), PARSE_SCHEMA, PARSE_OPTIONS)
+    return F.from_json(payload_to_text(value), parse_schema(fields), PARSE_OPTIONS)
 
 
 def is_object(parsed: Column) -> Column:
@@ -82,21 +93,22 @@ def typed_field(parsed: Column, name: str) -> Column:
     return text_from_variant(parsed[name])
 
 
-def with_parsed(messages: DataFrame, keep: tuple[str, ...], column: str = "_p") -> DataFrame:
-    """``keep`` columns plus the parsed payload in its own column.
+def with_parsed(messages: DataFrame, keep: tuple[str, ...], column: str = "_p",
+                fields: tuple[str, ...] = POST_FIELDS) -> DataFrame:
+    """``keep`` columns plus the payload parsed for ``fields`` in its own column.
 
     The parse is produced by a one-element ``inline`` generator. A filter on
     decoded fields cannot be pushed below a generator's output, so Catalyst
     cannot copy ``from_json`` into each predicate: every payload is parsed
     exactly once however many fields and predicates use it.
     """
-    wrapped = F.array(F.struct(parse_payload(F.col("value")).alias(column)))
+    wrapped = F.array(F.struct(parse_payload(F.col("value"), fields).alias(column)))
     return messages.select(*keep, F.inline(wrapped))
 
 
 def decode_fields(messages: DataFrame, keep: tuple[str, ...], fields: tuple[str, ...] = POST_FIELDS) -> DataFrame:
-    """``keep`` columns plus the requested typed post fields as columns."""
-    parsed = with_parsed(messages, keep)
+    """``keep`` columns plus the requested typed post fields as columns, parsing only those fields."""
+    parsed = with_parsed(messages, keep, fields=tuple(fields))
     return parsed.select(*keep, *[typed_field(F.col("_p"), f).alias(f) for f in fields])
 
 
