@@ -199,7 +199,7 @@ def filter_selectivity_report(raw: DataFrame) -> DataFrame:
         _count_if(weekday).alias("weekday_pass"),
         _count_if(engagement).alias("engagement_pass"),
         _count_if(weekday & engagement).alias("both_pass"),
-    ).select("*", (F.col("both_pass") / F.col("messages")).alias("selectivity"))
+    ).select("*", F.try_divide(F.col("both_pass"), F.col("messages")).alias("selectivity"))
 
 
 def repeated_post_ids(raw: DataFrame) -> DataFrame:

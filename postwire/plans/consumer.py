@@ -21,10 +21,13 @@ from postwire.operators.topic_health import resume_offsets
 from postwire.schema import (DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER, FILTER_QUERY,
                              POSITION, PROCESSED_COLUMNS, PROCESSED_SCHEMA)
 from postwire.session import new_work_dir, work_root
-from postwire.sources.tables import read_messages, read_table
+from postwire.sources.tables import read_messages, read_output, read_table
 
 # Offsets per folder of the merged warehouse table; a merge rewrites only the folders it touches.
 WAREHOUSE_RANGE = 1 << 20
+# The warehouse table as written: data columns, then the topic, partition and offset_range folders.
+WAREHOUSE_SCHEMA_DDL = ("offset bigint, author_id int, created_at timestamp_ntz, likes int, retweets int, "
+                        "text string, topic string, partition int, offset_range bigint")
 
 
 def decoded_fields(messages: DataFrame, keep: tuple[str, ...] = POSITION) -> DataFrame:
@@ -94,7 +97,7 @@ def process_raw_backfill(spark: SparkSession, folder: str, output: str | None =
         output, replace = new_work_dir(spark, "processed-backfill"), True
     raw = read_messages(spark, folder)
     consume_distinct(raw).write.mode(_write_mode(replace)).parquet(output)
-    return spark.read.parquet(output)
+    return read_output(spark, output, "topic string, partition int, offset bigint, value string")
 
 
 def offset_ranges_predicate(topic: str, ranges: Mapping[int, tuple[int, int]]):
@@ -182,16 +185,10 @@ def upsert_processed_posts(messages: DataFrame, table: str) -> DataFrame:
     incoming = warehouse_rows(messages)
     layout = ["topic", "partition", "offset_range"]
     columns = [*POSITION, *PROCESSED_COLUMNS, "offset_range"]
-    try:
-        current = spark.read.parquet(table)
-    except Exception:
-        current = None
-    if current is not None:
-        touched = incoming.select(*layout).distinct()
-        kept = current.join(touched, layout, "left_semi").join(incoming.select(*POSITION), list(POSITION), "left_anti")
-        merged = kept.select(*columns).unionByName(incoming.select(*columns))
-    else:
-        merged = incoming.select(*columns)
+    current = read_output(spark, table, WAREHOUSE_SCHEMA_DDL)
+    touched = incoming.select(*layout).distinct()
+    kept = current.join(touched, layout, "left_semi").join(incoming.select(*POSITION), list(POSITION), "left_anti")
+    merged = kept.select(*columns).unionByName(incoming.select(*columns))
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*layout).parquet(table))
@@ -199,7 +196,7 @@ def upsert_processed_posts(messages: DataFrame, table: str) -> DataFrame:
 
 
 def read_warehouse(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*POSITION, *PROCESSED_COLUMNS)
+    return read_output(spark, table, WAREHOUSE_SCHEMA_DDL).select(*POSITION, *PROCESSED_COLUMNS)
 
 
 def upsert_whole_topic(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:

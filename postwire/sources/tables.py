@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,6 +16,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def read_output(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A job's output folder, read with the schema the job writes.
+
+    A stream that found no input runs no batch and leaves no folder; that
+    reads as no rows rather than as an error. Partition columns are part of
+    ``schema``.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that would leave at least half of the cluster's cores idle.
 

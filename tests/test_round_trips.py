@@ -10,9 +10,11 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from postwire.functions import messages as M
-from postwire.operators import graph, text
+from postwire.operators import clusters, engagement, graph, text
 from postwire.plans import consumer, generate, models, reports, streams
 from postwire.schema import MESSAGE_SCHEMA
+from postwire.sources.topics import DirectoryTopic
+from postwire.streaming import monitors
 from tests import reference as R
 from tests.test_reports import _hashtags
 
@@ -222,3 +224,16 @@ def test_hashtags_folding_to_one_tag_count_one_message(spark):
     raw = spark.createDataFrame(rows, MESSAGE_SCHEMA)
     got = {r["tag"]: (r["occurrences"], r["messages"]) for r in text.hashtag_counts(raw).collect()}
     assert got == {"k": (2, 1), "\u00e4b": (2, 1), "x": (1, 1)}
+
+
+def test_jobs_on_an_empty_topic(spark, tmp_path):
+    empty = spark.createDataFrame([], MESSAGE_SCHEMA)
+    report = engagement.filter_selectivity_report(empty).collect()
+    assert [tuple(r) for r in report] == [(0, 0, 0, 0, None)]
+    assert clusters.author_behavior_clusters(empty).count() == 0
+    assert consumer.upsert_processed_posts(empty, str(tmp_path / "warehouse")).count() == 0
+    path = str(tmp_path / "topic")
+    empty.write.parquet(path)
+    changelog = str(tmp_path / "totals")
+    monitors.stream_author_running_totals(spark, DirectoryTopic(path), changelog, str(tmp_path / "cp"))
+    assert monitors.read_author_running_totals(spark, changelog).count() == 0
