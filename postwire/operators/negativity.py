@@ -47,14 +47,21 @@ def negative_probability(scored: DataFrame) -> F.Column:
     return vector_to_array(F.col("_prob"))[1]
 
 
+def _require_labels(rows: DataFrame) -> DataFrame:
+    if rows.isEmpty():
+        raise ValueError("no labelled texts to train the negativity classifier on")
+    return rows
+
+
 def train(text_labels: DataFrame) -> PipelineModel:
     """Fit the classifier on every labelled row."""
-    return negativity_pipeline().fit(labelled(text_labels))
+    return negativity_pipeline().fit(_require_labels(labelled(text_labels)))
 
 
 def cross_validated_scores(text_labels: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Per labelled row: ``fold = label_id mod folds`` and the score of a model trained on the other folds."""
-    rows = labelled(text_labels).withColumn("fold", F.pmod(F.col("label_id"), F.lit(folds)).cast("int")).cache()
+    rows = _require_labels(labelled(text_labels)).withColumn(
+        "fold", F.pmod(F.col("label_id"), F.lit(folds)).cast("int")).cache()
     parts = []
     for fold in range(folds):
         model = negativity_pipeline().fit(rows.where(F.col("fold") != fold))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from postwire.operators import graph, negativity
@@ -73,3 +74,9 @@ def test_author_clusters(spark, sf001):
     rows = clusters.select("author_id", "cluster").collect()
     assert len(rows) == len({r["author_id"] for r in rows})
     assert {r["cluster"] for r in rows} <= set(range(4))
+
+
+def test_training_without_labels_says_so(spark, sf001):
+    labels = spark.read.parquet(f"{sf001}/text_labels.parquet").limit(0)
+    with pytest.raises(ValueError, match="no labelled texts"):
+        negativity.train(labels)
