@@ -91,12 +91,25 @@ def mention_occurrences(messages: DataFrame) -> DataFrame:
     ).where(F.col("mentioned_id").isNotNull())
 
 
+def message_mentions(messages: DataFrame) -> DataFrame:
+    """One row per message and distinct mentioned id: position, author, ``mentioned_id`` and its count ``n``.
+
+    Mentions are counted within each message with array functions, so no
+    shuffle is needed before the per-id aggregation.
+    """
+    digits = F.regexp_extract_all("text", F.lit(MENTION_PATTERN), 1)
+    ids = F.filter(F.transform(digits, lambda d: d.try_cast("decimal(38,0)").try_cast("bigint")),
+                   lambda i: i.isNotNull())
+    found = messages.select(*POSITION, "author_id", ids.alias("ids")).where(F.size("ids") > 0)
+    per_id = found.select(*POSITION, "author_id", "ids", F.explode(F.array_distinct("ids")).alias("mentioned_id"))
+    return per_id.select(*POSITION, "author_id", "mentioned_id",
+                         F.size(F.filter("ids", lambda i: i == F.col("mentioned_id"))).cast("bigint").alias("n"))
+
+
 def mention_counts(raw: DataFrame) -> DataFrame:
     """Per mentioned author id: mentions, messages containing it, distinct mentioning authors."""
     messages = decoded_messages(raw, ("text", "author_id")).where(F.col("text").isNotNull())
-    per_message = mention_occurrences(messages).groupBy(*POSITION, "author_id", "mentioned_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    per_message = message_mentions(messages)
     return per_message.groupBy("mentioned_id").agg(
         F.sum("n").cast("bigint").alias("mentions"),
         F.count(F.lit(1)).alias("messages"),
