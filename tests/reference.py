@@ -57,6 +57,9 @@ def created_at(v):
     if isinstance(v, (int, float)):
         if isinstance(v, float) and not math.isfinite(v):
             return None
+        # Epoch seconds a timestamp can hold: 0001-01-01 to 9999-12-31 23:59:59.
+        if not -62135596800 <= v <= 253402300799:
+            return None
         return EPOCH + timedelta(microseconds=math.floor(v * 1_000_000))
     if not isinstance(v, str):
         return None
