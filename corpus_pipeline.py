@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postwire.llm import quality_rules
+from postwire.llm import decontamination, near_duplicates, packing, quality_rules, sanitise
+from postwire.llm.queries import tokenizer_file
 from postwire.llm.tables import staged
 from postwire.sources.tables import read_table
 
@@ -19,8 +20,32 @@ def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return quality_rules.kept_documents(docs)
 
 
+def duplicate_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep one document of each group of near duplicates."""
+    return near_duplicates.one_of_each(docs)
+
+
+def benchmark_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that hold a question of the ``benchmark`` table."""
+    return decontamination.without_leaks(docs, read_table(spark, sf_dir, "benchmark"))
+
+
+def privacy_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Mask personal data in the texts."""
+    return sanitise.sanitised(docs)
+
+
+def packing_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Tokenise the texts and cut them into fixed windows: one row per piece, with its token ids."""
+    return packing.packed(docs, tokenizer_file())
+
+
 STAGES = [
     ("quality rules", quality_stage),
+    ("near duplicates", duplicate_stage),
+    ("benchmark decontamination", benchmark_stage),
+    ("personal data", privacy_stage),
+    ("packing", packing_stage),
 ]
 
 

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwire.llm import licenses, packing, quality_rules, sanitise, secrets, sharding
+from postwire.llm import decontamination, licenses, packing, passages, quality_model, quality_rules, sanitise, secrets, sharding
+from postwire.llm import near_duplicates as near
 from postwire.llm.tables import staged
 from postwire.sources.tables import read_table
 
@@ -82,3 +83,31 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.packed(read_table(spark, sf_dir, "documents"), tokenizer_file())
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
                          F.col("n_tokens").alias("doc_tokens"), "sequence_id", "offset")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates over 4-word shingles, and whether it is the one to keep."""
+    found = near.linked(read_table(spark, sf_dir, "documents"), size=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def held_out() -> Column:
+    """One fifth of the documents, by a checksum of their id: never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's probability of being labelled as good, learned without the held-out fifth."""
+    labels = read_table(spark, sf_dir, "labels").where(~held_out()).select("doc_id", F.col("quality").alias("label"))
+    found = quality_model.scored(read_table(spark, sf_dir, "documents"), labels)
+    return found.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The documents that hold a question of the ``benchmark`` table, and which."""
+    return decontamination.leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The passages that several documents hold, and which copy of each is the one to keep."""
+    return passages.repeated_passages(read_table(spark, sf_dir, "documents"))
