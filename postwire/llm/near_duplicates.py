@@ -126,12 +126,18 @@ def linked(docs: DataFrame, size: int = 5, percent: int = 80, bands: int = BANDS
     common = grams.groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
     cores = grams.join(common, "gram", "left_semi").groupBy("node").agg(F.count("*").alias("core"))
     # An intersection is at most the smaller core, so similarity p needs (100 + p) * core >= p * (n + m).
-    able = unsettled.join(cores, "node").where(100 * F.col("core") >= percent * F.col("n"))
-    left, right = able.alias("l"), able.alias("r")
-    rest = left.join(right, (F.col("l.key") == F.col("r.key")) & (F.col("l.root") < F.col("r.root"))
-                     & ((100 + percent) * F.least("l.core", "r.core") >= percent * (F.col("l.n") + F.col("r.n")))
-                     ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")).distinct()
-    more = staged(confirmed(rest, sets, percent), "other-links")
+    able = staged(unsettled.join(cores, "node").where(100 * F.col("core") >= percent * F.col("n")), "able")
+    split = able.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
+    full = able.join(split, "key", "left_semi").join(classes.select("node", "keys"), "node").join(sets, "node")
+    left, right = full.alias("l"), full.alias("r")
+    inside = F.size(F.array_intersect("l.set", "r.set"))
+    # Pairs are confirmed inside the join, each in the first band that both share, and only links leave it.
+    more = staged(left.join(right, (
+        (F.col("l.key") == F.col("r.key")) & (F.col("l.root") < F.col("r.root"))
+        & ((100 + percent) * F.least("l.core", "r.core") >= percent * (F.col("l.n") + F.col("r.n")))
+        & (F.col("l.key") == F.array_min(F.array_intersect("l.keys", "r.keys")))
+        & ((100 + percent) * inside >= percent * (F.col("l.n") + F.col("r.n"))))
+    ).select(F.col("l.node").alias("a"), F.col("r.node").alias("b")), "other-links")
     roots = connected_components(links.union(more)) if more.take(1) else roots
 
     component = classes.select("digest", "node").join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("component_id"))
