@@ -33,8 +33,8 @@ from postwire.operators.common import broadcast_if_small
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZE, SHINGLE = 25, 5
-# Equal paragraphs always meet; those of similarity 0.8 do in 95 of 100 cases.
-BANDS, ROWS = 3, 2
+# Equal paragraphs always meet; those of similarity 0.9 do in 93 of 100 cases.
+BANDS, ROWS = 2, 3
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -58,14 +58,14 @@ def anchors(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def paragraph_keys(grams: np.ndarray) -> np.ndarray:
-    """Band keys of paragraphs given as rows of shingles."""
-    keys = []
+    """Band keys, one row per band, of paragraphs given as columns of shingles."""
+    factors = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+    lowest = [(grams * factor).min(axis=0) for factor in factors]
+    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], grams.shape[1], axis=1)
     for band in range(BANDS):
-        key = np.full(len(grams), band, np.uint64)
-        for row in range(ROWS):
-            key = mixed(key * np.uint64(3) + mixed(grams ^ mixed(np.array([band * ROWS + row + 1], np.uint64))).min(axis=1))
-        keys.append(key)
-    return np.stack(keys, axis=1).view(np.int64)
+        for value in lowest[band * ROWS:(band + 1) * ROWS]:
+            keys[band] = mixed(keys[band] * np.uint64(3) + value)
+    return keys.view(np.int64)
 
 
 def paragraphs(docs: DataFrame, size: int = SIZE) -> DataFrame:
@@ -78,10 +78,10 @@ def paragraphs(docs: DataFrame, size: int = SIZE) -> DataFrame:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = hashed(text)
                 if len(words) >= size:
-                    digests = shingles(words, size)
-                    at = anchors(digests, size + 1)
-                    keys = paragraph_keys(shingles(words, SHINGLE)[at[:, None] + offsets])
-                    rows.append((doc_id, at, digests[at].view(np.int64), *keys.T))
+                    grams = shingles(words, SHINGLE)
+                    at = anchors(grams[:len(words) - size + 1], size + 1)
+                    keys = paragraph_keys(grams[offsets[:, None] + at])
+                    rows.append((doc_id, at, shingles(words, size)[at].view(np.int64), *keys))
             yield pd.DataFrame(rows, columns=["doc_id", "place", "digest", *(f"key{i}" for i in range(BANDS))])
 
     keys = ", ".join(f"key{i} array<long>" for i in range(BANDS))
