@@ -12,9 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # RFC 3339 date-time: date, 'T', time, optional fraction, optional zone.
-RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})?$"
-ZONE_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-OFFSET_PATTERN = r"[+-][0-9]{2}:[0-9]{2}$"
+RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?\z"
+ZONE_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+OFFSET_PATTERN = r"([+-])([0-9]{2}):([0-9]{2})\z"
 FRACTION_PATTERN = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\."
 
 NUMERIC_KINDS = ("BIGINT", "DOUBLE", "FLOAT", "INT", "SMALLINT", "TINYINT")
@@ -43,9 +43,12 @@ def micros_to_ntz(micros: Column) -> Column:
 def text_to_utc_ntz(text: Column) -> Column:
     """Parse RFC 3339 text to UTC wall-clock NTZ; zoneless text is UTC; invalid dates give null."""
     shaped = text.rlike(RFC3339_PATTERN)
-    zoned = F.when(text.rlike(ZONE_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
-    instant = zoned.try_cast("timestamp")
-    return F.when(shaped, micros_to_ntz(F.unix_micros(instant)))
+    wall = F.concat(F.regexp_replace(text, ZONE_PATTERN, ""), F.lit("Z")).try_cast("timestamp")
+    # The offset is subtracted here: Spark's own time zones stop at 18 hours.
+    part = [F.regexp_extract(text, OFFSET_PATTERN, i) for i in (1, 2, 3)]
+    minutes = F.coalesce(part[1].try_cast("int") * 60 + part[2].try_cast("int"), F.lit(0))
+    ahead = F.when(part[0] == "-", -minutes).otherwise(minutes)
+    return F.when(shaped, micros_to_ntz(F.unix_micros(wall) - ahead.cast("bigint") * 60_000_000))
 
 
 def created_at_from_variant(value: Column) -> Column:

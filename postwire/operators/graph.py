@@ -74,6 +74,8 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, max_iter: int = 300, to
             ).first()[0]
             if change is not None and change < tol:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by more than {tol} after {max_iter} steps; allow more")
     nodes = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     full = nodes.join(ranks, "id", "left").select("id", F.coalesce("rank", F.lit(base)).alias("rank"))
     # The total, a scalar subquery, scales the ranks to sum 1.

@@ -17,8 +17,8 @@ from postwire.operators.common import decoded_messages
 from postwire.operators.engagement import iso_weekday
 from postwire.operators.text import hashtag_counts
 
-# Relative standard deviation of the per-day HLL++ estimates (the stated error is 5%).
-AUTHORS_RSD = 0.02
+# Relative standard deviation of the per-day HLL++ estimates: the stated error of 5% is five times that.
+AUTHORS_RSD = 0.01
 # GK accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 

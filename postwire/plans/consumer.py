@@ -137,30 +137,32 @@ def replay_whole_topic(spark: SparkSession, folder: str, output: str | None = No
 
 def resume_from_commit_log(raw: DataFrame, commit_log: DataFrame, query_name: str,
                            output: str, commits_out: str) -> DataFrame:
-    """Process only messages at or after the named query's last committed offsets.
+    """Process only messages after the named query's last committed offsets, as one new batch.
 
-    Uncommitted batches are processed again; repeated log rows change nothing.
-    The run's own progress is appended to ``commits_out`` as one new committed
-    batch per partition, in the offset log's layout.
+    Progress is read from ``commit_log`` and from ``commits_out``, where each
+    run appends its own batch. The batch's end offsets are fixed before any
+    message is read, and its rows go to a folder named after the batch, so a
+    run that stopped before its commit is replaced, not repeated. Uncommitted
+    batches are processed again; repeated log rows change nothing.
     """
-    names = raw.sparkSession.createDataFrame([(query_name,)], "query_name string")
-    resume = resume_offsets(raw, commit_log, names)
+    spark = raw.sparkSession
+    own = read_output(spark, commits_out, commit_log.schema)
+    log = commit_log.unionByName(own).where(F.col("query_name") == query_name)
+    names = spark.createDataFrame([(query_name,)], "query_name string")
+    work_root(spark)  # checkpoint() needs the shared checkpoint folder
+    resume = resume_offsets(raw, log, names).checkpoint()
+    last = log.where(F.col("committed_at").isNotNull()).agg(F.max("batch_id")).first()[0]
+    batch = 0 if last is None else last + 1
     # One row per topic partition (a topic has at most a few thousand), so the offsets are broadcast.
-    pending = raw.join(F.broadcast(resume.select("topic", "partition", "resume_offset")), ["topic", "partition"]).where(
-        F.col("offset") >= F.col("resume_offset")
-    )
-    consume(pending).write.mode("append").parquet(output)
-    last_batch = commit_log.where(F.col("query_name") == query_name).agg(F.max("batch_id")).scalar()
-    commits = resume.select(
-        "query_name",
-        (F.coalesce(last_batch, F.lit(-1)) + 1).alias("batch_id"),
-        "topic", "partition",
-        F.col("resume_offset").alias("start_offset"),
-        F.col("log_end").alias("end_offset"),
-        F.current_timestamp().alias("committed_at"),
-    )
+    pending = raw.join(F.broadcast(resume.drop("query_name")), ["topic", "partition"]).where(
+        (F.col("offset") >= F.col("resume_offset")) & (F.col("offset") < F.col("log_end")))
+    consume(pending).write.mode("overwrite").parquet(f"{output}/batch={batch}")
+    commits = resume.where(F.col("resume_offset") < F.col("log_end")).select(
+        "query_name", F.lit(batch).cast("bigint").alias("batch_id"), "topic", "partition",
+        F.col("resume_offset").alias("start_offset"), F.col("log_end").alias("end_offset"),
+        F.current_timestamp().alias("committed_at"))
     commits.write.mode("append").parquet(commits_out)
-    return raw.sparkSession.read.parquet(output)
+    return read_output(spark, output, "topic string, partition int, offset bigint, value string").drop("batch")
 
 
 def warehouse_rows(messages: DataFrame) -> DataFrame:

@@ -105,24 +105,21 @@ def generate_and_publish(spark: SparkSession, phrases: DataFrame, topic: Directo
     return messages.select("value"), report
 
 
-def generate_posts_like_landed(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """Generate as many posts as the landed raw topic holds, from the producer's phrase list."""
-    n = read_table(spark, folder, "raw_topic").count()
+def generated_posts(spark: SparkSession, folder: str, n: int = 1_000_000, seed: int = 42) -> DataFrame:
+    """Generate ``n`` posts from the folder's phrase list."""
     return generate_posts(spark, read_table(spark, folder, "phrases"), n=n, seed=seed)
 
 
-def generate_and_publish_like_landed(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
-    """Load test sized like the landed raw topic, publishing to a new directory topic."""
-    n = read_table(spark, folder, "raw_topic").count()
+def generated_and_published(spark: SparkSession, folder: str, n: int = 1_000_000, seed: int = 42) -> DataFrame:
+    """Load test: generate ``n`` posts and publish them to a new directory topic."""
     topic = DirectoryTopic(new_work_dir(spark, "load-test-topic"))
-    values, _ = generate_and_publish(spark, read_table(spark, folder, "phrases"), topic, n=n, seed=seed)
+    generate_and_publish(spark, read_table(spark, folder, "phrases"), topic, n=n, seed=seed)
     return topic.read(spark).select("value")
 
 
 def publish_posts(spark: SparkSession, folder: str, topic: DirectoryTopic | None = None) -> DataFrame:
-    """Encode every posts row as a raw message and append it, unkeyed, to ``topic``."""
+    """Encode every posts row as a raw message and append it, unkeyed, to ``topic``; returns what it appended."""
     topic = topic or DirectoryTopic(new_work_dir(spark, "published-topic"))
     posts = read_table(spark, folder, "posts")
     encoded = M.encode_raw(posts).select(F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary"))
-    topic.publish(encoded)
-    return topic.read(spark).select("key", "value")
+    return topic.publish(encoded)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from postwire.functions import filters, messages
 from postwire.operators import delivery, engagement, quality, sketches, text, topic_health
 from postwire.operators.common import distinct_messages
-from postwire.sources.tables import read_messages, read_table
+from postwire.session import new_work_dir
+from postwire.sources.tables import read_messages, read_output, read_table
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,8 +170,12 @@ def approx_top_hashtags(spark: SparkSession, folder: str, k: int = 20) -> DataFr
 
 # Feed quality.
 
-def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_bad_messages(_raw(spark, folder))
+def quarantine_bad_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Append the bad messages to the quarantine table at ``output`` (by default a new one); returns that table."""
+    output = output or new_work_dir(spark, "quarantine")
+    bad = quality.quarantine_bad_messages(_raw(spark, folder))
+    bad.write.mode("append").parquet(output)
+    return read_output(spark, output, bad.schema)
 
 
 def validate_raw_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,15 +47,17 @@ def build_session(app: str = "postwire", master: str | None = None, **conf: str)
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder); if
-    neither is set, a fresh local folder is created and registered, which is
-    only suitable for single-machine runs.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder). If
+    neither is set, a local session gets a fresh local folder; a cluster, whose
+    machines could not share one, gets an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         sc = spark.sparkContext
         root = sc.getCheckpointDir()
         if not root:
+            if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
             root = tempfile.mkdtemp(prefix="postwire-")
             sc.setCheckpointDir(root)
             root = sc.getCheckpointDir() or root

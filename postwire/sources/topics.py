@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from postwire.schema import MESSAGE_SCHEMA, RAW_TOPIC
 from postwire.session import work_root
+from postwire.sources.tables import if_present
 
 
 @dataclass
@@ -42,6 +43,7 @@ class KafkaTopic:
     fail_on_data_loss: bool = False
     client_options: dict[str, str] = field(default_factory=dict)
     min_partitions: int | None = None
+    max_per_trigger: int | None = None  # offsets per micro-batch, for every stream that doesn't set its own
 
     def _client(self) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.bootstrap_servers}
@@ -70,8 +72,8 @@ class KafkaTopic:
     def read_stream(self, spark: SparkSession, starting: str | None = None, checkpoint: str | None = None,
                     max_per_trigger: int | None = None) -> DataFrame:
         reader = spark.readStream.format("kafka").options(**self.source_options(starting))
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        if limit := max_per_trigger or self.max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(limit))
         return reader.load()
 
     def publish(self, messages: DataFrame) -> None:
@@ -92,6 +94,8 @@ class DirectoryTopic:
     topic: str = RAW_TOPIC
     partitions: int = 5
     files: str | None = None  # glob on file names, to use one file of a shared folder
+    starting_offsets: str = "earliest"
+    max_per_trigger: int | None = None  # files per micro-batch, for every stream that doesn't set its own
 
     @classmethod
     def for_table(cls, folder: str, name: str, **kwargs) -> "DirectoryTopic":
@@ -109,11 +113,13 @@ class DirectoryTopic:
         """Per topic partition, the next offset to assign (largest offset + 1)."""
         return self.read(spark).groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
 
-    def read_stream(self, spark: SparkSession, starting: str = "earliest", checkpoint: str | None = None,
+    def read_stream(self, spark: SparkSession, starting: str | None = None, checkpoint: str | None = None,
                     max_per_trigger: int | None = None) -> DataFrame:
+        """The topic as a stream; once the checkpoint holds progress, ``starting`` no longer matters."""
+        starting = starting or self.starting_offsets
         reader = self._reader(spark.readStream)
-        if max_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+        if limit := max_per_trigger or self.max_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(limit))
         stream = reader.parquet(self.path)
         if starting == "earliest":
             return stream
@@ -122,9 +128,11 @@ class DirectoryTopic:
         if checkpoint is None:
             raise ValueError("starting='latest' needs the query's checkpoint folder to keep its start")
         starts_path = f"{checkpoint.rstrip('/')}/starting-offsets"
-        try:
-            starts = spark.read.parquet(starts_path)
-        except Exception:
+        starts = if_present(lambda: spark.read.parquet(starts_path))
+        if starts is None:
+            progress = if_present(lambda: spark.read.text(f"{checkpoint.rstrip('/')}/offsets"))
+            if progress is not None and progress.take(1):
+                return stream  # begun from the earliest offsets: the checkpoint knows where to go on
             self.end_offsets(spark).write.mode("errorifexists").parquet(starts_path)
             starts = spark.read.parquet(starts_path)
         # One row per topic partition, so the stream-static join broadcasts a short table.
@@ -148,12 +156,11 @@ class DirectoryTopic:
             indexed = _dense_index(messages.select("key", "value"))
         else:
             indexed = messages.select("key", "value", F.col(index).alias("_index"))
-        try:
-            ends = self.read(spark).where(F.col("topic") == self.topic).groupBy("partition").agg(
-                (F.max("offset") + 1).alias("_end")
-            )
-        except Exception:
+        earlier = if_present(lambda: self.read(spark))
+        if earlier is None:
             ends = spark.createDataFrame([], "partition int, _end long")
+        else:
+            ends = earlier.where(F.col("topic") == self.topic).groupBy("partition").agg((F.max("offset") + 1).alias("_end"))
         placed = indexed.withColumn("partition", (F.col("_index") % self.partitions).cast("int"))
         # ``ends`` has one row per topic partition.
         placed = placed.join(F.broadcast(ends), "partition", "left").select(

@@ -12,7 +12,7 @@ from datetime import datetime, timedelta
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 FIELDS = ("id", "text", "author_id", "retweets", "likes", "created_at", "edited")
-RFC3339 = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$")
+RFC3339 = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?\Z")
 NOT_OBJECT = object()
 EPOCH = datetime(1970, 1, 1)
 
