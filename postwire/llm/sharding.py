@@ -47,7 +47,7 @@ def rebalanced(slot_map: DataFrame, loads: DataFrame, shards: int, spare: float
     loaded = slot_map.join(F.broadcast(loads), "virtual_slot", "left").withColumn("bytes", F.coalesce("bytes", F.lit(0)))
     total = loaded.agg(F.sum("bytes")).scalar()
     largest = Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot")
-    stays = (F.sum("bytes").over(largest) <= total * (1 - spare) / shards) & (F.col("shard") < shards)
+    stays = ((F.sum("bytes").over(largest) <= total * (1 - spare) / shards) | (F.col("bytes") == 0)) & (F.col("shard") < shards)
     judged = loaded.withColumn("stays", stays)
     even = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda i: F.struct(i.alias("shard"), F.lit(0).cast("long").alias("bytes")))
     entry = F.struct((-F.col("bytes")).alias("order"), "virtual_slot", "shard", "stays", "bytes")
