@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW = 4096
 END_ID = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 
 class WordIds(dict):
@@ -40,6 +40,16 @@ class WordIds(dict):
     ids are those of its words in turn, and repeated words are looked up.
     """
 
+    @classmethod
+    def shared(cls, path: str) -> WordIds:
+        """The words this Python process has met: it serves many tasks, and the library's module outlives them."""
+        import tokenizers
+
+        known = vars(tokenizers).setdefault("_words_met", {})
+        if path not in known:
+            known[path] = cls(path)
+        return known[path]
+
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
@@ -50,7 +60,12 @@ class WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]  # letters and a mark after them are never one token
+        elif word.isascii() and word.isalpha() and not word.islower():
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
         return ids
 
@@ -61,7 +76,7 @@ def tokenised(docs: DataFrame, tokenizer: str, end_id: int = END_ID) -> DataFram
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Tokenise a partition, keeping a running total."""
-        words, part, total = WordIds(tokenizer), TaskContext.get().partitionId(), 0
+        words, part, total = WordIds.shared(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             ids = [b"".join(map(words.__getitem__, (t or "").replace("\n", " ").split(" "))) + end for t in batch["text"]]
             sizes = np.array([len(x) // 4 for x in ids], np.int64)
