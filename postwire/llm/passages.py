@@ -33,8 +33,8 @@ from postwire.operators.common import broadcast_if_small
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZE, SHINGLE = 25, 5
-# Equal paragraphs always meet; those of similarity 0.9 do in 93 of 100 cases.
-BANDS, ROWS = 2, 3
+# Equal paragraphs always meet; those of similarity 0.8 do in 95 of 100 cases.
+BANDS, ROWS = 3, 2
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
