@@ -68,6 +68,15 @@ def paragraph_keys(grams: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def wording_digests(grams: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A digest per paragraph: the upper half marks its shingles in 32 bits, the lower half is a hash of its words.
+
+    One shingle changes one mark at most, so two digests tell how much their paragraphs differ at least.
+    """
+    marks = np.bitwise_or.reduce(np.uint64(1) << (np.uint64(32) + grams % np.uint64(32)), axis=0)
+    return (marks | (hashes >> np.uint64(32))).view(np.int64)
+
+
 def paragraphs(docs: DataFrame, size: int = SIZE) -> DataFrame:
     """Per document: where its paragraphs start, in words, a digest of each, and its band keys."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,8 +89,8 @@ def paragraphs(docs: DataFrame, size: int = SIZE) -> DataFrame:
                 if len(words) >= size:
                     grams = shingles(words, SHINGLE)
                     at = anchors(grams[:len(words) - size + 1], size + 1)
-                    keys = paragraph_keys(grams[offsets[:, None] + at])
-                    rows.append((doc_id, at, shingles(words, size)[at].view(np.int64), *keys))
+                    cut = grams[offsets[:, None] + at]
+                    rows.append((doc_id, at, wording_digests(cut, shingles(words, size)[at]), *paragraph_keys(cut)))
             yield pd.DataFrame(rows, columns=["doc_id", "place", "digest", *(f"key{i}" for i in range(BANDS))])
 
     keys = ", ".join(f"key{i} array<long>" for i in range(BANDS))
@@ -98,8 +107,9 @@ def paragraph_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
                 words, at = hashed(text), np.asarray(places, np.int64)
                 at = at[at + size <= len(words)]
                 if len(at):
-                    grams = shingles(words, SHINGLE)[at[:, None] + offsets].view(np.int64)
-                    yield pd.DataFrame({"digest": shingles(words, size)[at].view(np.int64), "set": list(grams)})
+                    grams = shingles(words, SHINGLE)[offsets[:, None] + at]
+                    yield pd.DataFrame({"digest": wording_digests(grams, shingles(words, size)[at]),
+                                        "set": list(grams.T.view(np.int64))})
 
     return docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("places", "text").mapInPandas(
         run, "digest long, set array<long>").dropDuplicates(["digest"])
@@ -120,7 +130,10 @@ def repeated_passages(docs: DataFrame, size: int = SIZE, percent: int = 80) -> D
     worded = staged(met, "wordings")
 
     hubs = worded.groupBy("key").agg(F.max(F.struct("copies", "digest", "at")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    pairs = staged(worded.join(hubs, "key").where(F.col("digest") != F.col("hub")["digest"]).select(
+    # Sets this similar differ in so many shingles at most; digests that differ in more marks need no closer look.
+    differing = 2 * (size - SHINGLE + 1) * (100 - percent) // (100 + percent)
+    marks = F.bit_count(F.shiftrightunsigned(F.col("digest").bitwiseXOR(F.col("hub")["digest"]), 32))
+    pairs = staged(worded.join(hubs, "key").where((F.col("digest") != F.col("hub")["digest"]) & (marks <= differing)).select(
         F.col("digest").alias("a"), F.col("hub")["digest"].alias("b"), "at", F.col("hub")["at"].alias("hub_at")).dropDuplicates(["a", "b"]), "paragraph-pairs")
     ends = pairs.select("at").union(pairs.select("hub_at")).select("at.doc_id", "at.place")
     sets = staged(paragraph_sets(docs, ends.groupBy("doc_id").agg(F.collect_set("place").alias("places")), size), "paragraph-sets")
