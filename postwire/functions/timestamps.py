@@ -40,6 +40,11 @@ def micros_to_ntz(micros: Column) -> Column:
     return F.timestamp_add("MICROSECOND", micros, epoch)
 
 
+def ntz_to_micros(wall: Column) -> Column:
+    """Microseconds from the epoch to a UTC wall-clock TIMESTAMP_NTZ."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), wall)
+
+
 def text_to_utc_ntz(text: Column) -> Column:
     """Parse RFC 3339 text to UTC wall-clock NTZ; zoneless text is UTC; invalid dates give null."""
     shaped = text.rlike(RFC3339_PATTERN)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postwire.functions import filters, messages
-from postwire.operators import delivery, engagement, quality, sketches, text, topic_health
+from postwire.operators import authors, delivery, engagement, quality, sketches, text, topic_health
 from postwire.operators.common import distinct_messages
 from postwire.session import new_work_dir
 from postwire.sources.tables import read_messages, read_output, read_table
@@ -121,6 +121,14 @@ def filter_selectivity_report(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.filter_selectivity_report(_raw(spark, folder))
 
 
+def author_retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return authors.author_retention_cohorts(_raw(spark, folder))
+
+
+def breakout_posts(spark: SparkSession, folder: str) -> DataFrame:
+    return authors.breakout_posts(_raw(spark, folder))
+
+
 def repeated_post_ids(spark: SparkSession, folder: str) -> DataFrame:
     return engagement.repeated_post_ids(_raw(spark, folder))
 
