@@ -102,6 +102,8 @@ def with_parsed(messages: DataFrame, keep: tuple[str, ...], column: str = "_p",
     cannot copy ``from_json`` into each predicate: every payload is parsed
     exactly once however many fields and predicates use it.
     """
+    # An object inside a field may repeat a key; that must not make the whole payload unreadable.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     wrapped = F.array(F.struct(parse_payload(F.col("value"), fields).alias(column)))
     return messages.select(*keep, F.inline(wrapped))
 

@@ -13,12 +13,12 @@ from postwire.sources.tables import is_distinct_decoded
 BROADCAST_MAX_ROWS = 100_000
 
 
-def once_per_position(rows: DataFrame) -> DataFrame:
-    """``rows`` with one row per topic position; input marked as distinct is returned as it is.
+def once_per_position(rows: DataFrame, *more: str) -> DataFrame:
+    """``rows`` with one row per topic position (and ``more`` columns); input marked as distinct is returned as it is.
 
     Copies at one position are identical, so any copy will do.
     """
-    return rows if is_distinct_decoded(rows) else rows.dropDuplicates(list(POSITION))
+    return rows if is_distinct_decoded(rows) else rows.dropDuplicates([*POSITION, *more])
 
 
 def distinct_messages(raw: DataFrame) -> DataFrame:

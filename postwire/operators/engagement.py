@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwire.functions.filters import above_engagement, on_days, popular
-from postwire.operators.common import broadcast_if_small, decoded_messages, decoded_rows
+from postwire.operators.common import broadcast_if_small, decoded_messages, decoded_rows, once_per_position
 from postwire.operators.percentiles import nearest_rank
-from postwire.schema import DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER
+from postwire.schema import DEFAULT_DAYS, DEFAULT_LIKES_OVER, DEFAULT_RETWEETS_OVER, POSITION
 
 
 def iso_weekday(ts) -> F.Column:
@@ -59,9 +59,10 @@ def popular_share_by_author(raw: DataFrame, days=DEFAULT_DAYS, likes_over=DEFAUL
 def daily_popular_counts(raw: DataFrame, days=DEFAULT_DAYS, likes_over=DEFAULT_LIKES_OVER,
                          retweets_over=DEFAULT_RETWEETS_OVER) -> DataFrame:
     """Per UTC creation date: count, likes and retweets of distinct messages the consumer keeps."""
-    posts = decoded_messages(raw, ("likes", "retweets", "created_at"))
+    posts = decoded_rows(raw, ("likes", "retweets", "created_at"))
     kept = posts.where(popular(F.col("created_at"), F.col("likes"), F.col("retweets"), days, likes_over, retweets_over))
-    return popular_day_totals(kept)
+    # Copies pass or fail together, so only passing rows are de-duplicated.
+    return popular_day_totals(once_per_position(kept))
 
 
 def popular_day_totals(kept: DataFrame) -> DataFrame:
@@ -228,9 +229,9 @@ LENGTH_BUCKETS = (("1-10", 1, 10), ("11-50", 11, 50), ("51-140", 51, 140),
 
 def text_length_profile(raw: DataFrame) -> DataFrame:
     """Distribution of decoded text lengths in code points, with null and empty texts."""
-    texts = decoded_messages(raw, ("text",))
-    length = F.char_length("text")
-    bucket = F.when(F.col("text").isNull(), F.lit("null")).when(length == 0, F.lit("0"))
+    texts = once_per_position(decoded_rows(raw, ("text",)).select(*POSITION, F.char_length("text").alias("length")))
+    length = F.col("length")
+    bucket = F.when(length.isNull(), F.lit("null")).when(length == 0, F.lit("0"))
     for label, low, high in LENGTH_BUCKETS:
         bucket = bucket.when(length.between(low, high), F.lit(label))
     bucket = bucket.otherwise(F.lit("1001+"))
@@ -241,9 +242,10 @@ def text_length_profile(raw: DataFrame) -> DataFrame:
 
 def phrase_usage(raw: DataFrame, phrases: DataFrame) -> DataFrame:
     """Per phrase of the producer's list: messages whose text equals it exactly, and their authors."""
-    posts = decoded_messages(raw, ("text", "author_id")).where(F.col("text").isNotNull())
+    posts = decoded_rows(raw, ("text", "author_id"))
     listed = broadcast_if_small(phrases.select("phrase_id", "phrase"))
-    matched = posts.join(listed, posts["text"] == listed["phrase"], "inner")
+    matched = once_per_position(posts.join(listed, posts["text"] == listed["phrase"]).select(
+        *POSITION, "phrase_id", "author_id"), "phrase_id")
     used = matched.groupBy("phrase_id").agg(
         F.count(F.lit(1)).alias("messages"), F.countDistinct("author_id").alias("authors")
     )

@@ -65,9 +65,11 @@ def pagerank(edges: DataFrame, damping: float = DAMPING, max_iter: int = 300, to
 
     ranks = spark.createDataFrame([], "id bigint, rank double")
     for done in range(1, max_iter + 1):
-        previous = ranks
-        ranks = step(ranks)
-        if done % check_every == 0 or done == max_iter:
+        checking = done % check_every == 0 or done == max_iter
+        # The check reads the ranks before and after its step, so both are stored.
+        previous = ranks.checkpoint() if checking else ranks
+        ranks = step(previous)
+        if checking:
             ranks = ranks.checkpoint()
             change = ranks.join(previous.select("id", F.col("rank").alias("old")), "id", "full").agg(
                 F.sum(F.abs(F.coalesce("rank", F.lit(base)) - F.coalesce("old", F.lit(base))))

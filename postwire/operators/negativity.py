@@ -17,7 +17,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postwire.operators.common import decoded_messages
+from postwire.operators.common import decoded_rows, once_per_position
 from postwire.schema import POSITION
 
 FOLDS = 5
@@ -75,10 +75,12 @@ def cross_validated_scores(text_labels: DataFrame, folds: int = FOLDS) -> DataFr
 
 def score_messages(model: PipelineModel, raw: DataFrame) -> DataFrame:
     """Negativity score of every distinct decoded message with text."""
-    posts = decoded_messages(raw, ("text", "author_id")).where(F.col("text").isNotNull())
+    posts = decoded_rows(raw, ("text", "author_id")).where(F.col("text").isNotNull())
     scored = model.transform(posts)
     score = negative_probability(scored)
-    return scored.select(*POSITION, "author_id", score.alias("score"), (score >= 0.5).alias("negative"))
+    # Copies score alike, so only their scores cross the de-duplication shuffle.
+    return once_per_position(scored.select(*POSITION, "author_id", score.alias("score"))).withColumn(
+        "negative", F.col("score") >= 0.5)
 
 
 def negativity_share_by_author(model: PipelineModel, raw: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwire.operators.common import decoded_messages
+from postwire.operators.common import decoded_messages, decoded_rows, once_per_position
 from postwire.operators.engagement import iso_weekday
 from postwire.operators.text import hashtag_counts
+from postwire.schema import POSITION
 
 # Relative standard deviation of the per-day HLL++ estimates: the stated error of 5% is five times that.
 AUTHORS_RSD = 0.01
@@ -37,8 +38,9 @@ def approx_distinct_authors_by_day(raw: DataFrame) -> DataFrame:
 
 def approx_distinct_texts(raw: DataFrame) -> DataFrame:
     """Exact count of messages with text and an estimate of their distinct texts."""
-    texts = decoded_messages(raw, ("text",)).where(F.col("text").isNotNull())
-    per_print = texts.groupBy(F.xxhash64("text").alias("fingerprint")).agg(F.count(F.lit(1)).alias("n"))
+    texts = once_per_position(decoded_rows(raw, ("text",)).where(F.col("text").isNotNull()).select(
+        *POSITION, F.xxhash64("text").alias("fingerprint")))
+    per_print = texts.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
     return per_print.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("messages"),
         F.count(F.lit(1)).alias("texts"),

@@ -4,8 +4,9 @@ Extraction uses Java regular expressions inside the JVM (``regexp_extract_all``)
 Case folding and Unicode NFC normalisation of hashtags follow Python's rules and
 run in an Arrow-batched pandas UDF, but only for messages with a non-ASCII tag;
 messages whose tags are all ASCII are folded by Spark's ``lower``. Tags are
-folded and counted per message as arrays, so each message lands in exactly one
-of the two paths and no shuffle is needed before the per-tag aggregation.
+folded per message as arrays, so each message lands in exactly one of the two
+paths. Tags and mentions are extracted before repeated positions are dropped:
+messages without any, and all texts, stay out of that shuffle.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postwire.operators.common import decoded_messages
+from postwire.operators.common import decoded_rows, once_per_position
 from postwire.schema import POSITION
 
 # '#' not after a letter, digit or underscore, then letters, marks, digits, underscores.
@@ -38,24 +39,29 @@ def fold_tags(tags: pd.Series) -> pd.Series:
     return tags.map(lambda arr: [unicodedata.normalize("NFC", t.lower()) for t in arr])
 
 
-def message_hashtags(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per message and distinct folded tag: position, ``keep`` columns, ``tag`` and its count ``n``."""
+def occurrences(items: str) -> F.Column:
+    """An array's items in order as ``item, first``, where ``first`` marks one of each distinct item."""
+    ordered = F.sort_array(items)
+    return F.transform(ordered, lambda x, i: F.struct(
+        x.alias("item"), F.coalesce(x != F.get(ordered, i - 1), F.lit(True)).alias("first")))
+
+
+def message_hashtags(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per folded tag written in a distinct message: ``keep`` columns, ``tag``, and ``first`` once per message."""
     carried = (*POSITION, *keep)
-    found = messages.select(*carried, F.regexp_extract_all("text", F.lit(HASHTAG_PATTERN), 1).alias("raw"))
-    found = found.where(F.size("raw") > 0)
+    found = once_per_position(rows.where(F.col("text").rlike(HASHTAG_PATTERN)).select(
+        *carried, F.regexp_extract_all("text", F.lit(HASHTAG_PATTERN), 1).alias("raw")))
     all_ascii = F.forall("raw", lambda t: t.rlike(r"^[\x00-\x7F]*$"))
     ascii_msgs = found.where(all_ascii).select(*carried, F.transform("raw", lambda t: F.lower(t)).alias("tags"))
     other_msgs = found.where(~all_ascii).select(*carried, fold_tags("raw").alias("tags"))
     folded = ascii_msgs.unionByName(other_msgs)
-    per_tag = folded.select(*carried, "tags", F.explode(F.array_distinct("tags")).alias("tag"))
-    return per_tag.select(*carried, "tag", F.size(F.filter("tags", lambda t: t == F.col("tag"))).cast("bigint").alias("n"))
+    return folded.select(*keep, F.inline(occurrences("tags"))).withColumnRenamed("item", "tag")
 
 
 def hashtag_counts(raw: DataFrame) -> DataFrame:
     """Per folded hashtag: every occurrence, and the distinct messages containing it."""
-    messages = decoded_messages(raw, ("text",)).where(F.col("text").isNotNull())
-    return message_hashtags(messages).groupBy("tag").agg(
-        F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("messages")
+    return message_hashtags(decoded_rows(raw, ("text",))).groupBy("tag").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.count_if("first").alias("messages")
     )
 
 
@@ -66,12 +72,10 @@ def hashtag_trends_by_day(raw: DataFrame) -> DataFrame:
     Both sides of the day-over-day join are already aggregated to one row per
     (date, tag), so the join shuffles counts, never messages.
     """
-    messages = decoded_messages(raw, ("text", "created_at")).where(
-        F.col("text").isNotNull() & F.col("created_at").isNotNull()
-    )
+    messages = decoded_rows(raw, ("text", "created_at")).where(F.col("created_at").isNotNull())
     dated = messages.withColumn("created_date", F.to_date("created_at"))
     tagged = message_hashtags(dated, ("created_date",))
-    daily = tagged.groupBy("created_date", "tag").agg(F.count(F.lit(1)).alias("messages"))
+    daily = tagged.groupBy("created_date", "tag").agg(F.count_if("first").alias("messages"))
     before = daily.select(F.date_add("created_date", 1).alias("created_date"), "tag",
                           F.col("messages").alias("previous_day"))
     joined = daily.join(before, ["created_date", "tag"], "left")
@@ -91,27 +95,15 @@ def mention_occurrences(messages: DataFrame) -> DataFrame:
     ).where(F.col("mentioned_id").isNotNull())
 
 
-def message_mentions(messages: DataFrame) -> DataFrame:
-    """One row per message and distinct mentioned id: position, author, ``mentioned_id`` and its count ``n``.
-
-    Mentions are counted within each message with array functions, so no
-    shuffle is needed before the per-id aggregation.
-    """
+def mention_counts(raw: DataFrame) -> DataFrame:
+    """Per mentioned author id: mentions, messages containing it, distinct mentioning authors."""
     digits = F.regexp_extract_all("text", F.lit(MENTION_PATTERN), 1)
     ids = F.filter(F.transform(digits, lambda d: d.try_cast("decimal(38,0)").try_cast("bigint")),
                    lambda i: i.isNotNull())
-    found = messages.select(*POSITION, "author_id", ids.alias("ids")).where(F.size("ids") > 0)
-    per_id = found.select(*POSITION, "author_id", "ids", F.explode(F.array_distinct("ids")).alias("mentioned_id"))
-    return per_id.select(*POSITION, "author_id", "mentioned_id",
-                         F.size(F.filter("ids", lambda i: i == F.col("mentioned_id"))).cast("bigint").alias("n"))
-
-
-def mention_counts(raw: DataFrame) -> DataFrame:
-    """Per mentioned author id: mentions, messages containing it, distinct mentioning authors."""
-    messages = decoded_messages(raw, ("text", "author_id")).where(F.col("text").isNotNull())
-    per_message = message_mentions(messages)
-    return per_message.groupBy("mentioned_id").agg(
-        F.sum("n").cast("bigint").alias("mentions"),
-        F.count(F.lit(1)).alias("messages"),
+    found = once_per_position(decoded_rows(raw, ("text", "author_id")).where(F.col("text").rlike(MENTION_PATTERN)).select(
+        *POSITION, "author_id", ids.alias("ids")))
+    return found.select("author_id", F.inline(occurrences("ids"))).groupBy(F.col("item").alias("mentioned_id")).agg(
+        F.count(F.lit(1)).alias("mentions"),
+        F.count_if("first").alias("messages"),
         F.countDistinct("author_id").alias("mentioners"),
     )

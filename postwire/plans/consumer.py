@@ -184,7 +184,8 @@ def upsert_processed_posts(messages: DataFrame, table: str) -> DataFrame:
     replaces.
     """
     spark = messages.sparkSession
-    incoming = warehouse_rows(messages)
+    work_root(spark)  # checkpoint() needs the shared checkpoint folder
+    incoming = warehouse_rows(messages).checkpoint()  # read three times below
     layout = ["topic", "partition", "offset_range"]
     columns = [*POSITION, *PROCESSED_COLUMNS, "offset_range"]
     current = read_output(spark, table, WAREHOUSE_SCHEMA_DDL)

@@ -31,3 +31,14 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(filter_engagement(posts).select("likes"))
     assert "PushedFilters: [IsNotNull(likes), IsNotNull(retweets), GreaterThan(likes,10000)" in plan
     assert "ReadSchema: struct<retweets:int,likes:int>" in plan
+
+
+def test_texts_stay_out_of_the_deduplication_shuffle(spark, sf001):
+    from postwire.operators import engagement, sketches, text
+    raw = spark.read.parquet(f"{sf001}/raw_topic.parquet")
+    phrases = spark.read.parquet(f"{sf001}/phrases.parquet")
+    for report in (text.hashtag_counts(raw), text.hashtag_trends_by_day(raw), text.mention_counts(raw),
+                   engagement.text_length_profile(raw), engagement.phrase_usage(raw, phrases),
+                   sketches.approx_distinct_texts(raw)):
+        aggregated = [line for line in _plan(report).splitlines() if "HashAggregate(" in line or "SortAggregate(" in line]
+        assert aggregated and not any("text#" in line for line in aggregated)
