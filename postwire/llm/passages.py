@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from postwire.llm.components import connected_components
 from postwire.llm.tables import staged
-from postwire.llm.words import WordHasher, mixed, shingles
+from postwire.llm.words import FACTOR, WordHasher, mixed, powers, shingles
 from postwire.operators.common import broadcast_if_small
 
 # Executors get this module's functions by value, so they don't need this package.
@@ -35,6 +35,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SIZE, SHINGLE = 25, 5
 # Equal paragraphs always meet; those of similarity 0.8 do in 95 of 100 cases.
 BANDS, ROWS = 3, 2
+FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+
+# Paragraphs handed to Spark at once.
+CHUNK = 20_000
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -59,22 +63,21 @@ def anchors(values: np.ndarray, width: int) -> np.ndarray:
 
 def paragraph_keys(grams: np.ndarray) -> np.ndarray:
     """Band keys, one row per band, of paragraphs given as columns of shingles."""
-    factors = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
-    lowest = [(grams * factor).min(axis=0) for factor in factors]
-    keys = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], grams.shape[1], axis=1)
-    for band in range(BANDS):
-        for value in lowest[band * ROWS:(band + 1) * ROWS]:
-            keys[band] = mixed(keys[band] * np.uint64(3) + value)
+    lowest = (grams * FACTORS[:, None, None]).min(axis=1).reshape(BANDS, ROWS, -1)
+    keys = np.arange(BANDS, dtype=np.uint64)[:, None]
+    for row in range(ROWS):
+        keys = mixed(keys * np.uint64(3) + lowest[:, row])
     return keys.view(np.int64)
 
 
-def wording_digests(grams: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def wording_digests(grams: np.ndarray) -> np.ndarray:
     """A digest per paragraph: the upper half marks its shingles in 32 bits, the lower half is a hash of its words.
 
     One shingle changes one mark at most, so two digests tell how much their paragraphs differ at least.
     """
     marks = np.bitwise_or.reduce(np.uint64(1) << (np.uint64(32) + grams % np.uint64(32)), axis=0)
-    return (marks | (hashes >> np.uint64(32))).view(np.int64)
+    words = mixed((grams * powers(FACTOR, len(grams))[1:, None]).sum(axis=0))
+    return (marks | (words >> np.uint64(32))).view(np.int64)
 
 
 def paragraphs(docs: DataFrame, size: int = SIZE) -> DataFrame:
@@ -90,7 +93,7 @@ def paragraphs(docs: DataFrame, size: int = SIZE) -> DataFrame:
                     grams = shingles(words, SHINGLE)
                     at = anchors(grams[:len(words) - size + 1], size + 1)
                     cut = grams[offsets[:, None] + at]
-                    rows.append((doc_id, at, wording_digests(cut, shingles(words, size)[at]), *paragraph_keys(cut)))
+                    rows.append((doc_id, at, wording_digests(cut), *paragraph_keys(cut)))
             yield pd.DataFrame(rows, columns=["doc_id", "place", "digest", *(f"key{i}" for i in range(BANDS))])
 
     keys = ", ".join(f"key{i} array<long>" for i in range(BANDS))
@@ -103,13 +106,24 @@ def paragraph_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         """Hash the wanted places of one batch of texts after another."""
         hashed, offsets = WordHasher(), np.arange(size - SHINGLE + 1)
         for batch in batches:
+            found, held = [], 0
             for places, text in zip(batch["places"], batch["text"]):
                 words, at = hashed(text), np.asarray(places, np.int64)
                 at = at[at + size <= len(words)]
                 if len(at):
-                    grams = shingles(words, SHINGLE)[offsets[:, None] + at]
-                    yield pd.DataFrame({"digest": wording_digests(grams, shingles(words, size)[at]),
-                                        "set": list(grams.T.view(np.int64))})
+                    found.append(shingles(words, SHINGLE)[offsets[:, None] + at])
+                    held += len(at)
+                if held >= CHUNK:
+                    yield as_rows(found)
+                    found, held = [], 0
+            if found:
+                yield as_rows(found)
+
+    def as_rows(found: list[np.ndarray]) -> pd.DataFrame:
+        """One row per distinct paragraph."""
+        grams = np.concatenate(found, axis=1)
+        digests, first = np.unique(wording_digests(grams), return_index=True)
+        return pd.DataFrame({"digest": digests, "set": list(grams.T[first].view(np.int64))})
 
     return docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("places", "text").mapInPandas(
         run, "digest long, set array<long>").dropDuplicates(["digest"])
