@@ -56,14 +56,15 @@ class WordIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
         if word[-1:] in (".", ",") and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]  # letters and a mark after them are never one token
-        elif word.isascii() and word.isalpha() and not word.islower():
-            ids = self[word.lower()]
+        elif word.isascii() and word.isalpha():  # one run of letters: lower-cased, it goes straight to the merges
+            ids = self[word.lower()] if not word.islower() else np.array([t.id for t in self.merges.tokenize(word)], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
         self[word] = ids
