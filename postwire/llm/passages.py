@@ -1,14 +1,15 @@
 """Passages repeated across documents, wherever in a text they stand.
 
-Paragraphs are runs of ``size`` words that start at content-defined places: of
-any ``size + 1`` neighbouring starts, the one with the smallest hash. So a
-passage of at least ``2 * size`` words yields the same paragraph in every text
-that holds it, whatever surrounds it. Paragraphs that agree in a MinHash band
-are joined with the band's most frequent wording, verified by exact Jaccard
-similarity, and clustered by connected components. One copy of each cluster
-stays, the first by document and place; the others are to be removed.
-
-Defined cases: null texts and texts shorter than a paragraph have none; repeats
+A passage counts from ``size`` words on. Every run of ``size`` words that
+another document holds word for word is found: runs are compared by hash, each
+with the first document that has it, so no pairs are formed however common a
+passage is. To spare texts without repeats, only runs around a shorter shared
+run are hashed; those are picked so that equal runs always share one.
+
+The first copy by document and place stays; the others
+are to be removed.
+
+Defined cases: null texts and texts shorter than a passage have none; repeats
 within one document alone don't count; rows with the same ``doc_id`` are one
 document; an empty table gives an empty result.
 """
@@ -24,21 +25,17 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwire.llm.components import connected_components
 from postwire.llm.tables import staged
-from postwire.llm.words import FACTOR, WordHasher, mixed, powers, shingles
+from postwire.llm.words import WordHasher, shingles
 from postwire.operators.common import broadcast_if_small
 
 # Executors get this module's functions by value, so they don't need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SIZE, SHINGLE = 25, 5
-# Equal paragraphs always meet; those of similarity 0.8 do in 95 of 100 cases.
-BANDS, ROWS = 3, 2
-FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
-# Paragraphs handed to Spark at once.
-CHUNK = 20_000
+# Runs handed to Spark at once.
+CHUNK = 500_000
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -61,72 +58,73 @@ def anchors(values: np.ndarray, width: int) -> np.ndarray:
     return np.flatnonzero(sliding(np.concatenate([edge, low, edge]), width, np.maximum) == values)
 
 
-def paragraph_keys(grams: np.ndarray) -> np.ndarray:
-    """Band keys, one row per band, of paragraphs given as columns of shingles."""
-    lowest = (grams * FACTORS[:, None, None]).min(axis=1).reshape(BANDS, ROWS, -1)
-    keys = np.arange(BANDS, dtype=np.uint64)[:, None]
-    for row in range(ROWS):
-        keys = mixed(keys * np.uint64(3) + lowest[:, row])
-    return keys.view(np.int64)
-
-
-def wording_digests(grams: np.ndarray) -> np.ndarray:
-    """A digest per paragraph: the upper half marks its shingles in 32 bits, the lower half is a hash of its words.
-
-    One shingle changes one mark at most, so two digests tell how much their paragraphs differ at least.
-    """
-    marks = np.bitwise_or.reduce(np.uint64(1) << (np.uint64(32) + grams % np.uint64(32)), axis=0)
-    words = mixed((grams * powers(FACTOR, len(grams))[1:, None]).sum(axis=0))
-    return (marks | (words >> np.uint64(32))).view(np.int64)
-
+def seeds(docs: DataFrame, size: int) -> DataFrame:
+    """Per document: places and hashes of short runs, at least one of them in every run of ``size`` words."""
+    short = size // 2 + 1
 
-def paragraphs(docs: DataFrame, size: int = SIZE) -> DataFrame:
-    """Per document: where its paragraphs start, in words, a digest of each, and its band keys."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Cut one batch of texts after another."""
-        hashed, offsets = WordHasher(), np.arange(size - SHINGLE + 1)
+        """Pick the short runs of one batch of texts after another."""
+        hashed = WordHasher()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = hashed(text)
                 if len(words) >= size:
-                    grams = shingles(words, SHINGLE)
-                    at = anchors(grams[:len(words) - size + 1], size + 1)
-                    cut = grams[offsets[:, None] + at]
-                    rows.append((doc_id, at, wording_digests(cut), *paragraph_keys(cut)))
-            yield pd.DataFrame(rows, columns=["doc_id", "place", "digest", *(f"key{i}" for i in range(BANDS))])
+                    grams = shingles(words, short)
+                    at = anchors(grams, size - short + 1)
+                    rows.append((doc_id, at, grams[at].view(np.int64)))
+            yield pd.DataFrame(rows, columns=["doc_id", "place", "seed"])
 
-    keys = ", ".join(f"key{i} array<long>" for i in range(BANDS))
-    return docs.select("doc_id", "text").mapInPandas(run, f"doc_id long, place array<int>, digest array<long>, {keys}")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, place array<int>, seed array<long>")
 
 
-def paragraph_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``digest`` and shingles of the ``wanted`` paragraphs (``doc_id, places``)."""
+def equal_runs(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``doc_id, n_words``, places and hashes of all runs of ``size`` words around the ``wanted`` seeds (``doc_id, places``)."""
+    before = size - size // 2 - 1
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Hash the wanted places of one batch of texts after another."""
-        hashed, offsets = WordHasher(), np.arange(size - SHINGLE + 1)
+        """Hash the runs of one batch of texts after another."""
+        hashed, columns = WordHasher(), ["doc_id", "n_words", "place", "run"]
         for batch in batches:
-            found, held = [], 0
-            for places, text in zip(batch["places"], batch["text"]):
-                words, at = hashed(text), np.asarray(places, np.int64)
-                at = at[at + size <= len(words)]
-                if len(at):
-                    found.append(shingles(words, SHINGLE)[offsets[:, None] + at])
-                    held += len(at)
+            rows, held = [], 0
+            for doc_id, places, text in zip(batch["doc_id"], batch["places"], batch["text"]):
+                words = hashed(text)
+                if len(words) < size:
+                    continue
+                near = np.asarray(places, np.int64)[:, None] - np.arange(before + 1)
+                at = np.unique(near[(near >= 0) & (near <= len(words) - size)])
+                rows.append((doc_id, len(words), at, shingles(words, size)[at].view(np.int64)))
+                held += len(at)
                 if held >= CHUNK:
-                    yield as_rows(found)
-                    found, held = [], 0
-            if found:
-                yield as_rows(found)
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns)
+
+    return docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("doc_id", "places", "text").mapInPandas(
+        run, "doc_id long, n_words int, place array<int>, run array<long>")
 
-    def as_rows(found: list[np.ndarray]) -> pd.DataFrame:
-        """One row per distinct paragraph."""
-        grams = np.concatenate(found, axis=1)
-        digests, first = np.unique(wording_digests(grams), return_index=True)
-        return pd.DataFrame({"digest": digests, "set": list(grams.T[first].view(np.int64))})
 
-    return docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("places", "text").mapInPandas(
-        run, "digest long, set array<long>").dropDuplicates(["digest"])
+def passages_of(aligned: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``doc_id, removed, copy_of, first_word, end``: the passages around equal runs."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """List the runs of one batch of text pairs after another."""
+        for batch in batches:
+            rows = []
+            for doc_id, runs, *_ in batch.itertuples(index=False):
+                for one in runs:
+                    places = np.sort(np.concatenate([64 * p["block"] + np.flatnonzero(
+                        np.int64(p["bits"]) >> np.arange(64) & 1) for p in one["blocks"]]))
+                    cuts = np.flatnonzero(np.diff(places) > 1)
+                    for start, last in zip(places[np.r_[0, cuts + 1]].tolist(), places[np.r_[cuts, -1]].tolist()):
+                        rows.append((doc_id, one["removed"], one["copy_of"], start, last + size))
+            yield pd.DataFrame(rows, columns=["doc_id", "removed", "copy_of", "first_word", "end"])
+
+    texts = docs.select("doc_id", "text")
+    others = texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
+    pairs = broadcast_if_small(staged(aligned.groupBy("doc_id", "other").agg(
+        F.collect_list(F.struct("removed", "copy_of", "shift", "blocks")).alias("runs")), "text-pairs"))
+    return texts.join(pairs, "doc_id").join(others, "other").select("doc_id", "runs", "text", "other_text").mapInPandas(
+        run, "doc_id long, removed boolean, copy_of long, first_word int, end int")
 
 
 def repeated_passages(docs: DataFrame, size: int = SIZE, percent: int = 80) -> DataFrame:
@@ -135,39 +133,34 @@ def repeated_passages(docs: DataFrame, size: int = SIZE, percent: int = 80) -> D
     ``removed`` is false where the passage is the copy that stays; ``copy_of``
     is the document with that copy.
     """
-    cut = staged(paragraphs(docs, size), "paragraphs")
-    each = cut.select("doc_id", F.explode(F.arrays_zip("place", "digest", *(f"key{i}" for i in range(BANDS)))).alias("p"))
-    keyed = each.select("doc_id", "p.place", "p.digest", F.explode(F.array(*(F.col("p")[f"key{i}"] for i in range(BANDS)))).alias("key"))
-    shared = keyed.groupBy("key").agg(F.count("*").alias("members")).where("members > 1").select("key")
-    met = keyed.join(shared, "key").groupBy("key", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "place")).alias("at"))
-    worded = staged(met, "wordings")
-
-    hubs = worded.groupBy("key").agg(F.max(F.struct("copies", "digest", "at")).alias("hub"), F.count("*").alias("n")).where("n > 1")
-    # Sets this similar differ in so many shingles at most; digests that differ in more marks need no closer look.
-    differing = 2 * (size - SHINGLE + 1) * (100 - percent) // (100 + percent)
-    marks = F.bit_count(F.shiftrightunsigned(F.col("digest").bitwiseXOR(F.col("hub")["digest"]), 32))
-    pairs = staged(worded.join(hubs, "key").where((F.col("digest") != F.col("hub")["digest"]) & (marks <= differing)).select(
-        F.col("digest").alias("a"), F.col("hub")["digest"].alias("b"), "at", F.col("hub")["at"].alias("hub_at")).dropDuplicates(["a", "b"]), "paragraph-pairs")
-    ends = pairs.select("at").union(pairs.select("hub_at")).select("at.doc_id", "at.place")
-    sets = staged(paragraph_sets(docs, ends.groupBy("doc_id").agg(F.collect_set("place").alias("places")), size), "paragraph-sets")
-    both = pairs.join(sets.select(F.col("digest").alias("a"), F.col("set").alias("left")), "a").join(
-        sets.select(F.col("digest").alias("b"), F.col("set").alias("right")), "b")
-    common = F.size(F.array_intersect("left", "right"))
-    union = F.size(F.array_union("left", "right"))
-    roots = connected_components(both.where(100 * common >= percent * union).select("a", "b"))
-
-    wordings = worded.groupBy("digest").agg(F.max("copies").alias("copies")).join(
-        roots.withColumnRenamed("node", "digest"), "digest", "left").where("copies > 1 or root is not null").select(
-        "digest", F.coalesce("root", "digest").alias("cluster"))
-    held = staged(each.select("doc_id", "p.place", "p.digest").join(wordings, "digest").select("cluster", "doc_id", "place"), "copies")
-    first = held.groupBy("cluster").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last")).where(
-        F.col("last") != F.col("first")["doc_id"])
-    copies = held.join(first, "cluster").select(
-        "doc_id", "place", F.col("first")["doc_id"].alias("copy_of"),
-        (F.struct("doc_id", "place") != F.col("first")).alias("removed"))
-    along = Window.partitionBy("doc_id", "removed").orderBy("place")
-    apart = F.coalesce(F.col("place") > F.lag("place").over(along) + size, F.lit(True)).cast("int")
-    return copies.withColumn("run", F.sum(apart).over(along)).groupBy("doc_id", "removed", "run").agg(
-        F.min("place").alias("first_word"), (F.max("place") + size - F.min("place")).alias("n_words"),
+    picked = staged(seeds(docs, size), "seeds").select("doc_id", F.explode(F.arrays_zip("place", "seed")).alias("s")).select("doc_id", "s.*")
+    shared = staged(picked.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("seed"), "shared-seeds")
+    wanted = staged(picked.join(broadcast_if_small(shared), "seed").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "seed-places")
+    each = staged(equal_runs(docs, wanted, size), "runs").select("doc_id", "n_words", F.explode(F.arrays_zip("place", "run")).alias("r")).select(
+        "doc_id", "n_words", "r.*")
+    # Aggregated by document first, so that only numbers are compared and no rows are sorted.
+    once = each.groupBy("run", "doc_id").agg(F.min("place").alias("place"))
+    held = staged(once.groupBy("run").agg(
+        F.min("doc_id").alias("first"), F.min_by("place", "doc_id").alias("first_place"),
+        F.max("doc_id").alias("last"), F.max_by("place", "doc_id").alias("last_place")).where("first != last"), "shared-runs")
+
+    # Runs side by side in the same two documents are one row, with a bit for each place.
+    own = F.col("doc_id") == F.col("first")
+    bits = each.join(broadcast_if_small(held), "run").groupBy(
+        "doc_id", "n_words", (~own | (F.col("place") != F.col("first_place"))).alias("removed"), F.col("first").alias("copy_of"),
+        F.when(own, F.col("last")).otherwise(F.col("first")).alias("other"),
+        (F.when(own, F.col("last_place")).otherwise(F.col("first_place")) - F.col("place")).alias("shift"), F.shiftright("place", 6).alias("block")).agg(
+        F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits"))
+    aligned = staged(bits.groupBy("doc_id", "n_words", "removed", "copy_of", "other", "shift").agg(
+        F.collect_list(F.struct("block", "bits")).alias("blocks"), F.sum(F.bit_count("bits")).alias("runs")), "aligned-runs")
+
+    whole = F.col("runs") == F.col("n_words") - size + 1  # nothing is left to extend to
+    found = aligned.where(whole).select("doc_id", "removed", "copy_of", F.lit(0).alias("first_word"), F.col("n_words").alias("end")).union(
+        passages_of(aligned.where(~whole), docs, size, percent))
+    along = Window.partitionBy("doc_id", "removed").orderBy("first_word", "end")
+    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int")
+    return found.withColumn("apart", apart).withColumn("run", F.sum("apart").over(along.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "doc_id", "removed", "run").agg(
+        F.min("first_word").alias("first_word"), (F.max("end") - F.min("first_word")).alias("n_words"),
         F.min("copy_of").alias("copy_of")).select("doc_id", "first_word", "n_words", "removed", "copy_of")
