@@ -6,7 +6,10 @@ with the first document that has it, so no pairs are formed however common a
 passage is. To spare texts without repeats, only runs around a shorter shared
 run are hashed; those are picked so that equal runs always share one.
 
-The first copy by document and place stays; the others
+From these equal runs, passages are extended in both texts past changed, added
+and left-out words, as long as the whole stays ``percent`` similar by its
+shingles. A passage of ``2 * size`` words with so few changes always has an
+equal run to start from. The first copy by document and place stays; the others
 are to be removed.
 
 Defined cases: null texts and texts shorter than a passage have none; repeats
@@ -104,19 +107,61 @@ def equal_runs(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
         run, "doc_id long, n_words int, place array<int>, run array<long>")
 
 
+def further(words: tuple[np.ndarray, np.ndarray], grams: tuple[np.ndarray, np.ndarray], starts: tuple[int, int],
+            ends: tuple[int, int], percent: int) -> tuple[int, int]:
+    """The furthest ends up to which two texts stay ``percent`` similar from ``starts`` on.
+
+    Of two equal parts around a change, the longer one reaches the other; so
+    what may be lost is reckoned for a passage of twice the length so far.
+    """
+    (a, b), (left, right), (i, j) = words, grams, ends
+    best, lost = ends, 0
+    while True:
+        n = min(len(a) - i, len(b) - j)
+        differ = np.flatnonzero(a[i:i + n] != b[j:j + n])
+        same = int(differ[0]) if len(differ) else n
+        i, j = i + same, j + same
+        mine, other = (np.unique(g[s:e - SHINGLE + 1]) for g, s, e in ((left, starts[0], i), (right, starts[1], j)))
+        common = len(np.intersect1d(mine, other, assume_unique=True))
+        if 100 * common >= percent * (len(mine) + len(other) - common):
+            best = i, j
+        room = 2 * common * (100 - percent) // percent - lost - 2 * (SHINGLE - 1)
+        if room < 1 or i >= len(left) or j >= len(right):
+            return best
+        _, skipped, passed = np.intersect1d(left[i:i + room + 1], right[j:j + room + 1], return_indices=True)
+        if not len(skipped) or (skipped + passed).min() > room:
+            return best
+        nearest = np.argmin(skipped + passed)
+        i, j = i + int(skipped[nearest]), j + int(passed[nearest])
+        lost += int(skipped[nearest] + passed[nearest]) + 2 * (SHINGLE - 1)
+
+
+def extended(a: np.ndarray, b: np.ndarray, start: int, end: int, shift: int, percent: int) -> tuple[int, int]:
+    """Where the passage around ``a[start:end]``, equal to ``b`` at ``shift``, starts and ends in ``a``."""
+    if start + shift < 0 or not np.array_equal(a[start:end], b[start + shift:end + shift]):
+        return start, end  # another text under the same doc_id
+    grams = shingles(a, SHINGLE), shingles(b, SHINGLE)
+    ends = further((a, b), grams, (start, start + shift), (end, end + shift), percent)
+    back = further((a[::-1], b[::-1]), (grams[0][::-1], grams[1][::-1]), (len(a) - ends[0], len(b) - ends[1]),
+                   (len(a) - start, len(b) - start - shift), percent)
+    return len(a) - back[0], ends[0]
+
+
 def passages_of(aligned: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, removed, copy_of, first_word, end``: the passages around equal runs."""
+    """``doc_id, removed, copy_of, first_word, end``: the passages around equal runs, extended on both texts."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """List the runs of one batch of text pairs after another."""
+        """Extend the runs of one batch of text pairs after another."""
+        hashed = WordHasher()
         for batch in batches:
             rows = []
-            for doc_id, runs, *_ in batch.itertuples(index=False):
+            for doc_id, runs, text, other in batch.itertuples(index=False):
+                a, b = hashed(text), hashed(other)
                 for one in runs:
                     places = np.sort(np.concatenate([64 * p["block"] + np.flatnonzero(
                         np.int64(p["bits"]) >> np.arange(64) & 1) for p in one["blocks"]]))
                     cuts = np.flatnonzero(np.diff(places) > 1)
                     for start, last in zip(places[np.r_[0, cuts + 1]].tolist(), places[np.r_[cuts, -1]].tolist()):
-                        rows.append((doc_id, one["removed"], one["copy_of"], start, last + size))
+                        rows.append((doc_id, one["removed"], one["copy_of"], *extended(a, b, start, last + size, one["shift"], percent)))
             yield pd.DataFrame(rows, columns=["doc_id", "removed", "copy_of", "first_word", "end"])
 
     texts = docs.select("doc_id", "text")
