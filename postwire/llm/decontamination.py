@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwire.llm.tables import staged
-from postwire.llm.words import LETTERS, WordHasher, runs, shingles
+from postwire.llm.words import FACTOR, LETTERS, WordHasher, mixed, powers, runs, shingles
 from postwire.operators.common import broadcast_if_small
 
 # Executors get this module's functions by value, so they don't need this package.
@@ -32,6 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW = 6
 NUMBER, NAME, UNIT = 1, 2, 3
+# Texts whose windows are handed to Spark at once.
+CHUNK = 500
 # Units that may follow a number.
 UNITS = ("mm cm m km in inch inches ft feet yd yards mi mile miles mg g kg t lb lbs oz ml l liter liters litre litres gal "
          "s sec seconds min minute minutes h hour hours day days week weeks month months year years "
@@ -46,14 +48,14 @@ class Templates:
         self.units = np.sort([self.hasher(u)[0] for u in UNITS])
 
     def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Template words, what kind of placeholder each is (0: none), and the words' own hashes."""
+        """Template words, where a word may be a name as well, and the words' own hashes."""
         data = np.frombuffer((text or "").encode(), np.uint8)
         digit = (data >= 48) & (data <= 57)
         inside = self.hasher.kinds[data].astype(bool)
         inside[1:-1] |= digit[:-2] & digit[2:] & ((data[1:-1] == 44) | (data[1:-1] == 46))  # as in 1,000.5
         starts, ends = runs(inside)
         words = self.hasher.hashes(data, starts, ends)
-        slots = np.zeros(len(words), np.uint8)
+        slots, either = np.zeros(len(words), np.uint8), np.zeros(len(words), bool)
         if len(words):
             stops = np.cumsum((data == 10) | (data == 33) | (data == 46) | (data == 63))  # . ! ? and line feed
             opening = np.ones(len(words), bool)
@@ -64,7 +66,24 @@ class Templates:
             slots[digit[starts]] = NUMBER
             after = np.flatnonzero(slots[:-1] == NUMBER) + 1
             slots[after[np.isin(words[after], self.units)]] = UNIT
-        return np.where(slots > 0, slots.astype(np.uint64), words), slots, words
+        return np.where(slots > 0, slots.astype(np.uint64), words), either & (slots == 0), words
+
+
+def readings(words: np.ndarray, either: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of all windows, with every reading of the words that may be names."""
+    if len(words) < size:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    plain = shingles(words, size)
+    near = (np.flatnonzero(either)[:, None] - np.arange(size)).ravel()
+    at = np.unique(near[(near >= 0) & (near < len(plain))])
+    rows, open_ = words[at[:, None] + np.arange(size)], either[at[:, None] + np.arange(size)]
+    for i in range(size):
+        named = rows[open_[:, i]].copy()
+        named[:, i] = NAME
+        at, rows, open_ = np.concatenate([at, at[open_[:, i]]]), np.concatenate([rows, named]), np.concatenate([open_, open_[open_[:, i]]])
+    more = mixed((rows * powers(FACTOR, size)[1:]).sum(axis=1, dtype=np.uint64) + np.uint64(size))
+    new = more != plain[at]
+    return np.concatenate([np.arange(len(plain)), at[new]]).astype(np.int32), np.concatenate([plain, more[new]]).view(np.int64)
 
 
 def template_windows(texts: DataFrame, key: str, size: int) -> DataFrame:
@@ -73,47 +92,71 @@ def template_windows(texts: DataFrame, key: str, size: int) -> DataFrame:
         """Hash one batch of texts after another."""
         template = Templates()
         for batch in batches:
-            found = [template(t)[0] for t in batch[key + "_text"]]
-            yield pd.DataFrame({key: batch[key], "windows": [shingles(w, size).view(np.int64) if len(w) >= size else w[:0].view(np.int64) for w in found]})
-
-    hashed = texts.select(key, F.col("text").alias(key + "_text")).mapInPandas(run, f"{key} long, windows array<long>")
-    return hashed.select(key, F.posexplode("windows").alias("place", "window"))
-
-
-def consistent(template: Templates, document: str, question: str, shift: int) -> bool:
-    """Whether the question's placeholders map one to one to the document's, laid over it at ``shift``."""
-    there, slots, values = template(document)
-    asked, kinds, own = template(question)
-    low, high = max(0, -shift), min(len(asked), len(there) - shift)
-    same = (asked[low:high] == there[low + shift:high + shift]) & (kinds[low:high] > 0)
-    pairs = set(zip(own[low:high][same].tolist(), values[low + shift:high + shift][same].tolist()))
-    return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+            for first in range(0, len(batch), CHUNK):
+                part = batch.iloc[first:first + CHUNK]
+                found = [readings(*template(t)[:2], size) for t in part[key + "_text"]]
+                yield pd.DataFrame({key: part[key], "place": [p for p, _ in found], "window": [w for _, w in found]})
+
+    hashed = texts.select(key, F.col("text").alias(key + "_text")).mapInPandas(run, f"{key} long, place array<int>, window array<long>")
+    return hashed.select(key, F.explode(F.arrays_zip("place", "window")).alias("w")).select(key, "w.place", "w.window")
+
+
+def consistent(template: Templates, document: str, question: str, hits: np.ndarray, size: int, least: float) -> bool:
+    """Whether the document holds the question at some place with placeholders that map one to one.
+
+    ``hits`` are the places of equal windows in the document and the question.
+    Each place that gathers more of them than its surroundings is tried by
+    itself, with neighbouring alignments where words were added or left out.
+    """
+    _, _, values = template(document)
+    asked, either, own = template(question)
+    slots = (asked <= UNIT) | either
+    needed, reach = least * (len(asked) - size + 1), len(asked) // 2
+    shifts, votes = np.unique(hits[:, 0] - hits[:, 1], return_counts=True)
+
+    def held(centre: int, within: int) -> tuple[int, bool]:
+        """How many of the question's windows are found around one alignment, and whether they agree."""
+        there, back, found = {}, {}, set()
+        near = [(abs(s - centre), -v, s) for s, v in zip(shifts.tolist(), votes.tolist()) if abs(s - centre) <= within]
+        for _, _, shift in sorted(near, key=lambda n: (n[0] > 0, n[1], n[0])):
+            for at in hits[hits[:, 0] - hits[:, 1] == shift, 1].tolist():
+                words = range(at, at + size)
+                if all(there.get(w, w + shift) == w + shift and back.get(w + shift, w) == w for w in words):
+                    there.update((w, w + shift) for w in words)
+                    back.update((w + shift, w) for w in words)
+                    found.add(at)
+        pairs = {(int(own[w]), int(values[d])) for w, d in there.items() if slots[w]}
+        return len(found), len(pairs) == len({x for x, _ in pairs}) == len({y for _, y in pairs})
+
+    peaks = [s for s, v in zip(shifts.tolist(), votes.tolist()) if v == votes[np.abs(shifts - s) <= reach].max()]
+    places = [held(s, reach) for s in peaks]
+    if not any(n >= needed for n, _ in places):  # its parts are far from each other
+        return held(int(shifts[votes.argmax()]), int(np.ptp(shifts)))[1]
+    return any(fits for n, fits in places if n >= needed)
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: float = 0.5) -> DataFrame:
     """``doc_id, item_id, share``: questions a document holds, with the share of their windows found."""
     asked = staged(template_windows(benchmark, "item_id", size), "benchmark-windows")
-    total = asked.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
+    total = asked.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
     hits = template_windows(docs, "doc_id", size).join(
         broadcast_if_small(asked.select("item_id", "window", F.col("place").alias("asked_at"))), "window")
-    along = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("asked_at")).alias("shift")).agg(
-        F.count("*").alias("votes"), F.collect_set("window").alias("found"))
-    held = along.groupBy("doc_id", "item_id").agg(
-        F.max(F.struct("votes", "shift")).alias("best"), F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"))
-    share = F.col("n_found") / F.col("windows")
+    held = hits.groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("place", "asked_at")).alias("hits"))
+    share = F.size(F.array_distinct("hits.asked_at")) / F.col("windows")
     candidates = staged(held.join(total, "item_id").where(share >= least).select(
-        "doc_id", "item_id", F.col("best")["shift"].alias("shift"), share.alias("share")), "leak-candidates")
+        "doc_id", "item_id", "hits", share.alias("share")), "leak-candidates")
 
     def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Keep the candidates whose placeholders are filled consistently."""
         template = Templates()
         for batch in batches:
-            fits = [consistent(template, d or "", q or "", int(s)) for d, q, s in zip(batch["text"], batch["question"], batch["shift"])]
+            fits = [consistent(template, d or "", q or "", np.array([(h["place"], h["asked_at"]) for h in found]), size, least)
+                    for d, q, found in zip(batch["text"], batch["question"], batch["hits"])]
             yield batch.loc[np.array(fits, bool), ["doc_id", "item_id", "share"]]
 
     texts = docs.select("doc_id", "text").join(broadcast_if_small(candidates), "doc_id")
     return texts.join(benchmark.select("item_id", F.col("text").alias("question")), "item_id").select(
-        "doc_id", "item_id", "share", "shift", "text", "question").mapInPandas(check, "doc_id long, item_id long, share double").distinct()
+        "doc_id", "item_id", "share", "hits", "text", "question").mapInPandas(check, "doc_id long, item_id long, share double").distinct()
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
