@@ -4,7 +4,9 @@ Texts are turned into templates: numbers, names and units become typed
 placeholders. Windows of template words are hashed and joined with those of the
 benchmark. A document holds a question if it has enough of its windows, and if
 the placeholders are filled consistently: equal values in the question stand
-for equal values in the document, and different ones for different ones.
+for equal values in the document, and different ones for different ones. A
+capitalised word that opens a sentence may be a name or not, so windows with one
+are hashed in both readings.
 
 Defined cases: null and empty texts hold nothing; benchmark items of fewer
 words than a window are too short to tell and are left out; repeated documents
@@ -63,6 +65,7 @@ class Templates:
             first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
             capital = (first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
             slots[capital & ~opening] = NAME
+            either = capital & opening
             slots[digit[starts]] = NUMBER
             after = np.flatnonzero(slots[:-1] == NUMBER) + 1
             slots[after[np.isin(words[after], self.units)]] = UNIT
