@@ -2,10 +2,10 @@
 
 Identifiers (e-mail and IP addresses, card and phone numbers) are found by
 pattern in whole texts. Then the corpus is asked which words reveal them: a
-word written near an identifier reveals it if seeing the word leaves at most
+word written in an identifier's paragraph reveals it if seeing the word leaves at most
 ``residual_bits`` of uncertainty about the identifier, that is, if most of the
 documents with the word show it beside that identifier. Such words are removed
-from the documents that hold the identifier. Contexts are counted once however
+from the documents that hold the identifier. Texts are counted once however
 often they are copied, and a word needs ``min_contexts`` of them as evidence.
 
 Defined cases: a null text is treated as empty and stays null when masked;
@@ -72,23 +72,26 @@ def identifiers(text: Column) -> Column:
     ))
 
 
-def revealing_terms(spotted: DataFrame, reach: int = 60, min_contexts: int = 2, residual_bits: float = 1.0) -> DataFrame:
+def revealing_terms(spotted: DataFrame, min_contexts: int = 2, residual_bits: float = 1.0) -> DataFrame:
     """Pairs of identifier and lower-cased word where the word reveals the identifier.
 
-    ``spotted`` has ``text`` and its identifiers as ``spans``. Words within
-    ``reach`` characters of an identifier are candidates; their document
-    frequency is counted over the whole corpus.
+    ``spotted`` has ``row``, ``text`` and its identifiers as ``spans``. All words
+    in an identifier's paragraph are candidates; their document frequency is
+    counted over the whole corpus. Both counts are of distinct texts.
     """
+    digest = F.xxhash64("text")
+    first = spotted.groupBy(digest.alias("digest")).agg(F.min("row").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    copies = staged(spotted.select("row", digest.alias("digest")).join(first, "digest").where("row != first").select("row"), "text-copies")
+    texts = spotted.join(broadcast_if_small(copies), "row", "left_anti")
     start, end = F.col("span")["start"].cast("int"), F.col("span")["end"].cast("int")
-    left = F.greatest(start - reach, F.lit(0))
-    before = F.regexp_replace(F.concat(F.when(left == 0, " ").otherwise(""), F.substring("text", left + 1, start - left)), r"^\S*", "")
-    after = F.regexp_replace(F.concat(F.substring("text", end + 1, F.lit(reach)), F.when(F.char_length("text") <= end + reach, " ").otherwise("")), r"\S*$", "")
-    near = (spotted.where(F.size("spans") > 0).select("text", F.explode("spans").alias("span"))
-            .select(F.col("span")["value"].alias("value"), F.lower(F.concat_ws(" ", before, after)).alias("context")).distinct())
-    together = near.select("value", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))).alias("term")
-                           ).groupBy("value", "term").agg(F.count("*").alias("contexts"))
+    before = F.substring_index(F.substring("text", F.lit(1), start), "\n", -1)
+    after = F.substring_index(F.substring("text", end + 1, F.char_length("text")), "\n", 1)
+    near = texts.where(F.size("spans") > 0).select("row", "text", F.explode("spans").alias("span")).select(
+        "row", F.col("span")["value"].alias("value"), F.lower(F.concat_ws(" ", before, after)).alias("context"))
+    together = near.select("row", "value", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))).alias("term")
+                           ).distinct().groupBy("value", "term").agg(F.count("*").alias("contexts"))
     candidates = staged(together.where(F.col("contexts") >= min_contexts), "candidate-terms")
-    words = spotted.select(F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
+    words = texts.select(F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD), F.lit(0)))).alias("term"))
     known = words.join(broadcast_if_small(candidates.select("term").distinct()), "term", "left_semi")
     spread = known.groupBy("term").agg(F.count("*").alias("documents"))
     left_open = F.log2(F.col("documents") / F.col("contexts"))
