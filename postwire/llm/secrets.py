@@ -27,8 +27,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A name, an assignment sign, and a quoted or bare value.
-PAIR = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]{0,80}+)["']?[ \t]{0,8}+(?::=|=>|=|:)[ \t]{0,8}+(?:"([^"\n]{1,4096})"|'([^'\n]{1,4096})'|([^\s"',;)\]}]++))""", re.ASCII)
+# A name and an assignment sign; its value follows.
+NAMED = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=|:)[ \t]*+""", re.ASCII)
+BARE = re.compile(r"""[^\s"',;)\]}]++""")
+# What a quoted literal holds, up to its closing quote.
+QUOTED = {q: re.compile(rf"[^{q}\\]*+(?:\\.[^{q}\\]*+)*+(?={q})", re.DOTALL) for q in "\"'"}
 
 # How much a part of a name says that its value is secret.
 SENSITIVE = {
@@ -54,15 +57,43 @@ def randomness(literal: str) -> float:
     return min(1.0, bits / 4)
 
 
+def assignments(text: str) -> Iterator[tuple[str, int, int, bool]]:
+    """Names with the place of the value each is given, and whether that is quoted.
+
+    A literal over several lines may start at a stray apostrophe, so what it
+    holds is read for assignments too. Literals in the same kind of quotes
+    never overlap, which keeps the time linear.
+    """
+    at = 0
+    while named := NAMED.search(text, at):
+        at = start = named.end()
+        quote = text[start:start + 1]
+        if quote not in QUOTED:
+            if bare := BARE.match(text, start):
+                at = bare.end()
+                yield named[1], start, at, False
+            continue
+        if text.startswith(3 * quote, start):
+            start, end = start + 3, text.find(3 * quote, start + 3)
+        else:
+            start += 1
+            held = QUOTED[quote].match(text, start)
+            end = held.end() if held else text.find(quote, start)
+        at = start
+        if end > start:
+            yield named[1], start, end, True
+            if "\n" not in text[start:end]:
+                at = end + 1
+
+
 def literals(text: str, least: float = 0.5) -> Iterator[tuple[str, int, int, str, float]]:
     """Literals that sensitive names lead to, through other names where one is assigned to another."""
     places: dict[str, tuple[int, int, str]] = {}
     weight: dict[tuple[int, int, str], tuple[float, str]] = {}
-    for pair in PAIR.finditer(text):
-        name, group = pair[1], pair.lastindex
-        value = pair[group]
-        literal = places.get(value) if group == 4 else None
-        literal = literal or (pair.start(group), pair.end(group), value)
+    for name, start, end, quoted in assignments(text):
+        value = text[start:end]
+        literal = None if quoted else places.get(value)
+        literal = literal or (start, end, value)
         places[name] = literal
         weight[literal] = max(weight.get(literal, (0.0, "")), (sensitivity(name), name))
     for (start, end, value), (sensitive, name) in weight.items():
