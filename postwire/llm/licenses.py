@@ -93,7 +93,7 @@ def licence_scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
     finding = F.struct("label", F.col("first_at").cast("long").alias("first"), F.col("last_at").cast("long").alias("last"),
                        "share")
     # Of overlapping notices, such as two versions of one licence, the fuller one stands.
-    beside = Window.partitionBy("row", "exact").orderBy("first_at", "notice")
+    beside = Window.partitionBy("row", "exact", F.col("label").isNull()).orderBy("first_at", "notice")
     for near in (F.lag, F.lead):
         fuller = ((near("share").over(beside) > F.col("share")) & (near("first_at").over(beside) <= F.col("last_at"))
                   & (near("last_at").over(beside) >= F.col("first_at")))
