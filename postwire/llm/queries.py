@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postwire.llm import decontamination, licenses, packing, passages, quality_model, quality_rules, sanitise, secrets, sharding
+from postwire.llm import decontamination, licenses, packing, passages, quality_model, quality_rules, sanitise, secrets, sharding, whitening
+from postwire.llm import exact_duplicates as exact
 from postwire.llm import near_duplicates as near
 from postwire.llm.tables import staged
 from postwire.sources.tables import read_table
@@ -111,3 +112,16 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The passages that several documents hold, and which copy of each is the one to keep."""
     return passages.repeated_passages(read_table(spark, sf_dir, "documents"))
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of equal texts, its size, and which document of it stays."""
+    found = exact.marked(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "keep_id", F.col("copies").alias("group_size"), "kept", F.col("digest").alias("text_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's whitened coordinates, one row per component, with how well the fit went."""
+    found = whitening.whitened(read_table(spark, sf_dir, "embeddings"))
+    each = found.select("vec_id", "n", "deviation", "identity_error", F.posexplode(F.arrays_zip("whitened", "explained")))
+    return each.select("vec_id", (F.col("pos") + 1).alias("component"), "n", "deviation", "col.whitened", "col.explained", "identity_error")

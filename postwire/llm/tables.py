@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwire.session import new_work_dir
@@ -21,6 +21,22 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str, *order: str) -> DataFrame:
+    """``df``, staged, with ``place``: 0, 1, 2 and so on along ``order``, or in any order if none is given.
+
+    Rows are sorted by ranges, and only the row counts of the written parts
+    meet in one task.
+    """
+    if order:
+        df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = staged(df.withColumn("written_at", F.monotonically_increasing_id()), name)
+    rows = rows.withColumn("part", F.shiftrightunsigned("written_at", 33))
+    counts = rows.groupBy("part").agg(F.count("*").alias("held"))
+    before = counts.select("part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("before"))
+    within = F.col("written_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return rows.join(F.broadcast(before), "part").withColumn("place", F.col("before") + within).drop("part", "before", "written_at")
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with only A-Z lower-cased, so no character changes its place."""
     return F.translate(text, UPPER, UPPER.lower())
