@@ -18,11 +18,9 @@ import sys
 from operator import add
 
 import numpy as np
-from pyspark import cloudpickle
-from pyspark.ml.functions import array_to_vector
+from pyspark import RDD, cloudpickle
 from pyspark.mllib.linalg import DenseMatrix
-from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.mllib.linalg.distributed import BlockMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,25 +44,29 @@ def on_grid(vectors: DataFrame, steps: int = 64, origin: int = 1_000_000) -> Dat
     return good
 
 
-def blocks_of(rows: DataFrame, means: np.ndarray) -> BlockMatrix:
-    """The centred vectors of ``rows`` (``place, x``) as a matrix of blocks as wide as the vectors."""
+def blocks_of(rows: DataFrame, means: np.ndarray, name: str) -> RDD:
+    """The centred vectors of ``rows`` (``place, x``) as numbered blocks, each as wide as the vectors."""
     centred = F.zip_with("x", F.lit(means.tolist()), lambda x, mean: x - mean)
-    vectors = rows.select(F.col("place").alias("index"), array_to_vector(centred).alias("vector"))
-    return IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector").rdd.map(tuple)).toBlockMatrix(ROWS, len(means))
+    placed = rows.select(F.floor(F.col("place") / ROWS).alias("block"), F.struct("place", centred.alias("vector")).alias("row"))
+    columns = len(means)
+    gathered = staged(placed.groupBy("block").agg(F.sort_array(F.collect_list("row")).alias("rows")).select(
+        "block", F.flatten("rows.vector").alias("entries")), name)
+    return gathered.rdd.map(lambda b: ((b[0], 0), DenseMatrix(len(b[1]) // columns, columns, b[1], True)))
 
 
-def scatter(matrix: BlockMatrix, columns: int) -> np.ndarray:
-    """The transpose of ``matrix`` times itself.
+def scatter(blocks: RDD, rows: int, columns: int) -> np.ndarray:
+    """The transpose of a matrix, given by its blocks, times the matrix.
 
     The transposed blocks stand in one row for every ``SLAB`` of them, so the
     product has a part per slab, each made by a task of its own.
     """
     def turned(block):
-        (row, _), m = block
-        return (row // SLAB, row), DenseMatrix(m.numCols, m.numRows, m.toArray().ravel())
+        (number, _), m = block
+        return (number // SLAB, number), DenseMatrix(m.numCols, m.numRows, m.toArray().ravel())
 
-    slabs = BlockMatrix(matrix.blocks.map(turned), columns, ROWS)
-    return slabs.multiply(matrix).blocks.map(lambda b: b[1].toArray()).treeReduce(add)
+    slabs = BlockMatrix(blocks.map(turned), columns, ROWS, columns * -(-rows // (ROWS * SLAB)), rows)
+    product = slabs.multiply(BlockMatrix(blocks, ROWS, columns, rows, columns))
+    return product.blocks.map(lambda b: b[1].toArray()).treeReduce(add)
 
 
 def whitened(vectors: DataFrame, components: int = 16) -> DataFrame:
@@ -86,18 +88,21 @@ def whitened(vectors: DataFrame, components: int = 16) -> DataFrame:
     n, totals = sums[0]["n"], [r["sum"] for r in sums]
     means = np.array([t / n for t in totals])
 
-    centred = blocks_of(fit, means)
-    values, directions = np.linalg.eigh(scatter(centred, len(means)) / n)
+    centred, columns = blocks_of(fit, means, "distinct-blocks"), len(means)
+    values, directions = np.linalg.eigh(scatter(centred, n, columns) / n)
     kept = [i for i in np.argsort(-values)[:components] if values[i] > 1e-12 * values.sum()]
     if not kept:
         return spark.createDataFrame([], SCHEMA)
-    turn = directions[:, kept] / np.sqrt(values[kept])
-    whitening = BlockMatrix(spark.sparkContext.parallelize([((0, 0), DenseMatrix(*turn.shape, turn.ravel(order="F")))], 1), len(means), len(kept))
-    error = np.abs(scatter(centred.multiply(whitening), len(kept)) / n - np.eye(len(kept))).max()
+    turn = (directions[:, kept] / np.sqrt(values[kept])).ravel(order="F")
+    whitening = BlockMatrix(spark.sparkContext.parallelize([((0, 0), DenseMatrix(columns, len(kept), turn))], 1), columns, len(kept), columns, len(kept))
 
-    projected = blocks_of(rows, means).multiply(whitening).blocks.flatMap(
+    def projected(blocks: RDD, rows: int) -> RDD:
+        return BlockMatrix(blocks, ROWS, columns, rows, columns).multiply(whitening).blocks
+
+    error = np.abs(scatter(projected(centred, n), n, len(kept)) / n - np.eye(len(kept))).max()
+    numbered_rows = projected(blocks_of(rows, means, "blocks"), rows.count()).flatMap(
         lambda b: [(b[0][0] * ROWS + i, row) for i, row in enumerate(b[1].toArray().tolist())])
-    coordinates = spark.createDataFrame(projected, "place long, whitened array<double>", verifySchema=False)
+    coordinates = spark.createDataFrame(numbered_rows, "place long, whitened array<double>", verifySchema=False)
     exact = "decimal(38,0)"
     apart = F.zip_with("x", F.lit(totals), lambda x, total: (n * x - total).cast("decimal(19,0)"))
     deviation = F.aggregate(apart, F.lit(0).cast(exact), lambda a, d: (a + d * d).cast(exact)).try_cast("long")
