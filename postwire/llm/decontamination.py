@@ -4,14 +4,13 @@ Texts are turned into templates: numbers, names and units become typed
 placeholders. Windows of template words are hashed and joined with those of the
 benchmark. A document holds a question if it has enough of its windows, and if
 the placeholders are filled consistently: equal values in the question stand
-for equal values in the document, and different ones for different ones. A
-capitalised word that opens a sentence may be a name or not, so windows with one
-are hashed in both readings.
-
-Defined cases: null and empty texts hold nothing; benchmark items of fewer
-words than a window are too short to tell and are left out; repeated documents
-and items are reported each under its id; an empty table on either side gives
-an empty result.
+for equal values in the document, and different ones for different ones. Every
+capitalised word counts as a name, also where it opens a sentence.
+
+Defined cases: null and empty texts hold nothing; benchmark items shorter than
+a window are looked for word for word, and those of fewer than ``SHORTEST``
+words, which any text may hold, not at all; repeated documents and items are
+reported each under its id; an empty table on either side gives an empty result.
 """
 
 from __future__ import annotations
@@ -26,13 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postwire.llm.tables import staged
-from postwire.llm.words import FACTOR, LETTERS, WordHasher, mixed, powers, runs, shingles
+from postwire.llm.words import LETTERS, WordHasher, runs, shingles
 from postwire.operators.common import broadcast_if_small
 
 # Executors get this module's functions by value, so they don't need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WINDOW = 6
+WINDOW, SHORTEST = 6, 3
 NUMBER, NAME, UNIT = 1, 2, 3
 # Texts whose windows are handed to Spark at once.
 CHUNK = 500
@@ -49,59 +48,58 @@ class Templates:
         self.hasher = WordHasher(LETTERS)
         self.units = np.sort([self.hasher(u)[0] for u in UNITS])
 
-    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Template words, where a word may be a name as well, and the words' own hashes."""
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The template words and the words' own hashes."""
         data = np.frombuffer((text or "").encode(), np.uint8)
         digit = (data >= 48) & (data <= 57)
         inside = self.hasher.kinds[data].astype(bool)
         inside[1:-1] |= digit[:-2] & digit[2:] & ((data[1:-1] == 44) | (data[1:-1] == 46))  # as in 1,000.5
         starts, ends = runs(inside)
         words = self.hasher.hashes(data, starts, ends)
-        slots, either = np.zeros(len(words), np.uint8), np.zeros(len(words), bool)
-        if len(words):
-            stops = np.cumsum((data == 10) | (data == 33) | (data == 46) | (data == 63))  # . ! ? and line feed
-            opening = np.ones(len(words), bool)
-            opening[1:] = stops[starts[1:] - 1] > stops[ends[:-1] - 1]
-            first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
-            capital = (first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
-            slots[capital & ~opening] = NAME
-            either = capital & opening
-            slots[digit[starts]] = NUMBER
-            after = np.flatnonzero(slots[:-1] == NUMBER) + 1
-            slots[after[np.isin(words[after], self.units)]] = UNIT
-        return np.where(slots > 0, slots.astype(np.uint64), words), either & (slots == 0), words
-
-
-def readings(words: np.ndarray, either: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of all windows, with every reading of the words that may be names."""
-    if len(words) < size:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    plain = shingles(words, size)
-    near = (np.flatnonzero(either)[:, None] - np.arange(size)).ravel()
-    at = np.unique(near[(near >= 0) & (near < len(plain))])
-    rows, open_ = words[at[:, None] + np.arange(size)], either[at[:, None] + np.arange(size)]
-    for i in range(size):
-        named = rows[open_[:, i]].copy()
-        named[:, i] = NAME
-        at, rows, open_ = np.concatenate([at, at[open_[:, i]]]), np.concatenate([rows, named]), np.concatenate([open_, open_[open_[:, i]]])
-    more = mixed((rows * powers(FACTOR, size)[1:]).sum(axis=1, dtype=np.uint64) + np.uint64(size))
-    new = more != plain[at]
-    return np.concatenate([np.arange(len(plain)), at[new]]).astype(np.int32), np.concatenate([plain, more[new]]).view(np.int64)
-
-
-def template_windows(texts: DataFrame, key: str, size: int) -> DataFrame:
-    """``key``, position and hash of every template window of ``texts``."""
+        if not len(words):
+            return words, words
+        first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
+        slots = np.where((first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E), NAME, 0)
+        numbers = np.flatnonzero(digit[starts])
+        slots[numbers] = NUMBER
+        after = numbers[numbers < len(words) - 1] + 1
+        after = after[slots[after] != NUMBER]
+        slots[after[np.isin(words[after], self.units)]] = UNIT
+        return np.where(slots > 0, slots.astype(np.uint64), words), words
+
+
+def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
+    """``item_id, length, place, window``: hashes of all template windows; of a short question, of all its words as they are."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Hash one batch of questions after another."""
+        template = Templates()
+        for batch in batches:
+            rows = []
+            for item, text in zip(batch["item_id"], batch["text"]):
+                asked, own = template(text)
+                if len(own) >= SHORTEST:
+                    rows.append((item, min(size, len(own)), shingles(asked if len(own) >= size else own, size).view(np.int64)))
+            yield pd.DataFrame(rows, columns=["item_id", "length", "windows"])
+
+    hashed = benchmark.select("item_id", "text").mapInPandas(run, "item_id long, length int, windows array<long>")
+    return hashed.select("item_id", "length", F.posexplode("windows").alias("place", "window"))
+
+
+def document_windows(docs: DataFrame, size: int, short: list[int]) -> DataFrame:
+    """``doc_id, place, window``: hashes of all template windows, and of all runs of as many words as ``short`` questions have."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Hash one batch of texts after another."""
         template = Templates()
         for batch in batches:
             for first in range(0, len(batch), CHUNK):
-                part = batch.iloc[first:first + CHUNK]
-                found = [readings(*template(t)[:2], size) for t in part[key + "_text"]]
-                yield pd.DataFrame({key: part[key], "place": [p for p, _ in found], "window": [w for _, w in found]})
+                rows = []
+                for doc_id, text in zip(batch["doc_id"].iloc[first:first + CHUNK], batch["text"].iloc[first:first + CHUNK]):
+                    asked, own = template(text)
+                    rows += [(doc_id, shingles(w, n).view(np.int64)) for w, n in [(asked, size), *((own, n) for n in short)] if len(w) >= n]
+                yield pd.DataFrame(rows, columns=["doc_id", "windows"])
 
-    hashed = texts.select(key, F.col("text").alias(key + "_text")).mapInPandas(run, f"{key} long, place array<int>, window array<long>")
-    return hashed.select(key, F.explode(F.arrays_zip("place", "window")).alias("w")).select(key, "w.place", "w.window")
+    hashed = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, windows array<long>")
+    return hashed.select("doc_id", F.posexplode("windows").alias("place", "window"))
 
 
 def consistent(template: Templates, document: str, question: str, hits: np.ndarray, size: int, least: float) -> bool:
@@ -111,9 +109,9 @@ def consistent(template: Templates, document: str, question: str, hits: np.ndarr
     Each place that gathers more of them than its surroundings is tried by
     itself, with neighbouring alignments where words were added or left out.
     """
-    _, _, values = template(document)
-    asked, either, own = template(question)
-    slots = (asked <= UNIT) | either
+    _, values = template(document)
+    asked, own = template(question)
+    size, slots = min(size, len(asked)), asked <= UNIT
     needed, reach = least * (len(asked) - size + 1), len(asked) // 2
     shifts, votes = np.unique(hits[:, 0] - hits[:, 1], return_counts=True)
 
@@ -140,9 +138,10 @@ def consistent(template: Templates, document: str, question: str, hits: np.ndarr
 
 def leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: float = 0.5) -> DataFrame:
     """``doc_id, item_id, share``: questions a document holds, with the share of their windows found."""
-    asked = staged(template_windows(benchmark, "item_id", size), "benchmark-windows")
+    asked = staged(benchmark_windows(benchmark, size), "benchmark-windows")
     total = asked.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
-    hits = template_windows(docs, "doc_id", size).join(
+    short = [r["length"] for r in asked.select("length").where(F.col("length") < size).distinct().collect()]
+    hits = document_windows(docs, size, short).join(
         broadcast_if_small(asked.select("item_id", "window", F.col("place").alias("asked_at"))), "window")
     held = hits.groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("place", "asked_at")).alias("hits"))
     share = F.size(F.array_distinct("hits.asked_at")) / F.col("windows")
@@ -157,8 +156,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: floa
                     for d, q, found in zip(batch["text"], batch["question"], batch["hits"])]
             yield batch.loc[np.array(fits, bool), ["doc_id", "item_id", "share"]]
 
-    texts = docs.select("doc_id", "text").join(broadcast_if_small(candidates), "doc_id")
-    return texts.join(benchmark.select("item_id", F.col("text").alias("question")), "item_id").select(
+    texts = docs.select("doc_id", "text").join(broadcast_if_small(candidates.select("doc_id").distinct()), "doc_id", "left_semi")
+    return texts.join(candidates, "doc_id").join(benchmark.select("item_id", F.col("text").alias("question")), "item_id").select(
         "doc_id", "item_id", "share", "hits", "text", "question").mapInPandas(check, "doc_id long, item_id long, share double").distinct()
 
 
