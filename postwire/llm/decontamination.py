@@ -5,7 +5,8 @@ placeholders. Windows of template words are hashed and joined with those of the
 benchmark. A document holds a question if it has enough of its windows, and if
 the placeholders are filled consistently: equal values in the question stand
 for equal values in the document, and different ones for different ones. Every
-capitalised word counts as a name, also where it opens a sentence.
+capitalised word counts as a name, also where it opens a sentence. Texts in
+capitals show no names, so they are compared word for word as well.
 
 Defined cases: null and empty texts hold nothing; benchmark items shorter than
 a window are looked for word for word, and those of fewer than ``SHORTEST``
@@ -48,37 +49,42 @@ class Templates:
         self.hasher = WordHasher(LETTERS)
         self.units = np.sort([self.hasher(u)[0] for u in UNITS])
 
-    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """The template words and the words' own hashes."""
+    def __call__(self, text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
+        """The template words, the words' own hashes, and how many words begin with two capitals."""
         data = np.frombuffer((text or "").encode(), np.uint8)
         digit = (data >= 48) & (data <= 57)
         inside = self.hasher.kinds[data].astype(bool)
         inside[1:-1] |= digit[:-2] & digit[2:] & ((data[1:-1] == 44) | (data[1:-1] == 46))  # as in 1,000.5
         starts, ends = runs(inside)
-        words = self.hasher.hashes(data, starts, ends)
+        accented = np.flatnonzero(data[:-1] == 0xC3) + 1
+        accented = accented[(data[accented] >= 0x80) & (data[accented] <= 0x9E)]
+        lower = data.copy()
+        lower[accented] += 32  # the capitals from À to Þ
+        words = self.hasher.hashes(lower, starts, ends)
         if not len(words):
-            return words, words
+            return words, words, 0
         first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
+        loud = int(np.count_nonzero((first >= 65) & (first <= 90) & (second >= 65) & (second <= 90)))
         slots = np.where((first >= 65) & (first <= 90) | (first == 0xC3) & (second >= 0x80) & (second <= 0x9E), NAME, 0)
         numbers = np.flatnonzero(digit[starts])
         slots[numbers] = NUMBER
         after = numbers[numbers < len(words) - 1] + 1
         after = after[slots[after] != NUMBER]
         slots[after[np.isin(words[after], self.units)]] = UNIT
-        return np.where(slots > 0, slots.astype(np.uint64), words), words
+        return np.where(slots > 0, slots.astype(np.uint64), words), words, loud
 
 
 def benchmark_windows(benchmark: DataFrame, size: int) -> DataFrame:
-    """``item_id, length, place, window``: hashes of all template windows; of a short question, of all its words as they are."""
+    """``item_id, length, place, window``: hashes of all windows, as templates and word for word; of a short question, of all its words."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Hash one batch of questions after another."""
         template = Templates()
         for batch in batches:
             rows = []
             for item, text in zip(batch["item_id"], batch["text"]):
-                asked, own = template(text)
+                asked, own, _ = template(text)
                 if len(own) >= SHORTEST:
-                    rows.append((item, min(size, len(own)), shingles(asked if len(own) >= size else own, size).view(np.int64)))
+                    rows += [(item, min(size, len(own)), shingles(w, size).view(np.int64)) for w in ([asked, own] if len(own) >= size else [own])]
             yield pd.DataFrame(rows, columns=["item_id", "length", "windows"])
 
     hashed = benchmark.select("item_id", "text").mapInPandas(run, "item_id long, length int, windows array<long>")
@@ -94,8 +100,9 @@ def document_windows(docs: DataFrame, size: int, short: list[int]) -> DataFrame:
             for first in range(0, len(batch), CHUNK):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"].iloc[first:first + CHUNK], batch["text"].iloc[first:first + CHUNK]):
-                    asked, own = template(text)
-                    rows += [(doc_id, shingles(w, n).view(np.int64)) for w, n in [(asked, size), *((own, n) for n in short)] if len(w) >= n]
+                    asked, own, loud = template(text)
+                    wanted = [(asked, size), *([(own, size)] if loud >= size else []), *((own, n) for n in short)]
+                    rows += [(doc_id, shingles(w, n).view(np.int64)) for w, n in wanted if len(w) >= n]
                 yield pd.DataFrame(rows, columns=["doc_id", "windows"])
 
     hashed = docs.select("doc_id", "text").mapInPandas(run, "doc_id long, windows array<long>")
@@ -109,8 +116,8 @@ def consistent(template: Templates, document: str, question: str, hits: np.ndarr
     Each place that gathers more of them than its surroundings is tried by
     itself, with neighbouring alignments where words were added or left out.
     """
-    _, values = template(document)
-    asked, own = template(question)
+    _, values, _ = template(document)
+    asked, own, _ = template(question)
     size, slots = min(size, len(asked)), asked <= UNIT
     needed, reach = least * (len(asked) - size + 1), len(asked) // 2
     shifts, votes = np.unique(hits[:, 0] - hits[:, 1], return_counts=True)
@@ -142,7 +149,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW, least: floa
     total = asked.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
     short = [r["length"] for r in asked.select("length").where(F.col("length") < size).distinct().collect()]
     hits = document_windows(docs, size, short).join(
-        broadcast_if_small(asked.select("item_id", "window", F.col("place").alias("asked_at"))), "window")
+        broadcast_if_small(asked.select("item_id", "window", F.col("place").alias("asked_at")).distinct()), "window")
     held = hits.groupBy("doc_id", "item_id").agg(F.collect_set(F.struct("place", "asked_at")).alias("hits"))
     share = F.size(F.array_distinct("hits.asked_at")) / F.col("windows")
     candidates = staged(held.join(total, "item_id").where(share >= least).select(

@@ -1,16 +1,18 @@
-"""Passages repeated across documents, wherever in a text they stand.
+"""Passages repeated across documents, found by MinHash banding of paragraphs.
 
-A passage counts from ``size`` words on. Every run of ``size`` words that
-another document holds word for word is found: runs are compared by hash, each
-with the first document that has it, so no pairs are formed however common a
-passage is. To spare texts without repeats, only runs around a shorter shared
-run are hashed; those are picked so that equal runs always share one.
+What counts as a paragraph follows from the texts. A stretch of words that other
+documents hold too, run by run of ``SEED`` words, is one, also where a few words
+in between differ. So are its parts between line breaks and between such
+differences, since another document may hold only a part. Stretches of fewer
+than ``size`` words are left alone.
 
-From these equal runs, passages are extended in both texts past changed, added
-and left-out words, as long as the whole stays ``percent`` similar by its
-shingles. A passage of ``2 * size`` words with so few changes always has an
-equal run to start from. The first copy by document and place stays; the others
-are to be removed.
+The paragraphs are sketched, joined where they agree in a MinHash band, verified
+by exact Jaccard similarity of their five-word shingles and clustered by
+connected components. One copy of each cluster stays, the first by document and
+place; the others are to be removed.
+
+To spare texts without repeats, only runs around a few picked ones are compared
+closely; they are picked so that any two equal stretches of ``size`` words share one.
 
 Defined cases: null texts and texts shorter than a passage have none; repeats
 within one document alone don't count; rows with the same ``doc_id`` are one
@@ -28,17 +30,19 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postwire.llm.tables import staged
-from postwire.llm.words import WordHasher, shingles
+from postwire.llm.near_duplicates import linked
+from postwire.llm.tables import numbered, staged
+from postwire.llm.words import WordHasher, runs, shingles
 from postwire.operators.common import broadcast_if_small
 
 # Executors get this module's functions by value, so they don't need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SIZE, SHINGLE = 25, 5
+# Words of a passage at least, words of a compared run, and differing words that a passage may go on past.
+SIZE, SEED, BRIDGE = 25, 8, 3
 
-# Runs handed to Spark at once.
-CHUNK = 500_000
+# Runs and characters handed to Spark at once.
+CHUNK, TEXT = 500_000, 8_000_000
 
 
 def sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -62,114 +66,103 @@ def anchors(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def seeds(docs: DataFrame, size: int) -> DataFrame:
-    """Per document: places and hashes of short runs, at least one of them in every run of ``size`` words."""
-    short = size // 2 + 1
-
+    """``doc_id``, places and hashes of picked runs, at least one of them in every stretch of ``size`` words."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Pick the short runs of one batch of texts after another."""
+        """Pick the runs of one batch of texts after another."""
         hashed = WordHasher()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 words = hashed(text)
                 if len(words) >= size:
-                    grams = shingles(words, short)
-                    at = anchors(grams, size - short + 1)
+                    grams = shingles(words, SEED)
+                    at = anchors(grams, size - SEED + 1)
                     rows.append((doc_id, at, grams[at].view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "place", "seed"])
+            yield pd.DataFrame(rows, columns=["doc_id", "place", "run"])
 
-    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, place array<int>, seed array<long>")
+    return docs.select("doc_id", "text").mapInPandas(run, "doc_id long, place array<int>, run array<long>")
 
 
-def equal_runs(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``doc_id, n_words``, places and hashes of all runs of ``size`` words around the ``wanted`` seeds (``doc_id, places``)."""
-    before = size - size // 2 - 1
+def runs_around(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """``doc_id``, places and hashes of all runs near the ``wanted`` ones (``doc_id, places``)."""
+    reach = np.arange(-size - SEED, size + SEED + 1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Hash the runs of one batch of texts after another."""
-        hashed, columns = WordHasher(), ["doc_id", "n_words", "place", "run"]
+        hashed, columns = WordHasher(), ["doc_id", "place", "run"]
         for batch in batches:
             rows, held = [], 0
             for doc_id, places, text in zip(batch["doc_id"], batch["places"], batch["text"]):
-                words = hashed(text)
-                if len(words) < size:
-                    continue
-                near = np.asarray(places, np.int64)[:, None] - np.arange(before + 1)
-                at = np.unique(near[(near >= 0) & (near <= len(words) - size)])
-                rows.append((doc_id, len(words), at, shingles(words, size)[at].view(np.int64)))
+                grams = shingles(hashed(text), SEED)
+                near = np.zeros(len(grams), bool)
+                around = (np.asarray(places, np.int64)[:, None] + reach).ravel()
+                near[around[(around >= 0) & (around < len(grams))]] = True
+                at = np.flatnonzero(near)
+                rows.append((doc_id, at, grams[at].view(np.int64)))
                 held += len(at)
                 if held >= CHUNK:
                     yield pd.DataFrame(rows, columns=columns)
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id").select("doc_id", "places", "text").mapInPandas(
-        run, "doc_id long, n_words int, place array<int>, run array<long>")
+    return docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "places", "text").mapInPandas(
+        run, "doc_id long, place array<int>, run array<long>")
+
 
+def shared(each: DataFrame) -> DataFrame:
+    """The runs that several documents hold."""
+    return each.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("run")
 
-def further(words: tuple[np.ndarray, np.ndarray], grams: tuple[np.ndarray, np.ndarray], starts: tuple[int, int],
-            ends: tuple[int, int], percent: int) -> tuple[int, int]:
-    """The furthest ends up to which two texts stay ``percent`` similar from ``starts`` on.
 
-    Of two equal parts around a change, the longer one reaches the other; so
-    what may be lost is reckoned for a passage of twice the length so far.
+def stretches(covered: np.ndarray, breaks: np.ndarray, size: int) -> set[tuple[int, int]]:
+    """Starts and ends of the covered stretches and of their parts, from ``size`` words on.
+
+    ``covered`` has a 1 for each word that starts a shared run; ``breaks`` are the words after a line break.
     """
-    (a, b), (left, right), (i, j) = words, grams, ends
-    best, lost = ends, 0
-    while True:
-        n = min(len(a) - i, len(b) - j)
-        differ = np.flatnonzero(a[i:i + n] != b[j:j + n])
-        same = int(differ[0]) if len(differ) else n
-        i, j = i + same, j + same
-        mine, other = (np.unique(g[s:e - SHINGLE + 1]) for g, s, e in ((left, starts[0], i), (right, starts[1], j)))
-        common = len(np.intersect1d(mine, other, assume_unique=True))
-        if 100 * common >= percent * (len(mine) + len(other) - common):
-            best = i, j
-        room = 2 * common * (100 - percent) // percent - lost - 2 * (SHINGLE - 1)
-        if room < 1 or i >= len(left) or j >= len(right):
-            return best
-        _, skipped, passed = np.intersect1d(left[i:i + room + 1], right[j:j + room + 1], return_indices=True)
-        if not len(skipped) or (skipped + passed).min() > room:
-            return best
-        nearest = np.argmin(skipped + passed)
-        i, j = i + int(skipped[nearest]), j + int(passed[nearest])
-        lost += int(skipped[nearest] + passed[nearest]) + 2 * (SHINGLE - 1)
-
-
-def extended(a: np.ndarray, b: np.ndarray, start: int, end: int, shift: int, percent: int) -> tuple[int, int]:
-    """Where the passage around ``a[start:end]``, equal to ``b`` at ``shift``, starts and ends in ``a``."""
-    if start + shift < 0 or not np.array_equal(a[start:end], b[start + shift:end + shift]):
-        return start, end  # another text under the same doc_id
-    grams = shingles(a, SHINGLE), shingles(b, SHINGLE)
-    ends = further((a, b), grams, (start, start + shift), (end, end + shift), percent)
-    back = further((a[::-1], b[::-1]), (grams[0][::-1], grams[1][::-1]), (len(a) - ends[0], len(b) - ends[1]),
-                   (len(a) - start, len(b) - start - shift), percent)
-    return len(a) - back[0], ends[0]
-
-
-def passages_of(aligned: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, removed, copy_of, first_word, end``: the passages around equal runs, extended on both texts."""
+    edges = np.zeros(len(covered) + 1, np.int64)
+    starts = np.flatnonzero(covered)
+    np.add.at(edges, starts, 1)
+    np.add.at(edges, np.minimum(starts + SEED, len(covered)), -1)
+    firsts, ends = runs((np.cumsum(edges[:-1]) > 0).astype(np.uint8))
+    if not len(firsts):
+        return set()
+    apart = np.flatnonzero(firsts[1:] - ends[:-1] > BRIDGE)
+    wholes = zip(firsts[np.r_[0, apart + 1]].tolist(), ends[np.r_[apart, -1]].tolist())
+    # Side by side without a common run, two stretches may stem from different documents.
+    parted = starts[1:][np.diff(starts) >= SEED]
+    cuts = np.unique(np.concatenate([breaks, firsts, ends, parted]))
+    found = set()
+    for first, end in wholes:
+        inner = [first, *cuts[(cuts > first) & (cuts < end)].tolist(), end] if len(cuts) else [first, end]
+        found.update((a, b) for a, b in [(first, end), *zip(inner, inner[1:])] if b - a >= size)
+    return found
+
+
+def paragraphs(docs: DataFrame, places: DataFrame, size: int) -> DataFrame:
+    """``doc_id, first_word, n_words, text`` of the paragraphs around the shared runs at ``places`` (``doc_id, blocks``)."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Extend the runs of one batch of text pairs after another."""
-        hashed = WordHasher()
+        """Cut one batch of texts after another."""
+        kinds, columns = WordHasher().kinds, ["doc_id", "first_word", "n_words", "text"]
         for batch in batches:
-            rows = []
-            for doc_id, runs, text, other in batch.itertuples(index=False):
-                a, b = hashed(text), hashed(other)
-                for one in runs:
-                    places = np.sort(np.concatenate([64 * p["block"] + np.flatnonzero(
-                        np.int64(p["bits"]) >> np.arange(64) & 1) for p in one["blocks"]]))
-                    cuts = np.flatnonzero(np.diff(places) > 1)
-                    for start, last in zip(places[np.r_[0, cuts + 1]].tolist(), places[np.r_[cuts, -1]].tolist()):
-                        rows.append((doc_id, one["removed"], one["copy_of"], *extended(a, b, start, last + size, one["shift"], percent)))
-            yield pd.DataFrame(rows, columns=["doc_id", "removed", "copy_of", "first_word", "end"])
-
-    texts = docs.select("doc_id", "text")
-    others = texts.select(F.col("doc_id").alias("other"), F.col("text").alias("other_text"))
-    pairs = broadcast_if_small(staged(aligned.groupBy("doc_id", "other").agg(
-        F.collect_list(F.struct("removed", "copy_of", "shift", "blocks")).alias("runs")), "text-pairs"))
-    return texts.join(pairs, "doc_id").join(others, "other").select("doc_id", "runs", "text", "other_text").mapInPandas(
-        run, "doc_id long, removed boolean, copy_of long, first_word int, end int")
+            rows, held = [], 0
+            for doc_id, blocks, text in zip(batch["doc_id"], batch["blocks"], batch["text"]):
+                data = np.frombuffer((text or "").encode(), np.uint8)
+                starts, ends = runs(kinds[data])
+                covered = np.zeros(len(starts) + 64, bool)
+                for b in blocks:
+                    if 64 * b["block"] < len(starts):
+                        covered[64 * b["block"]:64 * b["block"] + 64] = np.int64(b["bits"]) >> np.arange(64) & 1
+                breaks = np.unique(np.searchsorted(starts, np.flatnonzero(data == 10)))
+                for first, end in stretches(covered[:len(starts)], breaks, size):
+                    rows.append((doc_id, first, end - first, data[starts[first]:ends[end - 1]].tobytes().decode()))
+                    held += len(rows[-1][3])
+                if held >= TEXT:
+                    yield pd.DataFrame(rows, columns=columns)
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns)
+
+    return docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "blocks", "text").mapInPandas(
+        run, "doc_id long, first_word int, n_words int, text string")
 
 
 def repeated_passages(docs: DataFrame, size: int = SIZE, percent: int = 80) -> DataFrame:
@@ -178,34 +171,30 @@ def repeated_passages(docs: DataFrame, size: int = SIZE, percent: int = 80) -> D
     ``removed`` is false where the passage is the copy that stays; ``copy_of``
     is the document with that copy.
     """
-    picked = staged(seeds(docs, size), "seeds").select("doc_id", F.explode(F.arrays_zip("place", "seed")).alias("s")).select("doc_id", "s.*")
-    shared = staged(picked.groupBy("seed").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("seed"), "shared-seeds")
-    wanted = staged(picked.join(broadcast_if_small(shared), "seed").groupBy("doc_id").agg(F.collect_set("place").alias("places")), "seed-places")
-    each = staged(equal_runs(docs, wanted, size), "runs").select("doc_id", "n_words", F.explode(F.arrays_zip("place", "run")).alias("r")).select(
-        "doc_id", "n_words", "r.*")
-    # Aggregated by document first, so that only numbers are compared and no rows are sorted.
-    once = each.groupBy("run", "doc_id").agg(F.min("place").alias("place"))
-    held = staged(once.groupBy("run").agg(
-        F.min("doc_id").alias("first"), F.min_by("place", "doc_id").alias("first_place"),
-        F.max("doc_id").alias("last"), F.max_by("place", "doc_id").alias("last_place")).where("first != last"), "shared-runs")
-
-    # Runs side by side in the same two documents are one row, with a bit for each place.
-    own = F.col("doc_id") == F.col("first")
-    bits = each.join(broadcast_if_small(held), "run").groupBy(
-        "doc_id", "n_words", (~own | (F.col("place") != F.col("first_place"))).alias("removed"), F.col("first").alias("copy_of"),
-        F.when(own, F.col("last")).otherwise(F.col("first")).alias("other"),
-        (F.when(own, F.col("last_place")).otherwise(F.col("first_place")) - F.col("place")).alias("shift"), F.shiftright("place", 6).alias("block")).agg(
+    picked = staged(seeds(docs, size), "seeds").select("doc_id", F.explode(F.arrays_zip("place", "run")).alias("s")).select("doc_id", "s.*")
+    wanted = staged(picked.join(broadcast_if_small(staged(shared(picked), "shared-seeds")), "run").groupBy("doc_id").agg(
+        F.collect_list("place").alias("places")), "seed-places")
+    each = staged(runs_around(docs, wanted, size), "runs").select("doc_id", F.explode(F.arrays_zip("place", "run")).alias("r")).select("doc_id", "r.*")
+    # Places side by side are one row, with a bit for each.
+    bits = each.join(shared(each), "run").groupBy("doc_id", F.shiftright("place", 6).alias("block")).agg(
         F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits"))
-    aligned = staged(bits.groupBy("doc_id", "n_words", "removed", "copy_of", "other", "shift").agg(
-        F.collect_list(F.struct("block", "bits")).alias("blocks"), F.sum(F.bit_count("bits")).alias("runs")), "aligned-runs")
-
-    whole = F.col("runs") == F.col("n_words") - size + 1  # nothing is left to extend to
-    found = aligned.where(whole).select("doc_id", "removed", "copy_of", F.lit(0).alias("first_word"), F.col("n_words").alias("end")).union(
-        passages_of(aligned.where(~whole), docs, size, percent))
+    places = staged(bits.groupBy("doc_id").agg(F.collect_list(F.struct("block", "bits")).alias("blocks")), "shared-places")
+
+    cut = numbered(staged(paragraphs(docs, places, size), "paragraphs"), "numbered-paragraphs", "doc_id", "first_word", "n_words")
+    cut = cut.withColumnRenamed("doc_id", "of")
+    clusters = linked(cut.select(F.col("place").alias("doc_id"), "text"), percent=percent).select(F.col("doc_id").alias("place"), "component_id")
+    held = staged(cut.select("of", "first_word", "n_words", "place").join(clusters, "place"), "clusters")
+    held = held.withColumn("end", F.col("first_word") + F.col("n_words"))
+    several = held.groupBy("component_id").agg(
+        F.min("of").alias("copy_of"), F.max("of").alias("last"), F.min(F.struct("place", "first_word", "end")).alias("stays")).where("copy_of != last")
+    # A paragraph and its parts may be in one cluster; those that overlap the copy that stays are that copy.
+    same = (F.col("of") == F.col("copy_of")) & (F.col("first_word") < F.col("stays")["end"]) & (F.col("end") > F.col("stays")["first_word"])
+    found = held.join(several.drop("last"), "component_id").select(
+        F.col("of").alias("doc_id"), "first_word", "end", (~same).alias("removed"), "copy_of")
     along = Window.partitionBy("doc_id", "removed").orderBy("first_word", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
     apart = F.coalesce(F.col("first_word") > reached, F.lit(True)).cast("int")
-    return found.withColumn("apart", apart).withColumn("run", F.sum("apart").over(along.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
-        "doc_id", "removed", "run").agg(
+    return found.withColumn("apart", apart).withColumn("part", F.sum("apart").over(along.rowsBetween(Window.unboundedPreceding, 0))).groupBy(
+        "doc_id", "removed", "part").agg(
         F.min("first_word").alias("first_word"), (F.max("end") - F.min("first_word")).alias("n_words"),
         F.min("copy_of").alias("copy_of")).select("doc_id", "first_word", "n_words", "removed", "copy_of")
