@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from postwire.llm.near_duplicates import linked
 from postwire.llm.tables import numbered, staged
-from postwire.llm.words import WordHasher, runs, shingles
+from postwire.llm.words import WordHasher, mixed, runs, shingles
 from postwire.operators.common import broadcast_if_small
 
 # Executors get this module's functions by value, so they don't need this package.
@@ -84,29 +84,44 @@ def seeds(docs: DataFrame, size: int) -> DataFrame:
 
 
 def runs_around(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """``doc_id``, places and hashes of all runs near the ``wanted`` ones (``doc_id, places``)."""
+    """``doc_id``, places, lengths and hashes of the runs that may be shared around the ``wanted`` ones (``doc_id, places``).
+
+    From one wanted run to the next picked one that is wanted too, the whole
+    stretch is one run; elsewhere, each run of ``SEED`` words nearby counts.
+    """
     reach = np.arange(-size - SEED, size + SEED + 1)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Hash the runs of one batch of texts after another."""
-        hashed, columns = WordHasher(), ["doc_id", "place", "run"]
+        hashed, columns = WordHasher(), ["doc_id", "place", "length", "run"]
         for batch in batches:
             rows, held = [], 0
             for doc_id, places, text in zip(batch["doc_id"], batch["places"], batch["text"]):
-                grams = shingles(hashed(text), SEED)
-                near = np.zeros(len(grams), bool)
-                around = (np.asarray(places, np.int64)[:, None] + reach).ravel()
-                near[around[(around >= 0) & (around < len(grams))]] = True
-                at = np.flatnonzero(near)
-                rows.append((doc_id, at, grams[at].view(np.int64)))
-                held += len(at)
+                words = hashed(text)
+                grams, places = shingles(words, SEED), np.unique(places).astype(np.int64)
+                picked = anchors(grams, size - SEED + 1)
+                both = np.isin(picked, places)
+                starts, lasts = picked[:-1][both[:-1] & both[1:]], picked[1:][both[:-1] & both[1:]]
+                sums = np.zeros(len(words) + 1, np.uint64)
+                np.cumsum(words * hashed.up[:len(words)], out=sums[1:])
+                lengths = lasts + SEED - starts
+                linked_runs = mixed((sums[lasts + SEED] - sums[starts]) * hashed.down[starts] + lengths.astype(np.uint64))
+                near = np.zeros(len(grams) + 1, np.int64)
+                around = (places[:, None] + reach).ravel()
+                near[around[(around >= 0) & (around < len(grams))]] = 1
+                inside = np.zeros(len(grams) + 1, np.int64)
+                np.add.at(inside, starts, 1)
+                np.add.at(inside, lasts + 1, -1)
+                at = np.flatnonzero(near & (np.cumsum(inside) == 0))
+                rows.append((doc_id, np.r_[starts, at], np.r_[lengths, np.full(len(at), SEED)], np.r_[linked_runs, grams[at]].view(np.int64)))
+                held += len(rows[-1][1])
                 if held >= CHUNK:
                     yield pd.DataFrame(rows, columns=columns)
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=columns)
 
     return docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "places", "text").mapInPandas(
-        run, "doc_id long, place array<int>, run array<long>")
+        run, "doc_id long, place array<int>, length array<int>, run array<long>")
 
 
 def shared(each: DataFrame) -> DataFrame:
@@ -114,46 +129,42 @@ def shared(each: DataFrame) -> DataFrame:
     return each.groupBy("run").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("run")
 
 
-def stretches(covered: np.ndarray, breaks: np.ndarray, size: int) -> set[tuple[int, int]]:
-    """Starts and ends of the covered stretches and of their parts, from ``size`` words on.
+def stretches(starts: np.ndarray, ends: np.ndarray, breaks: np.ndarray, size: int) -> set[tuple[int, int]]:
+    """Starts and ends of the stretches that shared runs cover, and of their parts, from ``size`` words on.
 
-    ``covered`` has a 1 for each word that starts a shared run; ``breaks`` are the words after a line break.
+    The runs are in order of their starts; ``breaks`` are the words after a line break.
     """
-    edges = np.zeros(len(covered) + 1, np.int64)
-    starts = np.flatnonzero(covered)
-    np.add.at(edges, starts, 1)
-    np.add.at(edges, np.minimum(starts + SEED, len(covered)), -1)
-    firsts, ends = runs((np.cumsum(edges[:-1]) > 0).astype(np.uint8))
-    if not len(firsts):
+    if not len(starts):
         return set()
-    apart = np.flatnonzero(firsts[1:] - ends[:-1] > BRIDGE)
-    wholes = zip(firsts[np.r_[0, apart + 1]].tolist(), ends[np.r_[apart, -1]].tolist())
+    reached = np.maximum.accumulate(ends)
+    gaps = np.flatnonzero(starts[1:] > reached[:-1])
+    firsts, lasts = starts[np.r_[0, gaps + 1]], reached[np.r_[gaps, -1]]
+    apart = np.flatnonzero(firsts[1:] - lasts[:-1] > BRIDGE)
     # Side by side without a common run, two stretches may stem from different documents.
-    parted = starts[1:][np.diff(starts) >= SEED]
-    cuts = np.unique(np.concatenate([breaks, firsts, ends, parted]))
+    parted = starts[1:][reached[:-1] - starts[1:] < SEED - 1]
+    cuts = np.unique(np.concatenate([breaks, firsts, lasts, parted]))
     found = set()
-    for first, end in wholes:
-        inner = [first, *cuts[(cuts > first) & (cuts < end)].tolist(), end] if len(cuts) else [first, end]
+    for first, end in zip(firsts[np.r_[0, apart + 1]].tolist(), lasts[np.r_[apart, -1]].tolist()):
+        inner = [first, *cuts[np.searchsorted(cuts, first, "right"):np.searchsorted(cuts, end)].tolist(), end]
         found.update((a, b) for a, b in [(first, end), *zip(inner, inner[1:])] if b - a >= size)
     return found
 
 
 def paragraphs(docs: DataFrame, places: DataFrame, size: int) -> DataFrame:
-    """``doc_id, first_word, n_words, text`` of the paragraphs around the shared runs at ``places`` (``doc_id, blocks``)."""
+    """``doc_id, first_word, n_words, text`` of the paragraphs that the shared runs (``doc_id, places, runs``) cover."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Cut one batch of texts after another."""
         kinds, columns = WordHasher().kinds, ["doc_id", "first_word", "n_words", "text"]
         for batch in batches:
             rows, held = [], 0
-            for doc_id, blocks, text in zip(batch["doc_id"], batch["blocks"], batch["text"]):
+            for doc_id, places, wider, text in zip(batch["doc_id"], batch["places"], batch["runs"], batch["text"]):
                 data = np.frombuffer((text or "").encode(), np.uint8)
                 starts, ends = runs(kinds[data])
-                covered = np.zeros(len(starts) + 64, bool)
-                for b in blocks:
-                    if 64 * b["block"] < len(starts):
-                        covered[64 * b["block"]:64 * b["block"] + 64] = np.int64(b["bits"]) >> np.arange(64) & 1
+                places = np.array([*((p, p + SEED) for p in places), *((r["place"], r["place"] + r["length"]) for r in wider if r["place"] is not None)])
+                places = places[places[:, 1] <= len(starts)]
+                places = places[np.argsort(places[:, 0], kind="stable")]
                 breaks = np.unique(np.searchsorted(starts, np.flatnonzero(data == 10)))
-                for first, end in stretches(covered[:len(starts)], breaks, size):
+                for first, end in stretches(places[:, 0], places[:, 1], breaks, size):
                     rows.append((doc_id, first, end - first, data[starts[first]:ends[end - 1]].tobytes().decode()))
                     held += len(rows[-1][3])
                 if held >= TEXT:
@@ -161,7 +172,7 @@ def paragraphs(docs: DataFrame, places: DataFrame, size: int) -> DataFrame:
                     rows, held = [], 0
             yield pd.DataFrame(rows, columns=columns)
 
-    return docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "blocks", "text").mapInPandas(
+    return docs.select("doc_id", "text").join(places, "doc_id").select("doc_id", "places", "runs", "text").mapInPandas(
         run, "doc_id long, first_word int, n_words int, text string")
 
 
@@ -174,11 +185,9 @@ def repeated_passages(docs: DataFrame, size: int = SIZE, percent: int = 80) -> D
     picked = staged(seeds(docs, size), "seeds").select("doc_id", F.explode(F.arrays_zip("place", "run")).alias("s")).select("doc_id", "s.*")
     wanted = staged(picked.join(broadcast_if_small(staged(shared(picked), "shared-seeds")), "run").groupBy("doc_id").agg(
         F.collect_list("place").alias("places")), "seed-places")
-    each = staged(runs_around(docs, wanted, size), "runs").select("doc_id", F.explode(F.arrays_zip("place", "run")).alias("r")).select("doc_id", "r.*")
-    # Places side by side are one row, with a bit for each.
-    bits = each.join(shared(each), "run").groupBy("doc_id", F.shiftright("place", 6).alias("block")).agg(
-        F.bit_or(F.expr("shiftleft(1L, place & 63)")).alias("bits"))
-    places = staged(bits.groupBy("doc_id").agg(F.collect_list(F.struct("block", "bits")).alias("blocks")), "shared-places")
+    each = staged(runs_around(docs, wanted, size), "runs").select("doc_id", F.explode(F.arrays_zip("place", "length", "run")).alias("r")).select("doc_id", "r.*")
+    wider = each.join(shared(each), "run").groupBy("doc_id").agg(F.collect_list(F.struct("place", "length")).alias("runs"))
+    places = staged(wanted.join(wider, "doc_id", "left").select("doc_id", "places", F.coalesce("runs", F.array().cast("array<struct<place:int,length:int>>")).alias("runs")), "shared-places")
 
     cut = numbered(staged(paragraphs(docs, places, size), "paragraphs"), "numbered-paragraphs", "doc_id", "first_word", "n_words")
     cut = cut.withColumnRenamed("doc_id", "of")
