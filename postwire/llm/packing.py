@@ -31,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 WINDOW = 4096
 END_ID = 2
 CACHED_WORDS = 1_000_000
+CACHED_LENGTH = 64
 
 
 class WordIds(dict):
@@ -67,7 +68,8 @@ class WordIds(dict):
             ids = self[word.lower()] if not word.islower() else np.array([t.id for t in self.merges.tokenize(word)], "<u4").tobytes()
         else:
             ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        self[word] = ids
+        if len(word) <= CACHED_LENGTH:  # texts without spaces are one word each
+            self[word] = ids
         return ids
 
 

@@ -1,12 +1,15 @@
 """Credentials in source and configuration text, found by reading it as assignments.
 
 Known credential shapes are matched by pattern. Beyond them, texts are read as
-pairs of a name and a literal (``name = "literal"``, ``name: literal``, JSON
-and shell forms). A name that is assigned another name takes over its literal,
-and each literal is scored by how sensitive the names are that lead to it.
-
-Defined cases: a null text is empty and has no findings; repeated rows are
-scanned one by one; an empty table gives an empty result.
+pairs of a name and a literal: assignments with or without a type, JSON and
+shell forms, subscripts, YAML blocks and XML elements; of literals that are
+added up, each part counts. A name that is assigned another name takes over its
+literal, wherever in the text that is defined, and each literal is scored by how
+sensitive the names are that lead to it.
+
+Defined cases: a null text is empty and has no findings; texts of any length are
+read whole, in time linear in it; repeated rows are scanned one by one; columns
+other than ``doc_id`` and ``text`` are not read; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,8 +30,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A name and an assignment sign; its value follows.
-NAMED = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=|:)[ \t]*+""", re.ASCII)
+# A name, an assignment sign, with a type before it or not, and the prefix of a quoted literal; the value follows.
+NAMED = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?\]?[ \t]*+
+    (?::[ \t]*+[A-Za-z_][\w.]*+(?:\[[\w., |]*+\])?+(?:[ ]\|[ ]\w++)*+[ \t]++=[ \t]*+(?=[rbfuRBFU]{0,2}["'])|:=|=>|=|:)
+    [ \t]*+(?:[rbfuRBFU]{1,2}(?=["']))?""", re.ASCII | re.VERBOSE)
+# What goes on after a literal with another one, and the lines of a YAML block value.
+ADDED = re.compile(r"""[ \t]*+\+[ \t]*+[rbfuRBFU]{0,2}(?=["'])""")
+BLOCK = re.compile(r"[|>][+-]?[ \t]*+\n([ \t]++)(?=\S)")
+ELEMENT = re.compile(r"<([A-Za-z_][\w.-]*+)>([^<]++)</\1>", re.ASCII)
 BARE = re.compile(r"""[^\s"',;)\]}]++""")
 # What a quoted literal holds, up to its closing quote.
 QUOTED = {q: re.compile(rf"[^{q}\\]*+(?:\\.[^{q}\\]*+)*+(?={q})", re.DOTALL) for q in "\"'"}
@@ -64,14 +73,27 @@ def assignments(text: str) -> Iterator[tuple[str, int, int, bool]]:
     holds is read for assignments too. Literals in the same kind of quotes
     never overlap, which keeps the time linear.
     """
-    at = 0
-    while named := NAMED.search(text, at):
-        at = start = named.end()
+    at, name = 0, None
+    while True:
+        added = ADDED.match(text, at) if name else None
+        if not added:
+            named = NAMED.search(text, at)
+            if not named:
+                break
+            name = named[1]
+        at = start = (added or named).end()
         quote = text[start:start + 1]
         if quote not in QUOTED:
-            if bare := BARE.match(text, start):
+            if block := BLOCK.match(text, start):
+                start = at = block.end()
+                while (line := text.find("\n", at)) >= 0 and text.startswith(block[1], line + 1):
+                    at = line + 1
+                at = line if line >= 0 else len(text)
+                yield name, start, at, True
+            elif bare := BARE.match(text, start):
                 at = bare.end()
-                yield named[1], start, at, False
+                yield name, start, at, False
+            name = None
             continue
         if text.startswith(3 * quote, start):
             start, end = start + 3, text.find(3 * quote, start + 3)
@@ -79,23 +101,36 @@ def assignments(text: str) -> Iterator[tuple[str, int, int, bool]]:
             start += 1
             held = QUOTED[quote].match(text, start)
             end = held.end() if held else text.find(quote, start)
-        at = start
+        at, found = start, name
+        name = None
         if end > start:
-            yield named[1], start, end, True
+            yield found, start, end, True
             if "\n" not in text[start:end]:
-                at = end + 1
+                at, name = end + 1, found
 
 
 def literals(text: str, least: float = 0.5) -> Iterator[tuple[str, int, int, str, float]]:
     """Literals that sensitive names lead to, through other names where one is assigned to another."""
     places: dict[str, tuple[int, int, str]] = {}
     weight: dict[tuple[int, int, str], tuple[float, str]] = {}
+    later: list[tuple[str, tuple[int, int, str]]] = []
+
+    def leads(name: str, literal: tuple[int, int, str]) -> None:
+        weight[literal] = max(weight.get(literal, (0.0, "")), (sensitivity(name), name))
+
     for name, start, end, quoted in assignments(text):
         value = text[start:end]
         literal = None if quoted else places.get(value)
-        literal = literal or (start, end, value)
-        places[name] = literal
-        weight[literal] = max(weight.get(literal, (0.0, "")), (sensitivity(name), name))
+        if not literal and not quoted:
+            later.append((name, (start, end, value)))
+            continue
+        places[name] = literal or (start, end, value)
+        leads(name, places[name])
+    for name, own in later:  # the name may stand for a literal that comes after it
+        leads(name, places.get(own[2], own))
+    if "</" in text:
+        for element in ELEMENT.finditer(text):
+            leads(element[1], (*element.span(2), element[2]))
     for (start, end, value), (sensitive, name) in weight.items():
         score = sensitive * randomness(value)
         if len(value) >= 6 and score >= least:
@@ -107,7 +142,7 @@ def findings(text: str) -> list[tuple[str, int, int, str, float]]:
     found = [("hex", m.start(), m.end(), "", 0.5) for m in HEX.finditer(text)]
     if "AKIA" in text:
         found += [("access", m.start(), m.end(), "", 1.0) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
-    if "=" in text or ":" in text:
+    if "=" in text or ":" in text or "</" in text:
         found += [("assign", m.start(), m.end(), m[1].lower(), 1.0) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
         found += literals(text)
     return sorted(found, key=lambda f: (f[1], KINDS.index(f[0]), f[2]))
