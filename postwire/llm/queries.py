@@ -11,6 +11,7 @@ from postwire.llm import decontamination, licenses, packing, passages, quality_m
 from postwire.llm import exact_duplicates as exact
 from postwire.llm import near_duplicates as near
 from postwire.llm.tables import staged
+from postwire.session import new_work_dir
 from postwire.sources.tables import read_table
 
 SHARDS = 8
@@ -52,11 +53,15 @@ def licence_report(spark: SparkSession, sf_dir: str) -> DataFrame:
             F.coalesce(F.array_max(F.transform("notices", lambda n: n["share"])), F.lit(0.0))).alias("score"))
 
 
-def shard_assignment(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's shard, with shard sizes near equal in bytes, and its place in that shard."""
+def shard_assignment(spark: SparkSession, sf_dir: str, maps: str | None = None) -> DataFrame:
+    """Every document's shard, with shard sizes near equal in bytes, and its place in that shard.
+
+    ``maps`` is the folder that keeps the versions of the slot map from run to
+    run; without one, the run starts from the first map.
+    """
     rows = sharding.slotted(read_table(spark, sf_dir, "documents"))
     loads = staged(sharding.slot_loads(rows), "slot-loads")
-    slot_map = staged(sharding.rebalanced(sharding.first_map(spark, SHARDS), loads, SHARDS), "slot-map")
+    slot_map = sharding.advanced_map(spark, maps or new_work_dir(spark, "slot-maps"), loads, SHARDS)
     return sharding.sharded(rows, slot_map, loads).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").cast("long").alias("slot"),
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot", F.col("version").alias("map_version"))

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postwire.sources.tables import if_present
+
 SLOTS = 4096
 
 
@@ -71,6 +73,24 @@ def rebalanced(slot_map: DataFrame, loads: DataFrame, shards: int, spare: float
     return folded.select(F.inline(F.concat(stayed, "moves"))).withColumn("version", version)
 
 
+def newest_map(spark: SparkSession, folder: str, shards: int) -> DataFrame:
+    """The newest map stored in ``folder``, or the first map if there is none yet."""
+    stored = if_present(lambda: spark.read.schema("virtual_slot int, shard int, version int").parquet(folder))
+    newest = stored.agg(F.max("version")).first()[0] if stored is not None else None
+    return first_map(spark, shards) if newest is None else stored.where(F.col("version") == newest)
+
+
+def advanced_map(spark: SparkSession, folder: str, loads: DataFrame, shards: int) -> DataFrame:
+    """Rebalance the newest map of ``folder`` for ``loads`` and store the result there as the next version.
+
+    A version is written once and never changed; of two runs at the same time, one fails.
+    """
+    slot_map = newest_map(spark, folder, shards)
+    version = slot_map.agg(F.max("version")).first()[0] + 1
+    rebalanced(slot_map, loads, shards).drop("version").write.parquet(f"{folder}/version={version}")
+    return newest_map(spark, folder, shards)
+
+
 def sharded(rows: DataFrame, slot_map: DataFrame, loads: DataFrame) -> DataFrame:
     """Each slotted row with its shard and its place there, gapless from 0.
 

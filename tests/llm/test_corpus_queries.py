@@ -203,6 +203,15 @@ def test_shards(spark, folder, documents):
     assert all(sorted(s) == list(range(len(s))) for s in by_shard.values())
 
 
+def test_the_shard_map_is_kept_from_run_to_run(spark, tmp_path):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    first, second = ({r["doc_id"]: (r["shard"], r["size"], r["map_version"]) for r in
+                      queries.shard_assignment(spark, folder, str(tmp_path / "maps")).collect()} for _ in range(2))
+    assert {v for _, _, v in first.values()} == {1} and {v for _, _, v in second.values()} == {2}
+    moved = sum(size for doc_id, (shard, size, _) in second.items() if first[doc_id][0] != shard)
+    assert moved < 0.15 * sum(size for _, size, _ in second.values())
+
+
 def test_packed_pieces(spark, folder, documents):
     from tokenizers import Tokenizer
 
