@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 # RFC 3339 date-time: date, 'T', time, optional fraction, optional zone.
 RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-]([01][0-9]|2[0-3]):[0-5][0-9])?\z"
-ZONE_PATTERN = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 OFFSET_PATTERN = r"([+-])([0-9]{2}):([0-9]{2})\z"
 FRACTION_PATTERN = r"T[0-9]{2}:[0-9]{2}:[0-9]{2}\."
 
@@ -24,7 +23,6 @@ _MIN_EPOCH_SECONDS = -62135596800
 _MAX_EPOCH_SECONDS = 253402300799
 
 
-
 def variant_kind(value: Column) -> Column:
     """The JSON type of a VARIANT field: 'STRING', 'BIGINT', 'VOID' (JSON null), ...; null if absent."""
     return F.schema_of_variant(value)
@@ -47,13 +45,16 @@ def ntz_to_micros(wall: Column) -> Column:
 
 def text_to_utc_ntz(text: Column) -> Column:
     """Parse RFC 3339 text to UTC wall-clock NTZ; zoneless text is UTC; invalid dates give null."""
-    shaped = text.rlike(RFC3339_PATTERN)
-    wall = F.concat(F.regexp_replace(text, ZONE_PATTERN, ""), F.lit("Z")).try_cast("timestamp")
+    # Most texts end with Z and need no more than the cast. The pattern fixes where an offset's parts lie.
+    sign = F.substring(text, -6, 1)
+    wall = F.unix_micros(F.concat(F.substring(text, F.lit(1), F.char_length(text) - 6), F.lit("Z")).try_cast("timestamp"))
+    minutes = F.substring(text, -5, 2).try_cast("bigint") * 60 + F.substring(text, -2, 2).try_cast("bigint")
     # The offset is subtracted here: Spark's own time zones stop at 18 hours.
-    part = [F.regexp_extract(text, OFFSET_PATTERN, i) for i in (1, 2, 3)]
-    minutes = F.coalesce(part[1].try_cast("int") * 60 + part[2].try_cast("int"), F.lit(0))
-    ahead = F.when(part[0] == "-", -minutes).otherwise(minutes)
-    return F.when(shaped, micros_to_ntz(F.unix_micros(wall) - ahead.cast("bigint") * 60_000_000))
+    micros = (F.when(text.endswith("Z"), F.unix_micros(text.try_cast("timestamp")))
+              .when(sign == "+", wall - minutes * 60_000_000)
+              .when(sign == "-", wall + minutes * 60_000_000)
+              .otherwise(F.unix_micros(F.concat(text, F.lit("Z")).try_cast("timestamp"))))
+    return F.when(text.rlike(RFC3339_PATTERN), micros_to_ntz(micros))
 
 
 def created_at_from_variant(value: Column) -> Column:
