@@ -86,8 +86,12 @@ def revealing_terms(spotted: DataFrame, min_contexts: int = 2, residual_bits: fl
     start, end = F.col("span")["start"].cast("int"), F.col("span")["end"].cast("int")
     before = F.substring_index(F.substring("text", F.lit(1), start), "\n", -1)
     after = F.substring_index(F.substring("text", end + 1, F.char_length("text")), "\n", 1)
-    near = texts.where(F.size("spans") > 0).select("row", "text", F.explode("spans").alias("span")).select(
-        "row", F.col("span")["value"].alias("value"), F.lower(F.concat_ws(" ", before, after)).alias("context"))
+    # An identifier of fewer texts than that can't gather the evidence, so long lists of contacts are seldom paired with words.
+    held = texts.where(F.size("spans") > 0).select(F.explode(F.array_distinct("spans.value")).alias("value"))
+    known_well = staged(held.groupBy("value").agg(F.count("*").alias("texts")).where(F.col("texts") >= min_contexts).select("value"), "shared-identifiers")
+    spans = texts.where(F.size("spans") > 0).select("row", "text", F.explode("spans").alias("span")).withColumn("value", F.col("span")["value"])
+    near = spans.join(broadcast_if_small(known_well), "value", "left_semi").select(
+        "row", "value", F.lower(F.concat_ws(" ", before, after)).alias("context"))
     together = near.select("row", "value", F.explode(F.array_distinct(F.regexp_extract_all("context", F.lit(WORD), F.lit(0)))).alias("term")
                            ).distinct().groupBy("value", "term").agg(F.count("*").alias("contexts"))
     candidates = staged(together.where(F.col("contexts") >= min_contexts), "candidate-terms")
