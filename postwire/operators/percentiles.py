@@ -72,7 +72,9 @@ def nearest_rank(values: DataFrame, groups: Sequence[str], value: str, percents:
                  accuracy: int = ACCURACY) -> DataFrame:
     """Per group with values: ``count`` and one column ``p<N>`` per percent, each a value of the group."""
     groups = list(groups)
-    present = values.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v"))
+    work_root(values.sparkSession)
+    # Both passes read the narrow values back, so what computed them (decoding, de-duplication) runs once.
+    present = values.where(F.col(value).isNotNull()).select(*groups, F.col(value).alias("_v")).checkpoint()
     margin = 2.0 / accuracy
     fractions = []
     for p in percents:
@@ -82,7 +84,6 @@ def nearest_rank(values: DataFrame, groups: Sequence[str], value: str, percents:
     )
     # One row per group: materialised once, then broadcast when its row count allows, so a
     # group holding much of the data is never gathered into one join task.
-    work_root(values.sparkSession)
     sketch = broadcast_if_small(sketch.checkpoint())
     tagged = _join_groups(present, sketch, groups).select(
         *groups, "count",

@@ -1,9 +1,8 @@
 """Approximate answers that stay cheap over the whole topic.
 
-Per-day distinct authors use HyperLogLog++ (``approx_count_distinct``) and
-quantiles use Greenwald-Khanna summaries (``percentile_approx``); both merge
+Quantiles use Greenwald-Khanna summaries (``percentile_approx``), which merge
 partial sketches across tasks, so the exchange carries one small sketch per task
-and group. Distinct texts are counted as distinct 64-bit fingerprints: one
+and group. Per-day distinct authors are counted over (date, author) pairs. Distinct texts are counted as distinct 64-bit fingerprints: one
 number per text crosses the shuffle instead of the text, and the only error is
 a fingerprint collision, far inside the stated 2%.
 """
@@ -18,22 +17,22 @@ from postwire.operators.engagement import iso_weekday
 from postwire.operators.text import hashtag_counts
 from postwire.schema import POSITION
 
-# Relative standard deviation of the per-day HLL++ estimates: the stated error of 5% is five times that.
-AUTHORS_RSD = 0.01
 # GK accuracy: rank error at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_authors_by_day(raw: DataFrame) -> DataFrame:
-    """Per UTC creation date: exact message count and estimated distinct authors."""
+    """Per UTC creation date: message count and distinct authors.
+
+    Dates span years and most have few authors, so one small (date, author)
+    pair per author and task is less to ship than a sketch per date and task,
+    and the counts are exact.
+    """
     posts = decoded_messages(raw, ("author_id", "created_at")).where(
         F.col("author_id").isNotNull() & F.col("created_at").isNotNull()
     )
-    daily = posts.groupBy(F.to_date("created_at").alias("created_date")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("author_id", AUTHORS_RSD).alias("estimate"),
-    )
-    return daily.select("created_date", "messages", F.least("estimate", "messages").alias("authors"))
+    pairs = posts.groupBy(F.to_date("created_at").alias("created_date"), "author_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("created_date").agg(F.sum("n").alias("messages"), F.count(F.lit(1)).alias("authors"))
 
 
 def approx_distinct_texts(raw: DataFrame) -> DataFrame:
