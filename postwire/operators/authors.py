@@ -34,6 +34,8 @@ def breakout_posts(raw: DataFrame, span_days: int = 90, min_prior: int = 3, fact
     An author's history up to a moment is the total of all earlier hours plus
     the part of that hour. Its value now less its value ``span_days`` ago is
     the history of the span, so no task ever holds all messages of one author.
+    There are about as many hours as messages, which Spark's estimate before the
+    run misses; the merge hint keeps it from sending them all to every machine.
     """
     posts = decoded_messages(raw, ("author_id", "created_at", "likes")).where(
         "author_id is not null and created_at is not null and likes is not null")
@@ -48,7 +50,7 @@ def breakout_posts(raw: DataFrame, span_days: int = 90, min_prior: int = 3, fact
         "author_id", "hour", F.sum("n").over(earlier).alias("n_before"), F.sum("liked").over(earlier).alias("liked_before"))
     within = Window.partitionBy("author_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
     reached = moments.withColumn("n", F.sum("n").over(within)).withColumn("liked", F.sum("liked").over(within)).join(
-        hours, ["author_id", "hour"])
+        hours.hint("merge"), ["author_id", "hour"])
 
     def total(part: str) -> F.Column:
         """The history now less the history at the start of the span."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from postwire.plans.consumer import consume
+from postwire.operators.authors import breakout_posts
 from postwire.operators.engagement import author_engagement_summary
 
 
@@ -42,3 +43,8 @@ def test_texts_stay_out_of_the_deduplication_shuffle(spark, sf001):
                    sketches.approx_distinct_texts(raw)):
         aggregated = [line for line in _plan(report).splitlines() if "HashAggregate(" in line or "SortAggregate(" in line]
         assert aggregated and not any("text#" in line for line in aggregated)
+
+
+def test_author_histories_are_not_broadcast(spark, sf001):
+    plan = _plan(breakout_posts(spark.read.parquet(f"{sf001}/raw_topic.parquet")))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
