@@ -79,15 +79,17 @@ def erase_authors(spark: SparkSession, folder: str, author_ids: Iterable[int] =
     return written(without_authors(read_messages(spark, folder), author_ids).select(*MESSAGE_COLUMNS), output, "erased")
 
 
-# Offsets per block of a source partition, and seconds of arrival per block of a new one.
-OFFSETS, SECONDS = 1 << 20, 60
+# Offsets per block of a source partition, and seconds of arrival per slice of a new one.
+OFFSETS, SECONDS = 1 << 14, 60
 
 
 def keyed_by_author(raw: DataFrame, partitions: int = 5) -> DataFrame:
     """Distinct messages with their author as key, and their place in a topic partitioned by that key.
 
     Each new partition is in order of arrival. Running values are carried from
-    block to block, so no task sorts a whole partition or a busy author.
+    block to block, so no task sorts a whole partition or a busy author. Within
+    a slice of time, messages are counted per instant and block: after a
+    timestamp far ahead, all later ones of its partition arrive at one instant.
     """
     rows = M.with_parsed(distinct_messages(raw), (*POSITION, "key", "value", "timestamp"), fields=("author_id",))
     author = M.typed_field(F.col("_p"), "author_id").cast("string").cast("binary")
@@ -100,14 +102,23 @@ def keyed_by_author(raw: DataFrame, partitions: int = 5) -> DataFrame:
     so_far = F.max("timestamp").over(Window.partitionBy(*source, "block").orderBy("offset"))
     spread = F.when(F.col("key").isNull(), F.xxhash64(*POSITION)).otherwise(F.xxhash64("key"))
     arrived = keyed.withColumn("reached", so_far).join(carried, [*source, "block"]).select(
-        *POSITION, "key", "value", "timestamp", F.greatest("reached", "latest").alias("arrival"),
+        *POSITION, "block", "key", "value", "timestamp", F.greatest("reached", "latest").alias("arrival"),
         F.pmod(spread, F.lit(partitions)).cast("int").alias("new_partition"))
     timed = arrived.withColumn("slice", F.floor(F.unix_micros("arrival") / (SECONDS * 1_000_000)))
-    earlier = Window.partitionBy("new_partition").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    starts = timed.groupBy("new_partition", "slice").agg(F.count("*").alias("n")).select(
-        "new_partition", "slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    inside = F.row_number().over(Window.partitionBy("new_partition", "slice").orderBy("arrival", *POSITION)) - 1
-    return timed.withColumn("inside", inside).join(starts, ["new_partition", "slice"]).select(
+    time, instant = ["new_partition", "slice"], ["arrival", *source, "block"]
+
+    def earlier(keys: list[str], order: list[str]) -> Column:
+        """The messages counted in all rows before this one."""
+        ahead = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("n").over(ahead), F.lit(0))
+
+    instants = timed.groupBy(*time, *instant).agg(F.count("*").alias("n"))
+    slices = instants.groupBy(*time).agg(F.sum("n").alias("n")).select(*time, earlier(["new_partition"], ["slice"]).alias("start"))
+    starts = instants.select(*time, *instant, earlier(time, instant).alias("ahead")).join(slices, time).select(
+        *time, *instant, (F.col("start") + F.col("ahead")).alias("start"))
+    inside = F.row_number().over(Window.partitionBy(*time, *instant).orderBy("offset")) - 1
+    # Most instants hold one message, so there are too many of them to broadcast.
+    return timed.withColumn("inside", inside).join(starts.hint("merge"), [*time, *instant]).select(
         *POSITION, "key", "value", "timestamp", "new_partition", (F.col("start") + F.col("inside")).alias("new_offset"))
 
 

@@ -7,6 +7,7 @@ import re
 from datetime import timedelta
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from postwire.plans import reports, rewrites, streams
 from tests import reference as R
@@ -97,6 +98,21 @@ def test_rekeyed_topic_keeps_authors_in_order(spark, landed):
         assert order == sorted(order)
 
 
+def test_rekeying_spreads_messages_that_arrive_at_one_instant(spark, monkeypatch):
+    assert rewrites.OFFSETS <= 1 << 16  # a block's payloads are sorted in one task
+    monkeypatch.setattr(rewrites, "OFFSETS", 4)
+    # Made-up topic whose second message of partition 0 bears a time far ahead of all others.
+    times = {(p, o): 10**6 * (9000 if (p, o) == (0, 1) else 100 * o + p) for p in range(2) for o in range(30)}
+    raw = spark.createDataFrame([(None, bytearray(b'{"author_id":7}'), "t", p, o, t) for (p, o), t in times.items()],
+                                "key binary, value binary, topic string, partition int, offset long, micros long")
+    rekeyed = rewrites.keyed_by_author(raw.withColumn("timestamp", F.timestamp_micros("micros")), 3)
+    arrival = {(p, o): max(times[p, i] for i in range(o + 1)) for p, o in times}
+    got = sorted((r["new_offset"], r["partition"], r["offset"]) for r in rekeyed.collect())
+    assert got == [(i, *at) for i, at in enumerate(sorted(times, key=lambda at: (arrival[at], at)))]
+    numbering = [line for line in rekeyed._jdf.queryExecution().executedPlan().toString().splitlines() if "row_number()" in line]
+    assert numbering and all("block#" in line.split("windowspecdefinition(")[1].split(" ASC")[0] for line in numbering)
+
+
 def test_consumer_lag_from_checkpoints(spark, landed):
     folder, rows, _, _ = landed
     ends = collections.defaultdict(list)
