@@ -114,3 +114,16 @@ def test_files_near_the_target_size_stay(spark, dated):
     merging.merge_dated(spark, output, target_bytes=target)
     assert small_files(spark, output, target / 2) in (None, 1)
     assert sorted(merging.read_dated(spark, output).collect()) == before
+
+
+def test_totals_keep_one_state_partition_per_core(spark, sf0001, tmp_path):
+    topic = DirectoryTopic.for_table(sf0001, "raw_topic")
+    spark.conf.set("spark.sql.shuffle.partitions", "11")
+    try:
+        monitors.stream_author_running_totals(spark, topic, str(tmp_path / "log"), str(tmp_path / "checkpoint"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "11"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    for operator in (0, 1):
+        partitions = [p for p in (tmp_path / "checkpoint" / "state" / str(operator)).iterdir() if p.name.isdigit()]
+        assert len(partitions) == spark.sparkContext.defaultParallelism
