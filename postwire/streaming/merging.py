@@ -25,6 +25,7 @@ from postwire.sources.tables import if_present, read_output
 
 DATED_SCHEMA = "value string, created_date date"
 TARGET_BYTES = 128 << 20
+DATE_FOLDER = "/created_date=([^/]+)/"
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,7 @@ def live_files(spark: SparkSession, output: str) -> DataFrame:
     complete = merged.join(replaced.select("merge").distinct(), "merge", "left_semi")
     own = _files(spark, output).withColumn("merge", F.lit(None).cast("string"))
     return own.unionByName(complete).join(replaced.select("path"), "path", "left_anti").select(
-        "path", "length", F.regexp_extract("path", "/created_date=([^/]+)/", 1).alias("created_date"), "merge")
+        "path", "length", F.regexp_extract("path", DATE_FOLDER, 1).alias("created_date"), "merge")
 
 
 def _rows(spark: SparkSession, output: str, files: list) -> DataFrame:
@@ -60,6 +61,25 @@ def read_dated(spark: SparkSession, output: str) -> DataFrame:
     return _rows(spark, output, live_files(spark, output).collect()).select("created_date", "value")
 
 
+def _with_piece(rows: DataFrame, files: list) -> DataFrame:
+    """``rows`` with the piece of their date that their file belongs to, counted from 0.
+
+    Pieces are runs of files in path order, so the first file of each says where
+    to cut. Only dates above the target size have a second piece: that short list
+    goes to every task, and the rows are shuffled once, by date and piece.
+    """
+    starts: dict[str, dict[int, str]] = {}
+    for f in sorted((f for f in files if f["piece"]), key=lambda f: f["path"], reverse=True):
+        starts.setdefault(f["created_date"], {})[f["piece"]] = f["path"]
+    if not starts:
+        return rows.withColumn("piece", F.lit(0))
+    cuts = rows.sparkSession.createDataFrame(
+        [(date, list(first.values())) for date, first in starts.items()], "_date string, _starts array<string>")
+    dated = rows.withColumn("_date", F.regexp_extract("path", DATE_FOLDER, 1)).join(F.broadcast(cuts), "_date", "left")
+    passed = F.size(F.filter("_starts", lambda start: start <= F.col("path")))
+    return dated.withColumn("piece", F.when(F.col("_starts").isNull(), 0).otherwise(passed))
+
+
 def merge_dated(spark: SparkSession, output: str, target_bytes: int = TARGET_BYTES) -> int:
     """Merge small files until each date has at most one below half of ``target_bytes``; returns how many were replaced."""
     replaced = 0
@@ -72,10 +92,9 @@ def merge_dated(spark: SparkSession, output: str, target_bytes: int = TARGET_BYT
         if not chosen:
             return replaced
         merge = uuid.uuid4().hex
-        pieces = spark.createDataFrame([(f["path"], f["piece"]) for f in chosen], "path string, piece long")
-        rows = _rows(spark, output, chosen).join(pieces, "path")
+        rows = _with_piece(_rows(spark, output, chosen), chosen)
         (rows.repartition("created_date", "piece").select("value", "created_date")
          .write.partitionBy("created_date").parquet(f"{output}-merged/merge={merge}"))
-        record = pieces.select(F.lit(merge).alias("merge"), "path")
+        record = spark.createDataFrame([(merge, f["path"]) for f in chosen], "merge string, path string")
         record.coalesce(1).write.mode("append").parquet(f"{output}-merges")
         replaced += len(chosen)

@@ -116,6 +116,23 @@ def test_files_near_the_target_size_stay(spark, dated):
     assert sorted(merging.read_dated(spark, output).collect()) == before
 
 
+def test_merge_shuffles_rows_once_by_date_and_piece(spark, tmp_path):
+    output = str(tmp_path / "dated")
+    rows = [(f"{day}-{n}", f"2024-05-0{day}") for day in (1, 2) for n in range(40 if day == 1 else 4)]
+    typed = spark.createDataFrame(rows, "value string, day string").select("value", F.to_date("day").alias("created_date"))
+    for part in range(4):
+        typed.where(F.substring_index("value", "-", -1).cast("int") % 4 == part).coalesce(1).write.mode(
+            "append").partitionBy("created_date").parquet(output)
+    files = merging.live_files(spark, output).orderBy("path").collect()
+    # The first day's files make two pieces, the second day's a single one.
+    place = {f["path"]: i % 4 // 2 if f["created_date"] == "2024-05-01" else 0 for i, f in enumerate(files)}
+    chosen = [f.asDict() | {"piece": place[f["path"]]} for f in files]
+    placed = merging._with_piece(merging._rows(spark, output, chosen), chosen)
+    found = {(r["path"], r["piece"]) for r in placed.collect()}
+    assert found == set(place.items()) and placed.count() == len(rows)
+    assert "Exchange hashpartitioning" not in placed._jdf.queryExecution().executedPlan().toString()
+
+
 def test_totals_keep_one_state_partition_per_core(spark, sf0001, tmp_path):
     topic = DirectoryTopic.for_table(sf0001, "raw_topic")
     spark.conf.set("spark.sql.shuffle.partitions", "11")
