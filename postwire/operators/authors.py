@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from postwire.functions.timestamps import ntz_to_micros
@@ -28,35 +28,55 @@ def author_retention_cohorts(raw: DataFrame) -> DataFrame:
     return counts.withColumn("cohort_size", size).withColumn("retention", F.col("authors") / F.col("cohort_size"))
 
 
+def _sum_between(value: str, window: WindowSpec, first: int, last: int) -> Column:
+    """``value`` summed over the range from ``first`` to ``last`` around each row of a window.
+
+    This is the difference of two running totals, which grow row by row; a range
+    that moves at both ends would be summed anew for every row.
+    """
+    def up_to(end: int) -> Column:
+        return F.coalesce(F.sum(value).over(window.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
+
+    return up_to(last) - up_to(first - 1)
+
+
 def breakout_posts(raw: DataFrame, span_days: int = 90, min_prior: int = 3, factor: int = 2) -> DataFrame:
     """Messages with more than ``factor`` times the likes their author averaged in the ``span_days`` before.
 
-    An author's history up to a moment is the total of all earlier hours plus
-    the part of that hour. Its value now less its value ``span_days`` ago is
-    the history of the span, so no task ever holds all messages of one author.
+    The span before a message holds parts of two hours, its own and the one
+    ``span_days`` earlier, and all hours between them whole. Hours ``span_days``
+    apart share a slot, and messages are shuffled once, by author and slot. That
+    is enough to count the two parts; for the hours between, only totals per
+    hour are shuffled. So no task ever holds all messages of one author.
     There are about as many hours as messages, which Spark's estimate before the
     run misses; the merge hint keeps it from sending them all to every machine.
     """
-    posts = decoded_messages(raw, ("author_id", "created_at", "likes")).where(
-        "author_id is not null and created_at is not null and likes is not null")
-    now = ntz_to_micros(F.col("created_at"))
-    looks = F.array(F.struct(now.alias("at"), F.lit(1).alias("sign")),
-                    F.struct((now - span_days * DAY).alias("at"), F.lit(-1).alias("sign")))
-    moments = posts.select("*", F.inline(looks)).select(
-        "*", F.floor(F.col("at") / HOUR).alias("hour"), (F.col("sign") == 1).cast("long").alias("n"),
-        F.when(F.col("sign") == 1, F.col("likes")).otherwise(0).cast("long").alias("liked"))
-    earlier = Window.partitionBy("author_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = moments.groupBy("author_id", "hour").agg(F.sum("n").alias("n"), F.sum("liked").alias("liked")).select(
-        "author_id", "hour", F.sum("n").over(earlier).alias("n_before"), F.sum("liked").over(earlier).alias("liked_before"))
-    within = Window.partitionBy("author_id", "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
-    reached = moments.withColumn("n", F.sum("n").over(within)).withColumn("liked", F.sum("liked").over(within)).join(
-        hours.hint("merge"), ["author_id", "hour"])
-
-    def total(part: str) -> F.Column:
-        """The history now less the history at the start of the span."""
-        return F.sum(F.col("sign") * (F.coalesce(part, F.lit(0)) + F.coalesce(f"{part}_before", F.lit(0))))
-
-    own = [*POSITION, "author_id", "created_at", "likes"]
-    history = reached.groupBy(*own).agg(total("n").alias("prior_messages"), total("liked").alias("prior_likes"))
+    span = span_days * DAY
+    at = ntz_to_micros(F.col("created_at"))
+    hour = at - F.pmod(at, F.lit(HOUR))  # when it began
+    # Messages without a time are spread by position and left out after the shuffle: a test before it decodes every time twice.
+    slot = F.coalesce(F.pmod(hour, F.lit(span)), F.xxhash64(*POSITION))
+    posts = decoded_messages(raw, ("author_id", "created_at", "likes"), by={"author_id": F.col("author_id"), "slot": slot}).where(
+        "created_at is not null and likes is not null").select("*", at.alias("at"), F.lit(1).alias("n"))
+
+    in_slot = Window.partitionBy("author_id", "slot").orderBy("at")
+    partly = posts.select("*", _sum_between("n", in_slot, -span, -1).alias("n_partly"),
+                          _sum_between("likes", in_slot, -span, -1).alias("liked_partly"))
+
+    by_hour = Window.partitionBy("author_id").orderBy("hour")
+    hours = posts.groupBy("author_id", "slot", hour.alias("hour")).agg(F.sum("n").alias("n"), F.sum("likes").alias("liked"))
+    whole = hours.select("author_id", "slot", "hour",
+                         _sum_between("n", by_hour, HOUR - span, -HOUR).alias("n_whole"),
+                         _sum_between("liked", by_hour, HOUR - span, -HOUR).alias("liked_whole"),
+                         _sum_between("n", by_hour, -span, 0).alias("n_most"))
+    # n_most counts all these hours whole, with the message itself: most authors post too seldom to go on.
+    busy = whole.where(F.col("n_most") > min_prior).drop("n_most").repartition("author_id", "slot")
+
+    # An author's slot has one hour per span, so a message meets few hours before its own is found.
+    own_hour = F.col("at").between(F.col("hour"), F.col("hour") + (HOUR - 1))
+    history = partly.join(busy.hint("merge"), ["author_id", "slot"]).where(own_hour).select(
+        *POSITION, "author_id", "created_at", "likes",
+        (F.col("n_partly") + F.col("n_whole")).alias("prior_messages"),
+        (F.col("liked_partly") + F.col("liked_whole")).alias("prior_likes"))
     return history.where((F.col("prior_messages") >= min_prior)
                          & (F.col("likes") * F.col("prior_messages") > factor * F.col("prior_likes")))

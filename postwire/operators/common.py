@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postwire.functions.messages import decode_fields
@@ -26,17 +26,29 @@ def distinct_messages(raw: DataFrame) -> DataFrame:
     return once_per_position(raw)
 
 
-def decoded_messages(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS,
-                     extra: tuple[str, ...] = ()) -> DataFrame:
+def decoded_messages(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS, extra: tuple[str, ...] = (),
+                     by: dict[str, Column] | None = None) -> DataFrame:
     """Distinct messages with the requested decoded post fields as columns.
 
     The payload is decoded before de-duplication and only the requested fields
     cross the shuffle, so the exchange carries narrow rows instead of payloads.
     Input marked with :func:`mark_distinct_decoded` is used as it is.
+
+    ``by`` adds key columns, made from the position and the fields, and leaves
+    out messages with a null key. The shuffle that finds copies then also brings
+    messages with equal keys together, so grouping by the keys needs no second
+    one. No key may be so common that its messages are too many for one task.
     """
-    if is_distinct_decoded(raw):
-        return raw.select(*POSITION, *extra, *fields)
-    return once_per_position(decode_fields(raw, (*POSITION, *extra), fields))
+    rows = decoded_rows(raw, fields, extra)
+    if not by:
+        return once_per_position(rows)
+    rows = rows.withColumns(by).where(" and ".join(f"{key} is not null" for key in by))
+    if is_distinct_decoded(rows):
+        return rows
+    # Copies are found by sorting: a hash aggregation after the shuffle would hold all rows twice.
+    # The other columns in the sort keep the shuffle the same, and so run once, whichever of them each use reads.
+    copies = Window.partitionBy(*by, *POSITION).orderBy(*extra, *fields)
+    return rows.repartition(*by).withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
 
 
 def decoded_rows(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS, extra: tuple[str, ...] = ()) -> DataFrame:

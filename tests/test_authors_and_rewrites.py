@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import collections
+import random
 import re
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from postwire.operators.authors import breakout_posts
 from postwire.plans import reports, rewrites, streams
+from postwire.sources.tables import mark_distinct_decoded
 from tests import reference as R
 
 
@@ -42,6 +45,29 @@ def test_breakout_posts(spark, landed):
     assert len(got) == len(want)
 
 
+def test_breakout_posts_at_the_edges_of_the_span(spark):
+    """Made-up messages around hour and day boundaries, some copied, some without an author, time or likes."""
+    start, hour = datetime(1969, 12, 30), timedelta(hours=1)
+    edges = [day * 24 * hour + h * hour + timedelta(microseconds=us) for day in range(5) for h in (0, 1, 23) for us in (-1, 0, 1)]
+    rng = random.Random(7)
+    posts = [(rng.choice([1, 1, 2, None]), start + rng.choice(edges), rng.choice([0, 1, 5, 50, -3, None])) for _ in range(400)]
+    posts += [(1, None, 9)] * 5
+    stored = [("t", i % 3, i, a, t, n) for i, (a, t, n) in enumerate(posts)]
+    want = set()
+    for *at, author, created, likes in stored:
+        if None not in (author, created, likes):
+            prior = [n for a, t, n in posts if a == author and t and n is not None and created - timedelta(days=1) <= t < created]
+            if len(prior) >= 3 and likes * len(prior) > 2 * sum(prior):
+                want.add((*at, author, created, likes, len(prior), sum(prior)))
+    assert want
+    distinct = spark.createDataFrame(stored, "topic string, partition int, offset long, author_id int, created_at timestamp_ntz, likes int")
+    value = F.to_json(F.struct("author_id", "created_at", "likes"), {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"})
+    raw = distinct.select("topic", "partition", "offset", value.cast("binary").alias("value"))
+    for messages in (raw.union(raw.where("offset % 4 = 0")), mark_distinct_decoded(distinct)):
+        got = [tuple(r) for r in breakout_posts(messages, span_days=1).collect()]
+        assert len(got) == len(want) and set(got) == want
+
+
 def test_clean_posts(spark, landed, tmp_path):
     folder, rows, _, _ = landed
     sent = collections.defaultdict(set)

@@ -11,6 +11,20 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _shuffles_with(df, column: str) -> int:
+    """How many different shuffles carry ``column``; one whose result is used twice counts once."""
+    found = set()
+
+    def walk(node):
+        if node.nodeName() == "Exchange" and f"{column}#" in node.output().mkString(" "):
+            found.add(node.canonicalized().hashCode())
+        for i in range(node.children().size()):
+            walk(node.children().apply(i))
+
+    walk(df._jdf.queryExecution().executedPlan().inputPlan())
+    return len(found)
+
+
 def test_consumer_parses_once_without_exchange(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_topic.parquet")
     plan = _plan(consume(raw))
@@ -48,3 +62,7 @@ def test_texts_stay_out_of_the_deduplication_shuffle(spark, sf001):
 def test_author_histories_are_not_broadcast(spark, sf001):
     plan = _plan(breakout_posts(spark.read.parquet(f"{sf001}/raw_topic.parquet")))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_messages_are_shuffled_once_for_breakouts(spark, sf001):
+    assert _shuffles_with(breakout_posts(spark.read.parquet(f"{sf001}/raw_topic.parquet")), "offset") == 1
