breakout_posts: keep slots out of the shuffles

Symptom: breakout_posts writes more shuffle data than it reads from its input.
Evidence: Messages, hours and busy hours each carried their slot, 8 bytes that follow from the time, and hours carried their start in microseconds.
Fix: Rows are dealt by the slot as an expression and get the column behind the shuffle; hours are counted from the epoch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 616 -> 490 s, shuffle 2.55 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 436 -> 336 MB; at 6 GB of input CPU 2309 -> 1829 s, shuffle 15.32 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 705 -> 738 MB; with hot keys, at 1 GB of input CPU 614 -> 457 s, shuffle 2.55 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 436 -> 336 MB.

@@ -51,11 +51,15 @@ def breakout_posts(raw: DataFrame, span_days: int = 90, min_prior: int = 3, fact
     There are about as many hours as messages, which Spark's estimate before the
     run misses; the merge hint keeps it from sending them all to every machine.
     """
-    span = span_days * DAY
+    span, span_hours = span_days * DAY, span_days * 24
     at = ntz_to_micros(F.col("created_at"))
-    hour = at - F.pmod(at, F.lit(HOUR))  # when it began
+    hour = F.call_function("div", at - F.pmod(at, F.lit(HOUR)), F.lit(HOUR))  # counted from the epoch
+
+    def slot_of(hours: Column) -> Column:
+        return F.pmod(hours, F.lit(span_hours))
+
     # Messages without a time are spread by position and left out after the shuffle: a test before it decodes every time twice.
-    slot = F.coalesce(F.pmod(hour, F.lit(span)), F.xxhash64(*POSITION))
+    slot = F.coalesce(slot_of(hour), F.xxhash64(*POSITION))
     posts = decoded_messages(raw, ("author_id", "created_at", "likes"), by={"author_id": F.col("author_id"), "slot": slot}).where(
         "created_at is not null and likes is not null").select("*", at.alias("at"), F.lit(1).alias("n"))
 
@@ -63,17 +67,20 @@ def breakout_posts(raw: DataFrame, span_days: int = 90, min_prior: int = 3, fact
     partly = posts.select("*", _sum_between("n", in_slot, -span, -1).alias("n_partly"),
                           _sum_between("likes", in_slot, -span, -1).alias("liked_partly"))
 
+    # The slot follows from the hour, so it is made behind each shuffle instead of crossing it.
     by_hour = Window.partitionBy("author_id").orderBy("hour")
-    hours = posts.groupBy("author_id", "slot", hour.alias("hour")).agg(F.sum("n").alias("n"), F.sum("likes").alias("liked"))
-    whole = hours.select("author_id", "slot", "hour",
-                         _sum_between("n", by_hour, HOUR - span, -HOUR).alias("n_whole"),
-                         _sum_between("liked", by_hour, HOUR - span, -HOUR).alias("liked_whole"),
-                         _sum_between("n", by_hour, -span, 0).alias("n_most"))
+    hours = posts.groupBy("author_id", "slot", hour.alias("hour")).agg(F.sum("n").alias("n"), F.sum("likes").alias("liked")).drop("slot")
+    whole = hours.select("author_id", "hour",
+                         _sum_between("n", by_hour, 1 - span_hours, -1).alias("n_whole"),
+                         _sum_between("liked", by_hour, 1 - span_hours, -1).alias("liked_whole"),
+                         _sum_between("n", by_hour, -span_hours, 0).alias("n_most"))
     # n_most counts all these hours whole, with the message itself: most authors post too seldom to go on.
-    busy = whole.where(F.col("n_most") > min_prior).drop("n_most").repartition("author_id", "slot")
+    busy_slot = slot_of(F.col("hour"))
+    busy = whole.where(F.col("n_most") > min_prior).drop("n_most").repartition("author_id", busy_slot).withColumn("slot", busy_slot)
 
     # An author's slot has one hour per span, so a message meets few hours before its own is found.
-    own_hour = F.col("at").between(F.col("hour"), F.col("hour") + (HOUR - 1))
+    began = F.col("hour") * HOUR
+    own_hour = F.col("at").between(began, began + (HOUR - 1))
     history = partly.join(busy.hint("merge"), ["author_id", "slot"]).where(own_hour).select(
         *POSITION, "author_id", "created_at", "likes",
         (F.col("n_partly") + F.col("n_whole")).alias("prior_messages"),

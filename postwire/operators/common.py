@@ -37,18 +37,21 @@ def decoded_messages(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS, extr
     ``by`` adds key columns, made from the position and the fields, and leaves
     out messages with a null key. The shuffle that finds copies then also brings
     messages with equal keys together, so grouping by the keys needs no second
-    one. No key may be so common that its messages are too many for one task.
+    one. The keys themselves don't cross it: they are made again behind it. No
+    key may be so common that its messages are too many for one task.
     """
     rows = decoded_rows(raw, fields, extra)
     if not by:
         return once_per_position(rows)
-    rows = rows.withColumns(by).where(" and ".join(f"{key} is not null" for key in by))
+    for key in by.values():
+        rows = rows.where(key.isNotNull())
     if is_distinct_decoded(rows):
-        return rows
+        return rows.withColumns(by)
     # Copies are found by sorting: a hash aggregation after the shuffle would hold all rows twice.
     # The other columns in the sort keep the shuffle the same, and so run once, whichever of them each use reads.
     copies = Window.partitionBy(*by, *POSITION).orderBy(*extra, *fields)
-    return rows.repartition(*by).withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
+    keyed = rows.repartition(*by.values()).withColumns(by)
+    return keyed.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
 
 
 def decoded_rows(raw: DataFrame, fields: tuple[str, ...] = POST_FIELDS, extra: tuple[str, ...] = ()) -> DataFrame:

@@ -21,7 +21,7 @@ def _shuffles_with(df, column: str) -> int:
         for i in range(node.children().size()):
             walk(node.children().apply(i))
 
-    walk(df._jdf.queryExecution().executedPlan().inputPlan())
+    walk(df._jdf.queryExecution().executedPlan().initialPlan())
     return len(found)
 
 
@@ -66,3 +66,9 @@ def test_author_histories_are_not_broadcast(spark, sf001):
 
 def test_messages_are_shuffled_once_for_breakouts(spark, sf001):
     assert _shuffles_with(breakout_posts(spark.read.parquet(f"{sf001}/raw_topic.parquet")), "offset") == 1
+
+
+def test_slots_are_made_behind_the_shuffles_of_breakouts(spark, sf001):
+    breakouts = breakout_posts(spark.read.parquet(f"{sf001}/raw_topic.parquet"))
+    assert _shuffles_with(breakouts, "slot") == 0
+    assert _shuffles_with(breakouts, "author_id") == 3  # messages, hours, and busy hours: none is shuffled again by slot
