repeated_post_ids: compare payloads within an author's messages only

Symptom: repeated_post_ids shuffles almost three times as much data as it reads.
Evidence: The payload digests, which don't compress, crossed three shuffles: to find copies, per post id and author, and per post id.
Fix: Equal payloads have equal authors, so digests are compared per post id and author, and the totals per post id only get a flag.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 362 -> 326 s, shuffle 1.50 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1130 -> 1094 s, shuffle 8.95 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 268 -> 470 MB; with hot keys, at 1 GB of input CPU 341 -> 322 s, shuffle 1.50 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -209,14 +209,15 @@ def repeated_post_ids(raw: DataFrame) -> DataFrame:
     # 32 bytes per message cross it instead of the payload.
     hashed = raw.withColumn("digest", F.unhex(F.sha2(F.col("value"), 256)))
     posts = decoded_messages(hashed, ("id", "author_id"), extra=("digest",))
+    # The author is part of the payload, so only payloads of one author can be the same: no digest goes on to the totals per id.
+    per_author = posts.where(F.col("id").isNotNull()).groupBy("id", "author_id").agg(
+        F.count(F.lit(1)).alias("n"), (F.min("digest") == F.max("digest")).alias("same"))
     return (
-        posts.where(F.col("id").isNotNull())
-        .select("id", "author_id", "digest")
-        .groupBy("id")
+        per_author.groupBy("id")
         .agg(
-            F.count(F.lit(1)).alias("messages"),
-            F.countDistinct("author_id").alias("authors"),
-            (F.min("digest") == F.max("digest")).alias("same_payload"),
+            F.sum("n").alias("messages"),
+            F.count("author_id").alias("authors"),
+            ((F.count(F.lit(1)) == 1) & F.every("same")).alias("same_payload"),
         )
         .where(F.col("messages") >= 2)
     )

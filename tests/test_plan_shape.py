@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from postwire.plans.consumer import consume
 from postwire.operators.authors import breakout_posts
-from postwire.operators.engagement import author_engagement_summary
+from postwire.operators.engagement import author_engagement_summary, repeated_post_ids
 
 
 def _plan(df) -> str:
@@ -12,11 +12,11 @@ def _plan(df) -> str:
 
 
 def _shuffles_with(df, column: str) -> int:
-    """How many different shuffles carry ``column``; one whose result is used twice counts once."""
+    """How many different shuffles carry ``column``, as ``name:`` or ``:type``; one whose result is used twice counts once."""
     found = set()
 
     def walk(node):
-        if node.nodeName() == "Exchange" and f"{column}#" in node.output().mkString(" "):
+        if node.nodeName() == "Exchange" and column in node.schema().catalogString():
             found.add(node.canonicalized().hashCode())
         for i in range(node.children().size()):
             walk(node.children().apply(i))
@@ -65,10 +65,15 @@ def test_author_histories_are_not_broadcast(spark, sf001):
 
 
 def test_messages_are_shuffled_once_for_breakouts(spark, sf001):
-    assert _shuffles_with(breakout_posts(spark.read.parquet(f"{sf001}/raw_topic.parquet")), "offset") == 1
+    assert _shuffles_with(breakout_posts(spark.read.parquet(f"{sf001}/raw_topic.parquet")), "offset:") == 1
 
 
 def test_slots_are_made_behind_the_shuffles_of_breakouts(spark, sf001):
     breakouts = breakout_posts(spark.read.parquet(f"{sf001}/raw_topic.parquet"))
-    assert _shuffles_with(breakouts, "slot") == 0
-    assert _shuffles_with(breakouts, "author_id") == 3  # messages, hours, and busy hours: none is shuffled again by slot
+    assert _shuffles_with(breakouts, "slot:") == 0
+    assert _shuffles_with(breakouts, "author_id:") == 3  # messages, hours, and busy hours: none is shuffled again by slot
+
+
+def test_payload_digests_stay_out_of_the_totals_per_post_id(spark, sf001):
+    """They are needed to find copies and to compare an author's payloads."""
+    assert _shuffles_with(repeated_post_ids(spark.read.parquet(f"{sf001}/raw_topic.parquet")), ":binary") == 2

@@ -9,6 +9,7 @@ import unicodedata
 import pyarrow.parquet as pq
 import pytest
 
+from postwire.operators.engagement import repeated_post_ids
 from postwire.plans import reports
 from tests import reference as R
 
@@ -247,6 +248,18 @@ def test_repeated_post_ids(spark, landed):
     assert got == want
 
 
+def test_repeated_post_ids_with_and_without_authors(spark):
+    """Made-up payloads, each at its own offset; every message is stored twice."""
+    payloads = ['{"id": 1, "author_id": 7}'] * 2 + ['{"id": 2, "author_id": 7}', '{"id": 2, "author_id": 7, "likes": 1}']
+    payloads += ['{"id": 3, "author_id": 7}', '{"id": 3, "author_id": 8}', '{"id": 3, "author_id": 8}']
+    payloads += ['{"id": 4}'] * 3 + ['{"id": 5}', '{"id": 5, "author_id": 7}', '{"id": 6}', '{"id": 6, "author_id": null}']
+    payloads += ['{"id": 9, "author_id": 7}', '{"author_id": 7}', '{"author_id": 7}', "", "", None, None]
+    rows = [("t", 0, i, None if p is None else p.encode()) for i, p in enumerate(payloads)]
+    raw = spark.createDataFrame(rows * 2, "topic string, partition int, offset long, value binary")
+    assert {tuple(r) for r in repeated_post_ids(raw).collect()} == {
+        (1, 2, 1, True), (2, 2, 1, False), (3, 3, 2, False), (4, 3, 0, True), (5, 2, 1, False), (6, 2, 0, False)}
+
+
 def test_monthly_active_authors(spark, landed):
     folder, _, _, decoded = landed
     got = {r["month"]: (r["messages"], r["authors"], r["hot_share"]) for r in reports.monthly_active_authors(spark, folder).collect()}
