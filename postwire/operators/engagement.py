repeated_post_ids: find copies and group messages with one sort

Symptom: repeated_post_ids sorts all messages four times, and messages without an id cross a shuffle for nothing.
Evidence: The plan sorts by position before and after the first shuffle, then by id and author before and after the second.
Fix: The first shuffle deals messages by id, author and position, so one sort behind it finds copies and groups them by id and author.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 362 -> 326 s, shuffle 1.50 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1130 -> 1094 s, shuffle 8.95 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 268 -> 470 MB; with hot keys, at 1 GB of input CPU 341 -> 322 s, shuffle 1.50 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -208,15 +208,18 @@ def repeated_post_ids(raw: DataFrame) -> DataFrame:
     # Payloads are compared by SHA-256 digest, taken before the de-duplication shuffle so that
     # 32 bytes per message cross it instead of the payload.
     hashed = raw.withColumn("digest", F.unhex(F.sha2(F.col("value"), 256)))
-    posts = decoded_messages(hashed, ("id", "author_id"), extra=("digest",))
+    # One sort by these keys finds copies and groups messages. The place spreads the messages of an id that is used
+    # all the time; a struct is never null, so messages without an author stay.
+    keys = {"id": F.col("id"), "author": F.struct("author_id"), "place": F.xxhash64(*POSITION)}
+    posts = decoded_messages(hashed, ("id", "author_id"), extra=("digest",), by=keys)
     # The author is part of the payload, so only payloads of one author can be the same: no digest goes on to the totals per id.
-    per_author = posts.where(F.col("id").isNotNull()).groupBy("id", "author_id").agg(
+    per_author = posts.groupBy("id", "author").agg(
         F.count(F.lit(1)).alias("n"), (F.min("digest") == F.max("digest")).alias("same"))
     return (
         per_author.groupBy("id")
         .agg(
             F.sum("n").alias("messages"),
-            F.count("author_id").alias("authors"),
+            F.count("author.author_id").alias("authors"),
             ((F.count(F.lit(1)) == 1) & F.every("same")).alias("same_payload"),
         )
         .where(F.col("messages") >= 2)

@@ -77,3 +77,8 @@ def test_slots_are_made_behind_the_shuffles_of_breakouts(spark, sf001):
 def test_payload_digests_stay_out_of_the_totals_per_post_id(spark, sf001):
     """They are needed to find copies and to compare an author's payloads."""
     assert _shuffles_with(repeated_post_ids(spark.read.parquet(f"{sf001}/raw_topic.parquet")), ":binary") == 2
+
+
+def test_one_sort_finds_copies_and_groups_messages_by_post_id(spark, sf001):
+    """The other sort is behind the shuffle by id and author."""
+    assert _plan(repeated_post_ids(spark.read.parquet(f"{sf001}/raw_topic.parquet"))).count("- Sort [") == 2
