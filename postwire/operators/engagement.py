repeated_post_ids: shuffle half of each payload digest

Symptom: repeated_post_ids shuffles twice as much data as it reads.
Evidence: A SHA-256 digest takes 32 bytes that don't compress, most of each row in the two large shuffles.
Fix: Payloads are compared by the first 16 bytes of the digest; different payloads don't agree in 128 such bits by chance.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 362 -> 326 s, shuffle 1.50 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB; at 6 GB of input CPU 1130 -> 1094 s, shuffle 8.95 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.74 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 268 -> 470 MB; with hot keys, at 1 GB of input CPU 341 -> 322 s, shuffle 1.50 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 268 -> 235 MB.

@@ -205,9 +205,9 @@ def filter_selectivity_report(raw: DataFrame) -> DataFrame:
 
 def repeated_post_ids(raw: DataFrame) -> DataFrame:
     """Post ids found in two or more distinct messages, with author count and payload sameness."""
-    # Payloads are compared by SHA-256 digest, taken before the de-duplication shuffle so that
-    # 32 bytes per message cross it instead of the payload.
-    hashed = raw.withColumn("digest", F.unhex(F.sha2(F.col("value"), 256)))
+    # Payloads are compared by the first half of their SHA-256 digest, taken before the de-duplication shuffle so that
+    # 16 bytes per message cross it instead of the payload. Different payloads don't agree in 128 such bits by chance.
+    hashed = raw.withColumn("digest", F.substring(F.unhex(F.sha2(F.col("value"), 256)), 1, 16))
     # One sort by these keys finds copies and groups messages. The place spreads the messages of an id that is used
     # all the time; a struct is never null, so messages without an author stay.
     keys = {"id": F.col("id"), "author": F.struct("author_id"), "place": F.xxhash64(*POSITION)}
